@@ -137,7 +137,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
                      F.percentile(x, list(QUARTILES)).alias(f"q{i}")]
         null = F.lit(None).cast("double")
         entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(types[c].typeName()).alias("data_type"),
+            F.lit(c).alias("column_name"), F.lit(types[c].simpleString()).alias("data_type"),
             F.col(f"c{i}").alias("count"),
             (F.col(f"mean{i}") if numeric else null).alias("mean"),
             (F.col(f"std{i}") if numeric else null).alias("std"),
