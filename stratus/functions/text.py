@@ -55,6 +55,6 @@ def readable_size(c) -> Column:
     for k in range(1, len(_UNITS)):
         scaled = F.round(b.cast("decimal(38,6)") / F.lit(1024 ** k).cast("decimal(38,0)"), 2)
         expr = F.when(b >= F.lit(1024 ** k),
-                      F.concat(F.format_string("%.2f", scaled.cast("decimal(38,2)")),
+                      F.concat(scaled.cast("decimal(38,2)").cast("string"),
                                F.lit(" " + _UNITS[k]))).otherwise(expr)
     return expr

@@ -3,14 +3,20 @@
 Each constant is a full query over views named like the stored tables.
 """
 
+# Spark rounds a double through its shortest decimal text, half away from zero.
+def _round2(x: str) -> str:
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
+
+
 # Every poll with its payload fields parsed; numbers only from JSON numbers, text only
-# from JSON strings, everything NULL for a payload that is not a JSON object.
-_FLAT = """
-WITH src AS (
+# from JSON strings, everything NULL for a payload that is not a JSON object.  The CTE
+# names take a prefix so one statement can hold two runs (e.g. before and after a cutoff).
+_PIPELINE = """
+{p}src AS (
   SELECT *, CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
                  THEN payload::JSON END AS j
-  FROM weather_polls
-), flat AS (
+  FROM weather_polls WHERE {where}
+), {p}flat AS (
   SELECT poll_id, city, city_id, requested_lat, requested_lon, requested_at, status, units,
     CASE WHEN json_type(j, '$.main.temp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN CAST(json_extract(j, '$.main.temp') AS DOUBLE)
@@ -25,36 +31,45 @@ WITH src AS (
          THEN CAST(json_extract(j, '$.dt') AS BIGINT) END AS dt,
     CASE WHEN json_type(j, '$.timezone') IN ('BIGINT', 'UBIGINT')
          THEN CAST(json_extract(j, '$.timezone') AS INTEGER) END AS timezone_offset
-  FROM src
-), parsed AS (
+  FROM {p}src
+), {p}parsed AS (
   SELECT *, to_timestamp(dt) AS utc_timestamp,
          make_timestamp(CAST(dt + timezone_offset AS BIGINT) * 1000000) AS local_timestamp,
          make_timestamp(dt * 1000000) AS utc_wall,
          NOT (coalesce(status = 200, false) AND temp IS NOT NULL AND humidity IS NOT NULL
               AND weather_desc IS NOT NULL AND country IS NOT NULL AND dt IS NOT NULL
               AND timezone_offset IS NOT NULL) AS rejected
-  FROM flat
-), readings AS (
+  FROM {p}flat
+), {p}readings AS (
   SELECT poll_id, city, country, requested_lat AS lat, requested_lon AS lon, temp, humidity,
          weather_desc, utc_timestamp, local_timestamp, utc_wall
-  FROM parsed WHERE NOT rejected
+  FROM {p}parsed WHERE NOT rejected
   QUALIFY row_number() OVER (PARTITION BY city, utc_timestamp, local_timestamp
                              ORDER BY requested_at, poll_id) = 1
-), daily AS (
+), {p}daily AS (
   SELECT city, CAST(local_timestamp AS DATE) AS date, max(temp) AS max_temp,
          min(temp) AS min_temp, avg(humidity) AS avg_humidity, max(country) AS country
-  FROM readings GROUP BY 1, 2
-), city_table AS (
+  FROM {p}readings GROUP BY 1, 2
+), {p}city_table AS (
   SELECT city, max(country) AS country, avg(max_temp) AS avg_max_temp,
          avg(min_temp) AS avg_min_temp, avg(avg_humidity) AS avg_humidity
-  FROM daily GROUP BY city
-), daily_means AS (
-  SELECT city, CAST(utc_wall AS DATE) AS day, round(avg(temp), 2) AS Avg_temperature,
-         round(avg(humidity), 2) AS Avg_Humidity, CAST(count(*) AS INTEGER) AS Hourly_count
-  FROM readings GROUP BY 1, 2
+  FROM {p}daily GROUP BY city
+), {p}daily_means AS (
+  SELECT city, CAST(utc_wall AS DATE) AS day, {round_temp} AS Avg_temperature,
+         {round_hum} AS Avg_Humidity, CAST(count(*) AS INTEGER) AS Hourly_count
+  FROM {p}readings GROUP BY 1, 2
 )
 """
 
+
+def _ctes(prefix: str = "", where: str = "TRUE") -> str:
+    return _PIPELINE.format(p=prefix, where=where, round_temp=_round2("avg(temp)"),
+                            round_hum=_round2("avg(humidity)"))
+
+
+_FLAT = "WITH " + _ctes() + "\n"
+_CUTOFF = "requested_at < TIMESTAMPTZ '2025-05-01 00:00:00+00'"
+
 WEATHER_READINGS_SQL = _FLAT + """
 SELECT poll_id, city, country, lat, lon, temp, humidity, weather_desc, utc_timestamp,
        local_timestamp FROM readings
@@ -72,8 +87,8 @@ WEATHER_BATCH_ETL_SQL = _FLAT + "SELECT * FROM city_table"
 DAILY_MEANS_UTC_SQL = _FLAT + "SELECT * FROM daily_means"
 
 CITY_MEANS_SQL = _FLAT + """
-SELECT city, round(avg(Avg_temperature), 2) AS global_avg_temp,
-       round(avg(Avg_Humidity), 2) AS global_avg_humidity, count(*) AS days_observed
+SELECT city, """ + _round2("avg(Avg_temperature)") + """ AS global_avg_temp,
+       """ + _round2("avg(Avg_Humidity)") + """ AS global_avg_humidity, count(*) AS days_observed
 FROM daily_means GROUP BY city
 """
 
@@ -183,3 +198,23 @@ SELECT poll_id, 'unique:reading_key' FROM (
   SELECT poll_id, count(*) OVER (PARTITION BY city, utc_timestamp, local_timestamp) AS c
   FROM parsed WHERE NOT rejected) WHERE c > 1
 """
+
+DAILY_WEATHER_INCREMENTAL_SQL = DAILY_WEATHER_ROLLUP_SQL
+
+CITY_WEATHER_UPSERT_SQL = "WITH " + _ctes("s_", _CUTOFF) + ", " + _ctes("a_") + """
+SELECT coalesce(s.city, a.city) AS city,
+       CASE WHEN s.city IS NOT NULL THEN s.country ELSE a.country END AS country,
+       CASE WHEN a.city IS NOT NULL THEN a.avg_max_temp ELSE s.avg_max_temp END AS avg_max_temp,
+       CASE WHEN a.city IS NOT NULL THEN a.avg_min_temp ELSE s.avg_min_temp END AS avg_min_temp,
+       CASE WHEN a.city IS NOT NULL THEN a.avg_humidity ELSE s.avg_humidity END AS avg_humidity
+FROM s_city_table s FULL OUTER JOIN a_city_table a ON s.city = a.city
+"""
+
+CITY_WEATHER_REPLACE_SQL = "WITH " + _ctes("s_", _CUTOFF) + ", " + _ctes("a_") + """
+SELECT city, country, avg_max_temp, avg_min_temp, avg_humidity,
+       TIMESTAMPTZ '2025-06-01 00:00:00+00' AS last_updated FROM a_city_table
+UNION ALL
+SELECT city, country, avg_max_temp, avg_min_temp, avg_humidity,
+       TIMESTAMPTZ '2025-05-01 00:00:00+00' AS last_updated FROM s_city_table
+WHERE city NOT IN (SELECT city FROM a_city_table)
+"""
