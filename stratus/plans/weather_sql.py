@@ -138,7 +138,7 @@ FROM (SELECT count(*) AS polls, count_if(coalesce(status = 200, false)) AS fetch
 
 FETCH_ERRORS_BY_CITY_SQL = """
 SELECT city, status, count(*) AS failures,
-       arg_max(error, (requested_at, poll_id)) AS last_error
+       arg_max_null(error, (requested_at, poll_id)) AS last_error
 FROM weather_polls WHERE status IS NULL OR status <> 200
 GROUP BY city, status
 """
