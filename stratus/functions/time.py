@@ -14,6 +14,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, built from text so no zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ntz_epoch() -> Column:
+    return ntz_literal(_dt.datetime(1970, 1, 1))
+
+
 def utc_instant(epoch_seconds) -> Column:
     """Epoch seconds as a UTC instant (``timestamp``)."""
     return F.timestamp_seconds(_col(epoch_seconds))
@@ -26,7 +35,7 @@ def local_wall_clock(epoch_seconds, offset_seconds) -> Column:
     enters the computation.
     """
     secs = _col(epoch_seconds).cast("long") + _col(offset_seconds).cast("long")
-    return F.timestamp_add("SECOND", secs, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", secs, ntz_epoch())
 
 
 def observation_times(epoch_seconds, offset_seconds) -> dict[str, Column]:

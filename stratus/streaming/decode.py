@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions import ntz_epoch
 from stratus.schemas import TABLES, WEATHER_EVENT
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
@@ -43,8 +42,7 @@ def wall_text_to_ntz(c) -> F.Column:
     Parsed as if at UTC and shifted onto the NTZ epoch, so no zone is involved.
     """
     instant = utc_text_to_instant(c)
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_epoch())
 
 
 def decode_events(raw: DataFrame) -> DataFrame:

@@ -31,11 +31,28 @@ def run_live_stats(spark: SparkSession, stream: DataFrame, path: str, checkpoint
 
 def run_stream_windows(spark: SparkSession, stream: DataFrame, store: StreamStore,
                        delay: str = "10 minutes", trigger: dict | None = None) -> DataFrame:
-    """Append each finished sliding window once, with its bounds and ``processed_at``."""
+    """Append each finished sliding window once, with its bounds and ``processed_at``.
+
+    The query has a single stateful operator, so it runs with one watermark for both
+    late-row filtering and window eviction: a message is dropped from exactly the
+    windows that end at or before the watermark of the trigger it arrives in.  (With
+    several stateful operators allowed, Spark filters late rows with the watermark
+    of one trigger earlier.)
+    """
     def append(batch: DataFrame, batch_id: int) -> None:
         append_new_keys(stamped(batch), store.windows, ["window_start", "city", "country"],
                         ["window_end"])
 
     windows = finalized_windows(decode_events(stream), delay)
-    run_to_completion([start_batch_sink(windows, append, store.checkpoint("windows"), trigger)])
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        run_to_completion([start_batch_sink(windows, append, store.checkpoint("windows"),
+                                            trigger)])
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     return spark.read.parquet(store.windows)

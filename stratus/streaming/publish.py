@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions import ntz_epoch
+
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -16,7 +16,7 @@ def encode_events(readings: DataFrame, topic: str = "weather-data") -> DataFrame
     ``dt`` is the epoch second of ``utc_timestamp`` and ``timezone_offset`` the seconds
     from UTC to local time; both timestamps are written as 'yyyy-MM-dd HH:mm:ss'.
     """
-    epoch_ntz = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch_ntz = ntz_epoch()
     utc_s = F.unix_seconds("utc_timestamp")
     local_s = F.timestamp_diff("SECOND", epoch_ntz, F.col("local_timestamp"))
     value = F.to_json(F.struct(
