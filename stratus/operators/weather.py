@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import local_wall_clock, round_half_away, temperature_celsius, utc_instant
+from stratus.functions.json import with_parsed_json
 from stratus.operators.keys import first_per_key
 from stratus.schemas import READING_COLUMNS, WEATHER_PAYLOAD
 
@@ -26,8 +27,8 @@ def flatten_observations(polls: DataFrame) -> DataFrame:
     non-JSON payload gives NULL everywhere.  ``rejected`` is true for a non-200
     (or missing) status or when any required field is NULL.
     """
-    p = F.from_json(F.col("payload"), WEATHER_PAYLOAD)
-    parsed = polls.select(
+    p = F.col("_p")
+    parsed = with_parsed_json(polls, "payload", WEATHER_PAYLOAD, "_p").select(
         "poll_id", "city", "city_id", "requested_lat", "requested_lon", "requested_at", "status",
         temperature_celsius(p["main"]["temp"], F.col("units")).alias("temp"),
         p["main"]["humidity"].alias("humidity"),

@@ -2,14 +2,14 @@
 
 Stored tables live under a warehouse folder:
 
-- ``readings``   append-only, partitioned by local ``date``; first write wins per
-                 (city, utc_timestamp, local_timestamp)
-- ``daily``      partitioned by ``date``; rows are replaced whole by (city, date)
+- ``readings``   append-only, partitioned by the local ``month`` ('yyyy-MM'); first
+                 write wins per (city, utc_timestamp, local_timestamp)
+- ``daily``      partitioned by ``month``; rows are replaced whole by (city, date)
 - ``city``       one row per city, maintained by upsert
 - ``quarantine`` rejected polls with the reason, appended per run
 
-Only the (city, date) keys a run adds are recomputed, and only their date
-partitions are rewritten.  Re-running with the same or older polls adds no
+Only the (city, date) keys a run adds are recomputed, and only their month
+partitions are read and rewritten.  Re-running with the same or older polls adds no
 reading, so nothing is written and no stored table changes.  Intermediate
 results are cut from their lineage with ``checkpoint()`` (the shared checkpoint
 folder) before the stored tables they were computed from are rewritten.
@@ -29,6 +29,7 @@ from stratus.operators.weather import (READING_KEY, REQUIRED_FIELDS, accepted_re
                                        city_rollup, daily_rollup, flatten_observations)
 from stratus.schemas import READING_COLUMNS
 from stratus.session import shared_root
+from stratus.sources.files import write_partitioned
 
 READING_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("city", T.StringType()),
@@ -76,17 +77,27 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
+def month_of(c) -> F.Column:
+    """Partition value of a day: its 'yyyy-MM' month."""
+    return F.date_format(c, "yyyy-MM")
+
+
 def stored_readings(spark: SparkSession, store: WeatherStore) -> DataFrame:
-    schema = T.StructType(READING_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    schema = T.StructType(READING_SCHEMA.fields + [T.StructField("month", T.StringType())])
     return _read_or_empty(spark, store.readings, schema).select(*READING_COLUMNS)
 
 
-def stored_daily(spark: SparkSession, store: WeatherStore) -> DataFrame:
+def stored_daily(spark: SparkSession, store: WeatherStore,
+                 months: list[str] | None = None) -> DataFrame:
     schema = T.StructType([
         T.StructField("city", T.StringType()), T.StructField("max_temp", T.DoubleType()),
         T.StructField("min_temp", T.DoubleType()), T.StructField("avg_humidity", T.DoubleType()),
-        T.StructField("country", T.StringType()), T.StructField("date", T.DateType())])
-    return _read_or_empty(spark, store.daily, schema).select(*DAILY_COLUMNS)
+        T.StructField("country", T.StringType()), T.StructField("date", T.DateType()),
+        T.StructField("month", T.StringType())])
+    daily = _read_or_empty(spark, store.daily, schema)
+    if months is not None:
+        daily = daily.where(F.col("month").isin(months))
+    return daily.select(*DAILY_COLUMNS)
 
 
 def stored_city(spark: SparkSession, store: WeatherStore) -> DataFrame:
@@ -122,31 +133,32 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
         flat.unpersist()
     if new.isEmpty():
         return load_store(spark, store)
-    (new.withColumn("date", F.to_date("local_timestamp"))
-     .write.mode("append").partitionBy("date").parquet(store.readings))
+    write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
 
     touched = new.select("city", F.to_date("local_timestamp").alias("date")).distinct().checkpoint()
-    _refresh_daily(spark, store, touched)
+    months = sorted(r[0] for r in touched.select(month_of("date")).distinct().collect())
+    _refresh_daily(spark, store, touched, months)
     _upsert_cities(spark, store, touched.select("city").distinct())
     return load_store(spark, store)
 
 
-def _refresh_daily(spark: SparkSession, store: WeatherStore, touched: DataFrame) -> None:
+def _refresh_daily(spark: SparkSession, store: WeatherStore, touched: DataFrame,
+                   months: list[str]) -> None:
     """Recompute the touched (city, date) rows over all readings and replace them.
 
-    Only the date partitions holding touched keys are rewritten (dynamic partition
-    overwrite); the join on ``date`` lets partition pruning skip other days.
+    Only the month partitions holding touched keys are read and rewritten (dynamic
+    partition overwrite); ``months`` is the short list of those partition values.
     """
-    readings_all = spark.read.parquet(store.readings)
-    touched_dates = touched.select("date").distinct()
+    in_months = F.col("month").isin(months)
+    readings_all = (spark.read.parquet(store.readings).where(in_months)
+                    .withColumn("date", F.to_date("local_timestamp")))
     fresh = daily_rollup(readings_all.join(touched, ["city", "date"], "left_semi")
                          .select(*READING_COLUMNS))
-    old = stored_daily(spark, store)
-    kept = (old.join(touched_dates, ["date"], "left_semi")
-            .join(touched, ["city", "date"], "left_anti"))
-    new_parts = kept.unionByName(fresh.select(*DAILY_COLUMNS)).checkpoint()
-    (new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(store.daily))
+    old = stored_daily(spark, store, months)
+    kept = old.join(touched, ["city", "date"], "left_anti")
+    new_parts = (kept.unionByName(fresh.select(*DAILY_COLUMNS))
+                 .withColumn("month", month_of("date")).checkpoint())
+    write_partitioned(new_parts, store.daily, "month", mode="overwrite", dynamic_overwrite=True)
 
 
 def _upsert_cities(spark: SparkSession, store: WeatherStore, cities: DataFrame) -> None:

@@ -59,3 +59,18 @@ def parquet_roundtrip(df: DataFrame, path: str, sort_within: list[str] | None =
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "append",
+                      dynamic_overwrite: bool = False) -> None:
+    """Write ``df`` partitioned by column ``by`` with few, large files per partition value.
+
+    Rows are range-partitioned on ``by`` first, so each task holds a contiguous run of
+    values and writes to only a few partition folders (instead of every task writing
+    a small file into every folder); a value with many rows still spreads over
+    several tasks because the ranges are cut by row count.
+    """
+    writer = df.repartitionByRange(by).write.mode(mode)
+    if dynamic_overwrite:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)

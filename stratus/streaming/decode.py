@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import ntz_epoch
+from stratus.functions.json import with_parsed_json
 from stratus.schemas import TABLES, WEATHER_EVENT
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
@@ -51,8 +52,9 @@ def decode_events(raw: DataFrame) -> DataFrame:
     Fields that are absent, null or mistyped are NULL; a value that is not a JSON
     object gives NULL everywhere.  Works on batch and streaming frames alike.
     """
-    v = F.from_json(F.col("value").cast("string"), WEATHER_EVENT)
-    return raw.select(
+    v = F.col("_v")
+    parsed = with_parsed_json(raw, F.col("value").cast("string"), WEATHER_EVENT, "_v")
+    return parsed.select(
         "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
         *[v[f.name].alias(f.name) for f in WEATHER_EVENT.fields],
     ).select(
