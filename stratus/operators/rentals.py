@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import duration_days, full_name, ntz_literal
+from stratus.operators.predicates import range_overlap
 
 MONEY = "decimal(18,2)"
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -254,12 +255,10 @@ def rentals_overlapping(rental: DataFrame, start, end) -> DataFrame:
 
     A NULL return date is open-ended; empty periods and touching periods never overlap.
     """
-    lo, hi = F.col("rental_date"), F.col("return_date")
     start = ntz_literal(start) if isinstance(start, dt.datetime) else start
     end = ntz_literal(end) if isinstance(end, dt.datetime) else end
-    non_empty = hi.isNull() | (hi > lo)
-    overlaps = (lo < end) & (hi.isNull() | (start < hi))
-    return rental.where(non_empty & overlaps).select("rental_id", "rental_date", "return_date")
+    return (rental.where(range_overlap("rental_date", "return_date", start, end))
+            .select("rental_id", "rental_date", "return_date"))
 
 
 def customer_contacts(customers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from stratus.operators import stats
 from stratus.operators import weather as w
 from stratus.operators.fetch_report import fetch_errors_by_city as _fetch_errors
 from stratus.operators.fetch_report import run_summary
-from stratus.plans.etl import (CITY_COLUMNS, CITY_MEASURES, WeatherStore, load_store,
+from stratus.plans.etl import (CITY_COLUMNS, CITY_MEASURES, WeatherStore, rejection_reason,
                                run_weather_etl)
 from stratus.session import run_dir, use_utc
 from stratus.sources.tables import read_table
@@ -48,6 +48,13 @@ def flatten_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
         "timezone_offset", "utc_timestamp", "local_timestamp", "rejected")
 
 
+def rejected_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Polls that give no reading, with the reason: no response, HTTP status or missing field."""
+    flat = w.flatten_observations(_polls(spark, root))
+    return (flat.where(F.col("rejected"))
+            .select("poll_id", "city", "status", rejection_reason(flat).alias("reason")))
+
+
 def daily_weather_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per city and local day: high, low, mean humidity and country."""
     return w.daily_rollup(_readings(spark, root))

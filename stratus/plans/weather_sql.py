@@ -218,3 +218,16 @@ SELECT city, country, avg_max_temp, avg_min_temp, avg_humidity,
        TIMESTAMPTZ '2025-05-01 00:00:00+00' AS last_updated FROM s_city_table
 WHERE city NOT IN (SELECT city FROM a_city_table)
 """
+
+REJECTED_POLLS_SQL = _FLAT + """
+SELECT poll_id, city, status,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR)
+            WHEN temp IS NULL THEN 'missing:temp'
+            WHEN humidity IS NULL THEN 'missing:humidity'
+            WHEN weather_desc IS NULL THEN 'missing:weather_desc'
+            WHEN country IS NULL THEN 'missing:country'
+            WHEN dt IS NULL THEN 'missing:dt'
+            ELSE 'missing:timezone_offset' END AS reason
+FROM parsed WHERE rejected
+"""

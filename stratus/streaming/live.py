@@ -56,3 +56,23 @@ def run_stream_windows(spark: SparkSession, stream: DataFrame, store: StreamStor
         else:
             spark.conf.set(key, previous)
     return spark.read.parquet(store.windows)
+
+
+def dedupe_events(events: DataFrame, delay: str = "15 minutes") -> DataFrame:
+    """Drop repeated (city, event time) messages arriving within ``delay`` of the first.
+
+    State for a key is kept until the watermark passes its event time plus ``delay``;
+    older replays are caught at the sink, which checks stored keys.
+    """
+    return (events.where(F.col("city").isNotNull() & F.col("event_time").isNotNull())
+            .withWatermark("event_time", delay)
+            .dropDuplicatesWithinWatermark(["city", "event_time"]))
+
+
+def run_weather_stream(spark: SparkSession, stream: DataFrame, store: StreamStore,
+                       trigger: dict | None = None) -> dict:
+    """One decoded topic feeding the stored readings, the finished windows and the monitor."""
+    from stratus.streaming.ingest import run_ingest
+    run_ingest(spark, stream, store, trigger)
+    return {"readings": spark.read.parquet(store.readings),
+            "windows": run_stream_windows(spark, stream, store, trigger=trigger)}

@@ -104,3 +104,26 @@ def test_payload_flattening_edge_cases(spark):
     assert got[2]["rejected"] and got[2]["weather_desc"] is None
     assert got[3]["rejected"] and got[3]["temp"] is None
     assert got[4]["rejected"] and got[5]["rejected"] and got[5]["temp"] is not None
+
+
+def test_generic_predicates(spark):
+    from stratus.operators.predicates import json_entries, json_key_filter, project_fields
+    from stratus.operators.predicates import range_overlap
+    from pyspark.sql import types as T
+    specs = spark.createDataFrame(
+        [("Laptop", '{"ram": "16GB", "cpu": "i7"}'), ("Phone", '{"cpu": "a1"}'),
+         ("Box", '{"ram": null}'), ("Bad", "{oops")], "name string, specs string")
+    got = {r.name: r.value for r in json_key_filter(specs, "specs", "ram").collect()}
+    assert got == {"Laptop": "16GB", "Box": None}
+    people = spark.createDataFrame([('{"a": {"name": "Ann", "age": 30}, "b": {"name": "Bo"}}',)], "doc string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    rows = {r.key: (r.entry.name, r.entry.age) for r in json_entries(people, "doc", schema).collect()}
+    assert rows == {"a": ("Ann", 30), "b": ("Bo", None)}
+    users = spark.createDataFrame([(1, "Ann", "a@x.io", "2024")], "id long, name string, email string, last_update string")
+    assert project_fields(users, ["id", "name", "email", "last_update"], ["last_update"],
+                          {"name": "full_name"}).columns == ["id", "full_name", "email"]
+    d = dt.date
+    stays = spark.createDataFrame([(d(2025, 8, 20), d(2025, 8, 25)), (d(2025, 8, 22), d(2025, 8, 23)),
+                                   (d(2025, 9, 1), d(2025, 9, 5))], "lo date, hi date")
+    hits = stays.where(range_overlap("lo", "hi", d(2025, 8, 23), d(2025, 8, 24))).collect()
+    assert [(r.lo, r.hi) for r in hits] == [(d(2025, 8, 20), d(2025, 8, 25))]
