@@ -1,9 +1,10 @@
 """Distribution statistics: quartiles, box plots, histograms, density curves, column profiles.
 
-All of them are aggregates with map-side combining.  Exact quartiles use Spark's
-``percentile`` (a per-group map of distinct values with their counts, merged across
-tasks); ``approx_quartiles`` uses the mergeable Greenwald-Khanna sketch of
-``percentile_approx`` whose memory does not grow with the group.
+All of them are aggregates with map-side combining.  ``exact_quantiles`` gives
+linear-interpolated quantiles with bounded memory per group: a first pass with the
+mergeable Greenwald-Khanna sketch of ``percentile_approx`` brackets each target rank,
+and a second pass counts the values below the bracket and collects only the values
+inside it.  ``approx_quartiles`` stops after the sketch.
 """
 
 from __future__ import annotations
@@ -16,6 +17,67 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Sketch accuracy for bracketing exact quantiles; its rank error is n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 100_000
+# Groups up to this size are collected whole instead of bracketed.
+SMALL_GROUP = SKETCH_ACCURACY
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
+                    keys: Sequence[str] = (), name: str = "q") -> DataFrame:
+    """Per group: ``n`` and exact quantiles (array ``name``) by linear interpolation at
+    position (n - 1) * p of the sorted non-null values, without holding a group in memory.
+
+    The sketch's rank error is at most n / A, so brackets 4 / A wide on each side of p
+    always contain ranks floor((n-1)p) and the next one when n > A; smaller groups are
+    collected whole.  A bracket that misses would fail the job instead of answering.
+    """
+    keys = list(keys)
+    a = SKETCH_ACCURACY
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    edges = []
+    for p in probs:
+        edges += [max(p - 4.0 / a, 0.0), min(p + 4.0 / a, 1.0)]
+    first = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    F.percentile_approx("_v", edges, a).alias("_e"))
+    small = F.col("n") <= SMALL_GROUP
+    bounds = first.select(*keys, "n", *[
+        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_e")[2 * i]).alias(f"_lo{i}")
+        for i in range(len(probs))], *[
+        F.when(small, F.lit(float("inf"))).otherwise(F.col("_e")[2 * i + 1]).alias(f"_hi{i}")
+        for i in range(len(probs))])
+    if keys:
+        joined = vals.join(bounds, keys, "inner")
+    else:
+        # one group: its bounds are a single row, applied as literals
+        row = bounds.first()
+        if row is None:
+            row = {"n": 0, **{f"_lo{i}": 0.0 for i in range(len(probs))},
+                   **{f"_hi{i}": 0.0 for i in range(len(probs))}}
+        joined = vals.select("_v", *[F.lit(row[c]).alias(c) for c in
+                                     ["n"] + [f"_lo{i}" for i in range(len(probs))]
+                                     + [f"_hi{i}" for i in range(len(probs))]])
+    v = F.col("_v")
+    aggs = []
+    for i in range(len(probs)):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        aggs += [F.count_if(v < lo).alias(f"_below{i}"),
+                 F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_in{i}")]
+    second = joined.groupBy(*keys, "n").agg(*aggs)
+    quantiles = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1).cast("double") * F.lit(p)
+        lower = F.floor(pos).cast("long")
+        upper = F.ceil(pos).cast("long")
+        arr, below = F.col(f"_in{i}"), F.col(f"_below{i}")
+        size = F.size(arr).cast("long")
+        missed = (below > lower) | (below + size <= upper)
+        at_lower = F.element_at(arr, (lower - below + 1).cast("int"))
+        at_upper = F.element_at(arr, (upper - below + 1).cast("int"))
+        q = at_lower + (pos - lower.cast("double")) * (at_upper - at_lower)
+        quantiles.append(F.when(missed, F.raise_error(F.lit("quantile bracket missed")))
+                         .otherwise(q).cast("double"))
+    return second.select(*keys, "n", F.array(*quantiles).alias(name))
 
 
 def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
@@ -33,11 +95,11 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per group: quartiles (linear interpolation), whiskers at the last values within
     1.5 IQR of the box, and the number of values outside them.
 
-    Quartiles are one aggregate; the whiskers and outlier counts are a second
-    aggregate over the values joined to their group's quartiles.
+    The (group, value) pairs are checkpointed once, so the quartile passes and the
+    whisker pass do not recompute the input.
     """
-    vals = df.where(F.col(value).isNotNull()).select(key, value)
-    q = (vals.groupBy(key).agg(F.percentile(value, list(QUARTILES)).alias("_q"))
+    vals = df.where(F.col(value).isNotNull()).select(key, value).checkpoint()
+    q = (exact_quantiles(vals, value, QUARTILES, [key], "_q")
          .select(key, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3")))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
@@ -121,20 +183,21 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: Spark type, row count, non-null count, nulls and, for numeric columns,
     mean, sample std, min, linear-interpolated quartiles and max.
 
-    One aggregate computes every statistic of every column; the wide row is unpivoted.
+    One aggregate computes the counts and moments of every column; the quartiles of
+    the numeric columns come from ``exact_quantiles`` and are joined on the column name.
     """
     cols = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
+    numeric_cols = [c for c in cols if isinstance(types[c], _NUMERIC)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, c in enumerate(cols):
-        numeric = isinstance(types[c], _NUMERIC)
+        numeric = c in numeric_cols
         aggs += [F.count(c).alias(f"c{i}")]
         if numeric:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                     F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                     F.percentile(x, list(QUARTILES)).alias(f"q{i}")]
+                     F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
         null = F.lit(None).cast("double")
         entries.append(F.struct(
             F.lit(c).alias("column_name"), F.lit(types[c].simpleString()).alias("data_type"),
@@ -142,12 +205,20 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             (F.col(f"mean{i}") if numeric else null).alias("mean"),
             (F.col(f"std{i}") if numeric else null).alias("std"),
             (F.col(f"min{i}") if numeric else null).alias("min"),
-            (F.col(f"q{i}")[0] if numeric else null).alias("q25"),
-            (F.col(f"q{i}")[1] if numeric else null).alias("q50"),
-            (F.col(f"q{i}")[2] if numeric else null).alias("q75"),
             (F.col(f"max{i}") if numeric else null).alias("max")))
     wide = df.agg(*aggs)
-    return (wide.select(F.col("_rows").alias("rows"), F.inline(F.array(*entries)))
-            .select("column_name", "data_type", "rows", "count",
-                    (F.col("rows") - F.col("count")).alias("null_count"),
-                    "mean", "std", "min", "q25", "q50", "q75", "max"))
+    profile = (wide.select(F.col("_rows").alias("rows"), F.inline(F.array(*entries)))
+               .select("column_name", "data_type", "rows", "count",
+                       (F.col("rows") - F.col("count")).alias("null_count"),
+                       "mean", "std", "min", "max"))
+    schema = T.StructType([T.StructField("column_name", T.StringType()),
+                           T.StructField("_q", T.ArrayType(T.DoubleType()))])
+    quartiles = df.sparkSession.createDataFrame([], schema)
+    for c in numeric_cols:
+        quartiles = quartiles.unionByName(
+            exact_quantiles(df, c, QUARTILES).select(F.lit(c).alias("column_name"),
+                                                     F.col("q").alias("_q")))
+    return (profile.join(quartiles, "column_name", "left")
+            .select("column_name", "data_type", "rows", "count", "null_count", "mean", "std",
+                    "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                    F.col("_q")[2].alias("q75"), "max"))

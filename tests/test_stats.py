@@ -75,3 +75,21 @@ def test_describe(frame):
     assert v.mean == pytest.approx(np.mean(x)) and v.std == pytest.approx(np.std(x, ddof=1))
     assert (v.q25, v.q50, v.q75) == pytest.approx(tuple(np.percentile(x, [25, 50, 75])))
     assert rows["k"].mean is None and rows["k"].data_type == "string"
+
+
+def test_exact_quantiles_bracketed_path(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(stats, "SMALL_GROUP", 200)
+    rng = np.random.default_rng(7)
+    hot = np.round(rng.normal(20, 5, 20000), 1)          # many repeated values
+    cold = rng.uniform(-5, 5, 150)                        # small group: collected whole
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    got = {r.k: (r.n, r.q) for r in stats.exact_quantiles(df, "v", probs, ["k"]).collect()}
+    for key, x in (("hot", hot), ("cold", cold)):
+        n, q = got[key]
+        assert n == len(x)
+        assert q == pytest.approx(np.percentile(x, [p * 100 for p in probs]).tolist(), rel=1e-12)
+    whole = stats.exact_quantiles(df, "v", (0.5,)).first()
+    assert whole.q[0] == pytest.approx(float(np.percentile(np.concatenate([hot, cold]), 50)))
