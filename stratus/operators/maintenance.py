@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,16 +168,20 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:  # missing path: AnalysisException PATH_NOT_FOUND
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(exc):
+            return None
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return read_parquet_or_none(spark, path) is not None
+
+
 def append_version(spark: SparkSession, df: DataFrame, path: str, mode: str = "append") -> int:
     """Write ``df`` as a new version of the table at ``path`` and return the version number.
 

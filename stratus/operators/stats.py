@@ -142,34 +142,43 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+def _sample_std(weighted: DataFrame, n: int) -> float | None:
+    """Sample standard deviation from (value, multiplicity) rows, two-pass for accuracy."""
+    if n < 2:
+        return None
+    mean = weighted.agg(F.sum(F.col("w") * F.col("v")) / F.lit(n)).first()[0]
+    ss = weighted.agg(F.sum(F.col("w") * F.pow(F.col("v") - F.lit(mean), 2))).first()[0]
+    return math.sqrt(ss / (n - 1))
+
+
 def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of all values on an even grid of ``points`` from min to max.
 
-    Bandwidth is the sample standard deviation times n^(-1/5).  A first aggregate
-    fixes min, max, n and bandwidth (one row brought to the driver).  Values are
-    first collapsed to (value, multiplicity); each is expanded against the literal
-    grid inside the same generated-code stage that sums per grid point, so only
-    ``points`` partial sums per task are shuffled.
+    Bandwidth is the sample standard deviation times n^(-1/5).  Values are first
+    collapsed to (value, multiplicity) and checkpointed; small aggregates over them
+    fix min, max, n and the bandwidth (single rows to the driver).  Each value is
+    expanded against the literal grid inside the same generated-code stage that sums
+    per grid point, so only ``points`` partial sums per task are shuffled.
     """
-    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
-    s = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"),
-                 F.stddev_samp("v").alias("sd")).first()
+    vals = (df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+            .groupBy("v").agg(F.count(F.lit(1)).alias("w")).checkpoint())
+    s = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("w").alias("n")).first()
     spark = df.sparkSession
     schema = T.StructType([T.StructField("point_index", T.IntegerType()),
                            T.StructField("x", T.DoubleType()),
                            T.StructField("density", T.DoubleType())])
-    if s is None or s["n"] == 0:
+    if s is None or not s["n"]:
         return spark.createDataFrame([], schema)
-    lo, hi, n, sd = s["lo"], s["hi"], s["n"], s["sd"]
+    lo, hi, n = s["lo"], s["hi"], s["n"]
+    sd = _sample_std(vals, n)
     h = sd * n ** (-0.2) if sd is not None else None
     xs = [lo + k * (hi - lo) / (points - 1) for k in range(points)]
     if not h:
         return spark.createDataFrame([(k, float(x), None) for k, x in enumerate(xs)], schema)
-    weighted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     grid = F.posexplode(F.array(*[F.lit(float(x)) for x in xs])).alias("point_index", "x")
     kernel = F.col("w") * F.exp(-0.5 * F.pow((F.col("x") - F.col("v")) / F.lit(h), 2))
     norm = n * h * math.sqrt(2 * math.pi)
-    return (weighted.select(grid, "v", "w")
+    return (vals.select(grid, "v", "w")
             .groupBy("point_index", "x").agg(F.sum(kernel).alias("s"))
             .select(F.col("point_index").cast("int"), F.col("x").cast("double"),
                     (F.col("s") / F.lit(norm)).alias("density")))

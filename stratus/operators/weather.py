@@ -62,8 +62,12 @@ def readings(polls: DataFrame) -> DataFrame:
     Among polls giving the same key the earliest ``requested_at`` (then smallest
     ``poll_id``) is kept whole, so re-polls and replays never overwrite a reading.
     """
-    accepted = accepted_readings(flatten_observations(polls))
-    first = first_per_key(accepted, READING_KEY, ["requested_at", "poll_id"])
+    return readings_from_flat(flatten_observations(polls))
+
+
+def readings_from_flat(flat: DataFrame) -> DataFrame:
+    """``readings`` from already flattened polls."""
+    first = first_per_key(accepted_readings(flat), READING_KEY, ["requested_at", "poll_id"])
     return first.select(*READING_COLUMNS)
 
 
@@ -172,10 +176,12 @@ def sliding_city_stats(events: DataFrame, size: str = "5 minutes",
 def temperature_anomalies(events: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Messages more than ``threshold`` sample standard deviations from their city's mean.
 
-    The per-city statistics are a partial aggregate joined back null-safely on city;
+    The per-city statistics are a partial aggregate joined back null-safely on city
+    (the decoded rows are checkpointed so the second pass does not decode again);
     a zero or undefined deviation gives a NULL z-score, which never qualifies.
     """
-    valid = events.where(F.col("event_time").isNotNull() & F.col("temp").isNotNull())
+    valid = (events.where(F.col("event_time").isNotNull() & F.col("temp").isNotNull())
+             .select("partition", "offset", "city", "country", "temp", "event_time").checkpoint())
     stats = (valid.groupBy(F.col("city").alias("_city"))
              .agg(F.avg("temp").alias("mean_temp"), F.stddev_samp("temp").alias("std_temp")))
     joined = valid.join(stats, valid["city"].eqNullSafe(stats["_city"]), "inner")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.operators.maintenance import rows_to_insert, table_exists, upsert
+from stratus.operators.maintenance import read_parquet_or_none, rows_to_insert, upsert
 from stratus.operators.weather import (READING_KEY, REQUIRED_FIELDS, accepted_readings,
                                        city_rollup, daily_rollup, flatten_observations)
 from stratus.schemas import READING_COLUMNS
@@ -72,9 +72,8 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    """The stored table, or an empty frame of its schema before the first write."""
+    return read_parquet_or_none(spark, path) or spark.createDataFrame([], schema)
 
 
 def month_of(c) -> F.Column:
@@ -135,7 +134,7 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
         return load_store(spark, store)
     write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
 
-    touched = new.select("city", F.to_date("local_timestamp").alias("date")).distinct().checkpoint()
+    touched = new.select("city", F.to_date("local_timestamp").alias("date")).distinct()
     months = sorted(r[0] for r in touched.select(month_of("date")).distinct().collect())
     _refresh_daily(spark, store, touched, months)
     _upsert_cities(spark, store, touched.select("city").distinct())

@@ -113,9 +113,8 @@ def daily_weather_incremental(spark: SparkSession, root: str,
 
 def weather_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row describing a run over all polls: fetch outcome, rows per stage, status."""
-    polls = _polls(spark, root)
-    flat = w.flatten_observations(polls)
-    readings_df = w.readings(polls)
+    flat = w.flatten_observations(_polls(spark, root)).checkpoint()
+    readings_df = w.readings_from_flat(flat).checkpoint()
     daily = w.daily_rollup(readings_df)
     return run_summary(flat, readings_df, daily, w.city_rollup(daily))
 
