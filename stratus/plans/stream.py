@@ -14,6 +14,7 @@ from stratus.streaming import live
 from stratus.streaming.decode import decode_events, read_event_stream
 from stratus.streaming.ingest import StreamStore, run_ingest, stored_readings
 from stratus.streaming.publish import encode_events, publish_to_folder
+from stratus.streaming.arrival_windows import run_arrival_windows
 from stratus.streaming.windows import arrival_cut_windows
 
 
@@ -53,7 +54,16 @@ def sliding_city_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_stream_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Finished sliding windows, each message cut by the watermark it met on arrival."""
+    """Stream the topic and store each finished sliding window once, with late messages
+    cut by the watermark they met on arrival; returns the stored windows."""
+    use_utc(spark)
+    store = StreamStore(run_dir(spark, "stream-windows"))
+    stored = run_arrival_windows(spark, read_event_stream(spark, topic_files(root)), store)
+    return stored.drop("processed_at")
+
+
+def finished_windows_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The same finished windows recomputed in batch from the recorded topic."""
     return arrival_cut_windows(_decoded(spark, root))
 
 

@@ -100,3 +100,5 @@ FROM events WHERE city IS NOT NULL AND event_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY city, event_time
                            ORDER BY kafka_timestamp, "partition", "offset") = 1
 """
+
+FINISHED_WINDOWS_BACKFILL_SQL = WEATHER_STREAM_WINDOWS_SQL

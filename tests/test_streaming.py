@@ -106,3 +106,16 @@ def test_live_stats_single_final_row(spark):
     assert len(out) == 1 and out[0].record_count == len(MESSAGES)
     temps = [r.temp for r in decode_events(batch).collect() if r.temp is not None]
     assert abs(out[0].avg_temp - sum(temps) / len(temps)) < 1e-9
+
+
+def test_arrival_windows_stream_is_exact_for_any_trigger_size(spark):
+    from stratus.streaming.arrival_windows import run_arrival_windows
+    folder, batch = _source(spark, MESSAGES)
+    exact = arrival_cut_windows(decode_events(batch))
+    cols = ["window_start", "window_end", "city", "country", "record_count", "max_temp",
+            "min_temp", "last_updated", "avg_temp", "avg_humidity"]
+    for per_trigger in (1, 3, 100):
+        store = StreamStore(tempfile.mkdtemp(prefix="stratus-arrival-"))
+        stream = read_event_stream(spark, f"{folder}/*", max_files_per_trigger=per_trigger)
+        got = run_arrival_windows(spark, stream, store)
+        assert _rows(got, cols) == _rows(exact, cols)
