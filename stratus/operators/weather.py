@@ -142,7 +142,9 @@ def latest_per_city(readings_df: DataFrame) -> DataFrame:
 
 # ---- statistics over decoded stream messages -------------------------------------------
 
-def _stats(temp: str = "temp", humidity: str = "humidity", ts: str = "event_time") -> list[Column]:
+def window_stats(temp: str = "temp", humidity: str = "humidity",
+                 ts: str = "event_time") -> list[Column]:
+    """Mean, max and min temperature, mean humidity, count and last event time."""
     return [F.avg(temp).alias("avg_temp"), F.avg(humidity).alias("avg_humidity"),
             F.max(temp).alias("max_temp"), F.min(temp).alias("min_temp"),
             F.count(F.lit(1)).alias("record_count"), F.max(ts).alias("last_updated")]
@@ -150,7 +152,8 @@ def _stats(temp: str = "temp", humidity: str = "humidity", ts: str = "event_time
 
 def city_averages(events: DataFrame) -> DataFrame:
     """Per (city, country): temperature mean/max/min, mean humidity, count, last event time."""
-    return events.where(F.col("event_time").isNotNull()).groupBy("city", "country").agg(*_stats())
+    return (events.where(F.col("event_time").isNotNull())
+            .groupBy("city", "country").agg(*window_stats()))
 
 
 def hourly_trends(events: DataFrame) -> DataFrame:
@@ -167,7 +170,7 @@ def sliding_city_stats(events: DataFrame, size: str = "5 minutes",
     """Sliding-window statistics per (window, city, country); each message is in size/slide windows."""
     return (events.where(F.col("event_time").isNotNull())
             .groupBy(F.window("event_time", size, slide).alias("w"), "city", "country")
-            .agg(*_stats())
+            .agg(*window_stats())
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "city", "country", "avg_temp", "avg_humidity", "max_temp", "min_temp",
                     "record_count", "last_updated"))

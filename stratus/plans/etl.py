@@ -4,12 +4,13 @@ Stored tables live under a warehouse folder:
 
 - ``readings``   append-only, partitioned by the local ``month`` ('yyyy-MM'); first
                  write wins per (city, utc_timestamp, local_timestamp)
-- ``daily``      partitioned by ``month``; rows are replaced whole by (city, date)
+- ``daily``      partitioned by ``date``; rows are replaced whole by (city, date)
 - ``city``       one row per city, maintained by upsert
 - ``quarantine`` rejected polls with the reason, appended per run
 
-Only the (city, date) keys a run adds are recomputed, and only their month
-partitions are read and rewritten.  Re-running with the same or older polls adds no
+Only the (city, date) keys a run adds are recomputed: readings are read from the
+touched months only, and only the touched days of the daily table are rewritten
+(files of other days stay as they are).  Re-running with the same or older polls adds no
 reading, so nothing is written and no stored table changes.  Intermediate
 results are cut from their lineage with ``checkpoint()`` (the shared checkpoint
 folder) before the stored tables they were computed from are rewritten.
@@ -28,7 +29,7 @@ from stratus.operators.maintenance import read_parquet_or_none, rows_to_insert,
 from stratus.operators.weather import (READING_KEY, REQUIRED_FIELDS, accepted_readings,
                                        city_rollup, daily_rollup, flatten_observations)
 from stratus.schemas import READING_COLUMNS
-from stratus.session import shared_root
+from stratus.session import prepare_session
 from stratus.sources.files import write_partitioned
 
 READING_SCHEMA = T.StructType([
@@ -66,11 +67,6 @@ class WeatherStore:
         return f"{self.root}/quarantine"
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored table, or an empty frame of its schema before the first write."""
     return read_parquet_or_none(spark, path) or spark.createDataFrame([], schema)
@@ -86,16 +82,14 @@ def stored_readings(spark: SparkSession, store: WeatherStore) -> DataFrame:
     return _read_or_empty(spark, store.readings, schema).select(*READING_COLUMNS)
 
 
-def stored_daily(spark: SparkSession, store: WeatherStore,
-                 months: list[str] | None = None) -> DataFrame:
+def stored_daily(spark: SparkSession, store: WeatherStore, dates: list | None = None) -> DataFrame:
     schema = T.StructType([
         T.StructField("city", T.StringType()), T.StructField("max_temp", T.DoubleType()),
         T.StructField("min_temp", T.DoubleType()), T.StructField("avg_humidity", T.DoubleType()),
-        T.StructField("country", T.StringType()), T.StructField("date", T.DateType()),
-        T.StructField("month", T.StringType())])
+        T.StructField("country", T.StringType()), T.StructField("date", T.DateType())])
     daily = _read_or_empty(spark, store.daily, schema)
-    if months is not None:
-        daily = daily.where(F.col("month").isin(months))
+    if dates is not None:
+        daily = daily.where(F.col("date").isin(dates))
     return daily.select(*DAILY_COLUMNS)
 
 
@@ -120,7 +114,7 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
 
     Safe to repeat: a batch whose readings are all stored already writes nothing.
     """
-    _ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     flat = flatten_observations(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (flat.where(F.col("rejected"))
@@ -135,29 +129,29 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
     write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
 
     touched = new.select("city", F.to_date("local_timestamp").alias("date")).distinct()
-    months = sorted(r[0] for r in touched.select(month_of("date")).distinct().collect())
-    _refresh_daily(spark, store, touched, months)
+    dates = sorted(r[0] for r in touched.select("date").distinct().collect())
+    _refresh_daily(spark, store, touched, dates)
     _upsert_cities(spark, store, touched.select("city").distinct())
     return load_store(spark, store)
 
 
 def _refresh_daily(spark: SparkSession, store: WeatherStore, touched: DataFrame,
-                   months: list[str]) -> None:
+                   dates: list) -> None:
     """Recompute the touched (city, date) rows over all readings and replace them.
 
-    Only the month partitions holding touched keys are read and rewritten (dynamic
-    partition overwrite); ``months`` is the short list of those partition values.
+    ``dates`` is the short list of days the run touches: readings are read from
+    their months only, and only those days of the daily table are rewritten
+    (dynamic partition overwrite).
     """
-    in_months = F.col("month").isin(months)
-    readings_all = (spark.read.parquet(store.readings).where(in_months)
+    months = sorted({d.strftime("%Y-%m") for d in dates})
+    readings_all = (spark.read.parquet(store.readings).where(F.col("month").isin(months))
                     .withColumn("date", F.to_date("local_timestamp")))
     fresh = daily_rollup(readings_all.join(touched, ["city", "date"], "left_semi")
                          .select(*READING_COLUMNS))
-    old = stored_daily(spark, store, months)
+    old = stored_daily(spark, store, dates)
     kept = old.join(touched, ["city", "date"], "left_anti")
-    new_parts = (kept.unionByName(fresh.select(*DAILY_COLUMNS))
-                 .withColumn("month", month_of("date")).checkpoint())
-    write_partitioned(new_parts, store.daily, "month", mode="overwrite", dynamic_overwrite=True)
+    new_parts = kept.unionByName(fresh.select(*DAILY_COLUMNS)).checkpoint()
+    write_partitioned(new_parts, store.daily, "date", mode="overwrite", dynamic_overwrite=True)
 
 
 def _upsert_cities(spark: SparkSession, store: WeatherStore, cities: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import people as p
 from stratus.operators import stats
-from stratus.session import run_dir, use_utc
+from stratus.session import run_dir, prepare_session
 from stratus.sources.files import parquet_roundtrip
 from stratus.sources.tables import read_table
 
@@ -17,7 +17,7 @@ AS_OF = dt.date(2025, 1, 1)
 
 
 def _people(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, root, "people")
 
 

@@ -13,7 +13,7 @@ from stratus.functions import email_is_well_shaped, map_lookup
 from stratus.operators import maintenance as m
 from stratus.operators import rentals as r
 from stratus.schemas import RENTAL_TABLES, TABLES
-from stratus.session import run_dir, use_utc
+from stratus.session import run_dir, prepare_session
 from stratus.sources import catalog
 from stratus.sources import files
 from stratus.sources.tables import read_table, read_tables
@@ -31,7 +31,7 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     return read_tables(spark, root, names)
 
 
@@ -133,7 +133,7 @@ def rental_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def load_rental_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register the shop schema in the catalog, then discover and count its tables."""
-    use_utc(spark)
+    prepare_session(spark)
     database = "rental_" + uuid.uuid4().hex[:12]
     catalog.ensure_tables(spark, database, {n: TABLES[n] for n in RENTAL_TABLES}, root,
                           location=run_dir(spark, "rental-db"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.operators import weather as w
-from stratus.session import run_dir, use_utc
+from stratus.session import run_dir, prepare_session
 from stratus.sources import files, footprint, logs
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming.decode import utc_text_to_instant
@@ -33,7 +33,7 @@ def city_catalog(spark: SparkSession, root: str, country: str = "IN") -> DataFra
     The list is read with its explicit nested schema; the catalog is written as
     quoted CSV with a header and returned as read back.
     """
-    use_utc(spark)
+    prepare_session(spark)
     path = run_dir(spark, "city-catalog")
     files.csv_export(w.city_catalog(read_table(spark, root, "city_list"), country), path)
     return files.csv_scan(spark, path, CATALOG_SCHEMA)
@@ -44,7 +44,7 @@ def readings_csv_to_lake(spark: SparkSession, csv_path: str, out_path: str) -> D
 
     A timestamp that does not parse fails the job rather than dropping the row.
     """
-    use_utc(spark)
+    prepare_session(spark)
     raw = files.csv_scan(spark, csv_path, READINGS_CSV_SCHEMA)
     parsed = utc_text_to_instant("utc_timestamp")
     checked = F.when(parsed.isNull() & F.col("utc_timestamp").isNotNull(),
@@ -69,6 +69,6 @@ def table_footprint(spark: SparkSession, root: str) -> DataFrame:
 
 def codec_footprint(spark: SparkSession, root: str) -> DataFrame:
     """The weather topic stored under several codecs and writer versions, with sizes."""
-    use_utc(spark)
+    prepare_session(spark)
     msgs = read_table(spark, root, "weather_messages").sortWithinPartitions("partition", "offset")
     return footprint.codec_footprint(msgs, run_dir(spark, "codecs"))

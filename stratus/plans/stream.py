@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import weather as w
 from stratus.plans.weather import _readings
-from stratus.session import run_dir, use_utc
+from stratus.session import run_dir, prepare_session
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming import live
 from stratus.streaming.decode import decode_events, read_event_stream
@@ -19,7 +19,7 @@ from stratus.streaming.windows import arrival_cut_windows
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return decode_events(read_table(spark, root, "weather_messages"))
 
 
@@ -56,7 +56,7 @@ def sliding_city_stats(spark: SparkSession, root: str) -> DataFrame:
 def weather_stream_windows(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic and store each finished sliding window once, with late messages
     cut by the watermark they met on arrival; returns the stored windows."""
-    use_utc(spark)
+    prepare_session(spark)
     store = StreamStore(run_dir(spark, "stream-windows"))
     stored = run_arrival_windows(spark, read_event_stream(spark, topic_files(root)), store)
     return stored.drop("processed_at")
@@ -69,7 +69,7 @@ def finished_windows_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def live_weather_stats(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole topic as a stream and keep the complete-mode running totals."""
-    use_utc(spark)
+    prepare_session(spark)
     base = run_dir(spark, "live-stats")
     return live.run_live_stats(spark, read_event_stream(spark, topic_files(root)),
                                f"{base}/stats", f"{base}/_checkpoint")
@@ -77,7 +77,7 @@ def live_weather_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming ingest over the whole recorded topic; return the stored readings."""
-    use_utc(spark)
+    prepare_session(spark)
     store = StreamStore(run_dir(spark, "stream-ingest"))
     run_ingest(spark, read_event_stream(spark, topic_files(root)), store)
     return stored_readings(spark, store)

@@ -18,7 +18,7 @@ from stratus.operators.fetch_report import fetch_errors_by_city as _fetch_errors
 from stratus.operators.fetch_report import run_summary
 from stratus.plans.etl import (CITY_COLUMNS, CITY_MEASURES, WeatherStore, rejection_reason,
                                run_weather_etl)
-from stratus.session import run_dir, use_utc
+from stratus.session import run_dir, prepare_session
 from stratus.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -28,7 +28,7 @@ SERIES_CITY = "Varunagar"
 
 
 def _polls(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, root, "weather_polls")
 
 

@@ -27,13 +27,16 @@ def build_session(app_name: str = "stratus", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    use_utc(spark)
+    prepare_session(spark)
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (readings are UTC instants)."""
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC (readings are UTC instants) and make sure a
+    checkpoint folder is set, since jobs cut long lineages with ``checkpoint()``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -23,7 +23,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Column names may contain spaces.  An unquoted empty field reads as NULL and a
     quoted empty field as empty text, so NULL and '' survive a round trip.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("timestampNTZFormat", NTZ_FORMAT)
+    # An unquoted empty field is NULL; with no text standing for NULL, a quoted empty
+    # field ("") stays empty text.
+    reader = (spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000")
+              .option("timestampNTZFormat", NTZ_FORMAT))
     reader = reader.option("timestampFormat", TS_FORMAT).options(**options)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

@@ -59,3 +59,19 @@ def test_result_does_not_depend_on_partitioning(spark, root):
     a = _rows(w.readings(polls))
     b = _rows(w.readings(polls.repartition(17, "poll_id")))
     assert a == b
+
+
+def test_incremental_run_rewrites_only_touched_days(spark, root):
+    polls = read_table(spark, root, "weather_polls")
+    store = WeatherStore(tempfile.mkdtemp(prefix="stratus-etl-days-"))
+    first = run_weather_etl(spark, polls.where(F.col("requested_at") < F.lit(CUTOFF)), store)
+    before_keys = {(r.city, r.utc_timestamp, r.local_timestamp) for r in first["readings"].collect()}
+    before = _files(store.daily)
+    second = run_weather_etl(spark, polls.where(F.col("requested_at") >= F.lit(CUTOFF)), store)
+    added = [r for r in second["readings"].collect()
+             if (r.city, r.utc_timestamp, r.local_timestamp) not in before_keys]
+    touched = {f"date={r.local_timestamp.date().isoformat()}" for r in added}
+    after = _files(store.daily)
+    untouched_before = {p: t for p, t in before.items() if p.split("/")[-2] not in touched}
+    untouched_after = {p: t for p, t in after.items() if p.split("/")[-2] not in touched}
+    assert untouched_before and untouched_before == untouched_after
