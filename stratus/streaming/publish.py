@@ -15,6 +15,7 @@ def encode_events(readings: DataFrame, topic: str = "weather-data") -> DataFrame
 
     ``dt`` is the epoch second of ``utc_timestamp`` and ``timezone_offset`` the seconds
     from UTC to local time; both timestamps are written as 'yyyy-MM-dd HH:mm:ss'.
+    Every field is present in every message, NULL ones as JSON null.
     """
     epoch_ntz = ntz_epoch()
     utc_s = F.unix_seconds("utc_timestamp")
@@ -23,7 +24,8 @@ def encode_events(readings: DataFrame, topic: str = "weather-data") -> DataFrame
         "city", "country", "lat", "lon", "temp", "humidity", "weather_desc",
         F.date_format("utc_timestamp", WALL_CLOCK).alias("utc_timestamp"),
         F.date_format("local_timestamp", WALL_CLOCK).alias("local_timestamp"),
-        utc_s.alias("dt"), (local_s - utc_s).cast("int").alias("timezone_offset")))
+        utc_s.alias("dt"), (local_s - utc_s).cast("int").alias("timezone_offset")),
+        {"ignoreNullFields": "false"})
     return readings.select(F.col("city").cast("binary").alias("key"),
                            value.cast("binary").alias("value"), F.lit(topic).alias("topic"))
 

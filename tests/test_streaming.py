@@ -119,3 +119,21 @@ def test_arrival_windows_stream_is_exact_for_any_trigger_size(spark):
         stream = read_event_stream(spark, f"{folder}/*", max_files_per_trigger=per_trigger)
         got = run_arrival_windows(spark, stream, store)
         assert _rows(got, cols) == _rows(exact, cols)
+
+
+def test_published_messages_decode_back_to_the_readings(spark, root):
+    from stratus.operators import weather as w
+    from stratus.sources.tables import read_table
+    from stratus.streaming.publish import encode_events
+    readings = w.readings(read_table(spark, root, "weather_polls"))
+    msgs = encode_events(readings).select("key", "value", F.lit(0).alias("partition"),
+                                          F.lit(0).cast("long").alias("offset"),
+                                          F.current_timestamp().alias("timestamp"))
+    back = decode_events(msgs).select(
+        "city", "country", "lat", "lon", "temp", "humidity", "weather_desc",
+        F.col("event_time").alias("utc_timestamp"), F.col("local_time").alias("local_timestamp"))
+    want = readings.select("city", "country", "lat", "lon", "temp", "humidity", "weather_desc",
+                           "utc_timestamp", "local_timestamp")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    keys = [json.loads(r.value) for r in msgs.limit(5).collect()]
+    assert all(len(k) == 11 for k in keys)
