@@ -215,10 +215,13 @@ LEFT JOIN rental_customer c ON c.customer_id = r.customer_id
 """
 
 RENTALS_MONTH_YEAR_PIVOT_SQL = """
-SELECT CAST(month(rental_date) AS INTEGER) AS month,
-       count(*) FILTER (WHERE year(rental_date) = 2024) AS "2024",
-       count(*) FILTER (WHERE year(rental_date) = 2025) AS "2025"
-FROM rental GROUP BY 1
+WITH cells AS (
+  SELECT year(rental_date) AS y, CAST(month(rental_date) AS INTEGER) AS month, count(*) AS n
+  FROM rental GROUP BY 1, 2
+)
+SELECT month, max(CASE WHEN y = 2024 THEN n END) AS "2024",
+       max(CASE WHEN y = 2025 THEN n END) AS "2025"
+FROM cells GROUP BY month
 """
 
 CUSTOMER_CONTACTS_SQL = """
