@@ -6,7 +6,7 @@ Stored tables live under a warehouse folder:
                  write wins per (city, utc_timestamp, local_timestamp)
 - ``daily``      partitioned by ``date``; rows are replaced whole by (city, date)
 - ``city``       one row per city, maintained by upsert
-- ``quarantine`` rejected polls with the reason, appended per run
+- ``quarantine`` rejected polls with the reason, once per poll id
 
 Only the (city, date) keys a run adds are recomputed: readings are read from the
 touched months only, and only the touched days of the daily table are rewritten
@@ -31,6 +31,7 @@ from stratus.operators.weather import (READING_KEY, REQUIRED_FIELDS, accepted_re
 from stratus.schemas import READING_COLUMNS
 from stratus.session import prepare_session
 from stratus.sources.files import write_partitioned
+from stratus.streaming.sinks import append_new_keys
 
 READING_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("city", T.StringType()),
@@ -117,9 +118,10 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
     prepare_session(spark)
     flat = flatten_observations(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (flat.where(F.col("rejected"))
-         .select("poll_id", "city", "status", "requested_at", rejection_reason(flat).alias("reason"))
-         .write.mode("append").parquet(store.quarantine))
+        rejected = (flat.where(F.col("rejected"))
+                    .select("poll_id", "city", "status", "requested_at",
+                            rejection_reason(flat).alias("reason")))
+        append_new_keys(rejected, store.quarantine, ["poll_id"], ["requested_at"])
         new = rows_to_insert(stored_readings(spark, store), accepted_readings(flat), READING_KEY,
                              ["requested_at", "poll_id"]).select(*READING_COLUMNS).checkpoint()
     finally:

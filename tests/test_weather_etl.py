@@ -31,10 +31,10 @@ def test_rerun_changes_no_stored_table(spark, root):
     polls = read_table(spark, root, "weather_polls")
     store = WeatherStore(tempfile.mkdtemp(prefix="stratus-etl-"))
     first = {k: _rows(v) for k, v in run_weather_etl(spark, polls, store).items()}
-    before = {k: v for k, v in _files(store.root).items() if "/quarantine/" not in k}
+    before = _files(store.root)
     replay = polls.where(F.col("requested_at") < F.lit(CUTOFF))
     second = {k: _rows(v) for k, v in run_weather_etl(spark, replay, store).items()}
-    after = {k: v for k, v in _files(store.root).items() if "/quarantine/" not in k}
+    after = _files(store.root)
     assert first == second
     assert before == after
 
