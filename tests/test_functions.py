@@ -127,3 +127,18 @@ def test_generic_predicates(spark):
                                    (d(2025, 9, 1), d(2025, 9, 5))], "lo date, hi date")
     hits = stays.where(range_overlap("lo", "hi", d(2025, 8, 23), d(2025, 8, 24))).collect()
     assert [(r.lo, r.hi) for r in hits] == [(d(2025, 8, 20), d(2025, 8, 25))]
+
+
+def test_age_band_boundaries(spark):
+    from stratus.operators.people import age_band
+    df = spark.createDataFrame([(17,), (18,), (60,), (61,), (None,)], "age int")
+    assert [r[0] for r in df.select(age_band("age")).collect()] == [
+        "Child", "Adult", "Adult", "Senior", "Unknown"]
+
+
+def test_day_night_boundaries(spark):
+    from stratus.operators.weather import day_night_average
+    rows = [("X", dt.datetime(2025, 1, 1, h, m), float(h)) for h, m in ((5, 59), (6, 0), (17, 59), (18, 0))]
+    df = spark.createDataFrame(rows, "city string, local_timestamp timestamp_ntz, temp double")
+    got = {r.period: (r.avg_temp, r.readings) for r in day_night_average(df).collect()}
+    assert got == {"Day": (11.5, 2), "Night": (11.5, 2)}

@@ -137,3 +137,20 @@ def test_published_messages_decode_back_to_the_readings(spark, root):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     keys = [json.loads(r.value) for r in msgs.limit(5).collect()]
     assert all(len(k) == 11 for k in keys)
+
+
+def test_arrival_windows_restart_from_checkpoint(spark):
+    from stratus.streaming.arrival_windows import run_arrival_windows
+    _, batch = _source(spark, MESSAGES)
+    exact = arrival_cut_windows(decode_events(batch))
+    store = StreamStore(tempfile.mkdtemp(prefix="stratus-arrival-restart-"))
+    topic = tempfile.mkdtemp(prefix="stratus-topic-split-")
+    first, _ = _source(spark, MESSAGES[:5])
+    os.rename(first, os.path.join(topic, "p1"))
+    run_arrival_windows(spark, read_event_stream(spark, f"{topic}/*/*"), store)
+    second, _ = _source(spark, MESSAGES[5:])
+    os.rename(second, os.path.join(topic, "p2"))
+    got = run_arrival_windows(spark, read_event_stream(spark, f"{topic}/*/*"), store)
+    cols = ["window_start", "window_end", "city", "country", "record_count", "max_temp",
+            "min_temp", "last_updated"]
+    assert _rows(got, cols) == _rows(exact, cols)
