@@ -14,7 +14,9 @@ def build_session(app_name: str = "stratus", master: str | None = None,
 
     Adaptive execution stays on so shuffle partitions are coalesced and skewed
     join partitions split at run time; the session zone is UTC so instants and
-    wall-clock values never depend on the host.
+    wall-clock values never depend on the host; checkpoint files are removed once
+    the DataFrames that wrote them are gone, so long sessions do not fill the
+    shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,7 @@ def build_session(app_name: str = "stratus", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
