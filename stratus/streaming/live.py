@@ -68,11 +68,3 @@ def dedupe_events(events: DataFrame, delay: str = "15 minutes") -> DataFrame:
             .withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["city", "event_time"]))
 
-
-def run_weather_stream(spark: SparkSession, stream: DataFrame, store: StreamStore,
-                       trigger: dict | None = None) -> dict:
-    """One decoded topic feeding the stored readings, the finished windows and the monitor."""
-    from stratus.streaming.ingest import run_ingest
-    run_ingest(spark, stream, store, trigger)
-    return {"readings": spark.read.parquet(store.readings),
-            "windows": run_stream_windows(spark, stream, store, trigger=trigger)}

@@ -154,3 +154,15 @@ def test_arrival_windows_restart_from_checkpoint(spark):
     cols = ["window_start", "window_end", "city", "country", "record_count", "max_temp",
             "min_temp", "last_updated"]
     assert _rows(got, cols) == _rows(exact, cols)
+
+
+def test_consumer_feeds_readings_and_windows(spark):
+    from stratus.streaming.consumer import run_weather_consumer
+    folder, batch = _source(spark, MESSAGES)
+    store = StreamStore(tempfile.mkdtemp(prefix="stratus-consumer-"))
+    out = run_weather_consumer(spark, read_event_stream(spark, f"{folder}/*", max_files_per_trigger=5),
+                               store, monitor=False)
+    cols = ["window_start", "city", "country", "record_count", "max_temp"]
+    assert _rows(out["windows"], cols) == _rows(arrival_cut_windows(decode_events(batch)), cols)
+    keys = [(r.city, r.utc_timestamp) for r in out["readings"].collect()]
+    assert len(keys) == len(set(keys)) == 10
