@@ -23,6 +23,21 @@ SKETCH_ACCURACY = 100_000
 SMALL_GROUP = SKETCH_ACCURACY
 
 
+def _value_at_rank(values, lo, hi, below, rank):
+    """The value at 0-based ``rank`` from a sorted (value, count) list of one group, where
+    ``below`` values lie under ``lo`` and only list entries within [lo, hi] count.
+    NULL when the rank is not inside the bracket."""
+    init = F.struct(below.cast("long").alias("t"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc, x):
+        inside = (x["_v"] >= lo) & (x["_v"] <= hi)
+        total = F.when(inside, acc["t"] + x["c"]).otherwise(acc["t"])
+        hit = inside & acc["v"].isNull() & (total > rank) & (acc["t"] <= rank)
+        return F.struct(total.alias("t"), F.when(hit, x["_v"]).otherwise(acc["v"]).alias("v"))
+
+    return F.aggregate(values, init, step)["v"]
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     keys: Sequence[str] = (), name: str = "q") -> DataFrame:
     """Per group: ``n`` and exact quantiles (array ``name``) by linear interpolation at
@@ -47,7 +62,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         F.when(small, F.lit(float("inf"))).otherwise(F.col("_e")[2 * i + 1]).alias(f"_hi{i}")
         for i in range(len(probs))])
     if keys:
-        joined = vals.join(bounds, keys, "inner")
+        b = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                          *[c for c in bounds.columns if c not in keys])
+        cond = None
+        for i, k in enumerate(keys):
+            c = vals[k].eqNullSafe(b[f"_k{i}"])
+            cond = c if cond is None else cond & c
+        joined = vals.join(b, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
     else:
         # one group: its bounds are a single row, applied as literals
         row = bounds.first()
@@ -58,22 +79,31 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                                      ["n"] + [f"_lo{i}" for i in range(len(probs))]
                                      + [f"_hi{i}" for i in range(len(probs))]])
     v = F.col("_v")
-    aggs = []
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs += [F.count_if(v < lo).alias(f"_below{i}"),
-                 F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_in{i}")]
-    second = joined.groupBy(*keys, "n").agg(*aggs)
+    lows = [F.col(f"_lo{i}") for i in range(len(probs))]
+    highs = [F.col(f"_hi{i}") for i in range(len(probs))]
+    in_any = None
+    for lo, hi in zip(lows, highs):
+        c = (v >= lo) & (v <= hi)
+        in_any = c if in_any is None else in_any | c
+    # values below each bracket are only counted; values inside are counted per distinct
+    # value (combined map-side), so ties never make a bracket list long
+    below = joined.groupBy(*keys, "n", *lows, *highs).agg(
+        *[F.count_if(v < lo).alias(f"_below{i}") for i, lo in enumerate(lows)])
+    inside = (joined.where(in_any).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("c"))
+              .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_v", "c"))).alias("_in")))
+    carried = ["n", *[f"_lo{i}" for i in range(len(probs))],
+               *[f"_hi{i}" for i in range(len(probs))],
+               *[f"_below{i}" for i in range(len(probs))], "_in"]
+    second = (below.unionByName(inside, allowMissingColumns=True).groupBy(*keys)
+              .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried]))
     quantiles = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1).cast("double") * F.lit(p)
         lower = F.floor(pos).cast("long")
         upper = F.ceil(pos).cast("long")
-        arr, below = F.col(f"_in{i}"), F.col(f"_below{i}")
-        size = F.size(arr).cast("long")
-        missed = (below > lower) | (below + size <= upper)
-        at_lower = F.element_at(arr, (lower - below + 1).cast("int"))
-        at_upper = F.element_at(arr, (upper - below + 1).cast("int"))
+        at_lower = _value_at_rank(F.col("_in"), lows[i], highs[i], F.col(f"_below{i}"), lower)
+        at_upper = _value_at_rank(F.col("_in"), lows[i], highs[i], F.col(f"_below{i}"), upper)
+        missed = at_lower.isNull() | at_upper.isNull()
         q = at_lower + (pos - lower.cast("double")) * (at_upper - at_lower)
         quantiles.append(F.when(missed, F.raise_error(F.lit("quantile bracket missed")))
                          .otherwise(q).cast("double"))

@@ -93,3 +93,16 @@ def test_exact_quantiles_bracketed_path(spark, monkeypatch):
         assert q == pytest.approx(np.percentile(x, [p * 100 for p in probs]).tolist(), rel=1e-12)
     whole = stats.exact_quantiles(df, "v", (0.5,)).first()
     assert whole.q[0] == pytest.approx(float(np.percentile(np.concatenate([hot, cold]), 50)))
+
+
+def test_exact_quantiles_heavy_ties_and_null_key(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(stats, "SMALL_GROUP", 200)
+    rng = np.random.default_rng(11)
+    tied = rng.choice([1.0, 2.0, 2.5, 9.0], size=30000, p=[0.1, 0.6, 0.2, 0.1])
+    rows = [(None, float(v)) for v in tied] + [("x", 4.0), ("x", 8.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    probs = (0.25, 0.5, 0.75, 0.999)
+    got = {r.k: r.q for r in stats.exact_quantiles(df, "v", probs, ["k"]).collect()}
+    assert got[None] == pytest.approx(np.percentile(tied, [p * 100 for p in probs]).tolist())
+    assert got["x"] == pytest.approx([5.0, 6.0, 7.0, 7.996])
