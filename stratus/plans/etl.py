@@ -78,9 +78,13 @@ def month_of(c) -> F.Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def stored_readings(spark: SparkSession, store: WeatherStore) -> DataFrame:
+def stored_readings(spark: SparkSession, store: WeatherStore,
+                    months: list[str] | None = None) -> DataFrame:
     schema = T.StructType(READING_SCHEMA.fields + [T.StructField("month", T.StringType())])
-    return _read_or_empty(spark, store.readings, schema).select(*READING_COLUMNS)
+    stored = _read_or_empty(spark, store.readings, schema)
+    if months is not None:
+        stored = stored.where(F.col("month").isin(months))
+    return stored.select(*READING_COLUMNS)
 
 
 def stored_daily(spark: SparkSession, store: WeatherStore, dates: list | None = None) -> DataFrame:
@@ -122,7 +126,11 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
                     .select("poll_id", "city", "status", "requested_at",
                             rejection_reason(flat).alias("reason")))
         append_new_keys(rejected, store.quarantine, ["poll_id"], ["requested_at"])
-        new = rows_to_insert(stored_readings(spark, store), accepted_readings(flat), READING_KEY,
+        accepted = accepted_readings(flat)
+        # a reading's key fixes its month, so only the batch's months of history are read
+        months = sorted(r[0] for r in
+                        accepted.select(month_of("local_timestamp")).distinct().collect())
+        new = rows_to_insert(stored_readings(spark, store, months), accepted, READING_KEY,
                              ["requested_at", "poll_id"]).select(*READING_COLUMNS).checkpoint()
     finally:
         flat.unpersist()
