@@ -166,3 +166,19 @@ def test_consumer_feeds_readings_and_windows(spark):
     assert _rows(out["windows"], cols) == _rows(arrival_cut_windows(decode_events(batch)), cols)
     keys = [(r.city, r.utc_timestamp) for r in out["readings"].collect()]
     assert len(keys) == len(set(keys)) == 10
+
+
+def test_stream_dedupe_within_watermark(spark):
+    from stratus.streaming.live import dedupe_events
+    folder, _ = _source(spark, MESSAGES)
+    stream = decode_events(read_event_stream(spark, f"{folder}/*", max_files_per_trigger=1))
+    query = (dedupe_events(stream, "15 minutes").writeStream.format("memory")
+             .queryName("dedupe_test").option("checkpointLocation",
+                                              tempfile.mkdtemp(prefix="stratus-dd-"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.sql("SELECT city, event_time, offset FROM dedupe_test").collect()
+    keys = [(r.city, r.event_time) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert 6 not in {r.offset for r in rows}          # the replay of message 0
+    assert all(r.city is not None for r in rows)
