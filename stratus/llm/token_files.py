@@ -32,6 +32,8 @@ ESCAPE = 15
 BLOCK_IDS = 1 << 16
 MARK = b"S8BTOKEN"
 _BLANK_FIRST = re.compile(r" (?=\S)")
+#: Letters, then what follows them: the tokenizer never joins the two.
+_WORD_AND_REST = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([\\x00-@\\[-`{-\\x7f].*)", re.S)
 _BLANKS_MEET = re.compile(r" (?:\s|$)")
 
 
@@ -94,23 +96,40 @@ class WordTokenizer:
     def __init__(self, definition: str, remembered: int = 400_000):
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.known, self.remembered = {}, remembered
+        self.known, self.older, self.remembered = {}, {}, remembered
+        self.rests = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Add words, each after a blank; those not used for long are forgotten."""
+        if len(self.known) > self.remembered:
+            self.known, self.older, self.rests = {}, self.known, {}
+        known, older = self.known, self.older
+        new, cut = [], []
+        for word in words - known.keys():
+            ids = older.get(word)
+            if ids is not None:
+                known[word] = ids
+            elif word.isalpha() or not (parts := _WORD_AND_REST.fullmatch(word)):
+                new.append(word)
+            else:
+                cut.append((word, *parts.groups()))
+        heads = {head for _, head, _ in cut} - known.keys()
+        new += heads.difference(new)
+        known.update(zip(new, self._ids([" " + w for w in new])))
+        rests = list({rest for _, _, rest in cut} - self.rests.keys())
+        self.rests.update(zip(rests, self._ids(rests)))
+        for word, head, rest in cut:
+            known[word] = known[head] + self.rests[rest]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         parts = [_BLANK_FIRST.split(t) if _BLANKS_MEET.search(t) else t.split(" ") for t in texts]
         firsts = self._ids([p[0] for p in parts])
-        wanted = set()
-        for part in parts:
-            wanted.update(part[1:])
-        if len(self.known) > self.remembered:
-            self.known = {w: ids for w, ids in self.known.items() if w in wanted}
-        new = list(wanted - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
+        self._learn({word for part in parts for word in part[1:]})
         get = self.known.__getitem__
         return [first + b"".join(map(get, part[1:])) for first, part in zip(firsts, parts)]
 
