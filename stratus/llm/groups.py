@@ -20,3 +20,18 @@ def with_group_totals(rows: DataFrame, keys: list[str], members: list[str], **to
     return (local.select("_members", *(whole(name).over(same).alias(name)
                                        for name, (_, whole) in totals.items()))
             .select(F.explode("_members").alias("_member"), *totals).select("_member.*", *totals))
+
+
+def pair_units(cells: DataFrame, size: str, limit: int) -> DataFrame:
+    """Deal the members of each cell (columns id, cell and a size) to units (cell, u, v).
+
+    Any two members of a cell meet in a unit.  A cell of at most `limit` is one unit; a
+    larger one is cut into blocks and every pair of blocks makes a unit, so no task has to
+    hold a cell however large it is.  Cells of one member are left out.
+    """
+    blocks = (cells.groupBy("cell").agg(F.count("*").alias("n"), F.sum(size).alias("size")).where("n > 1")
+              .select("cell", F.ceil(F.col("size") / limit).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (cells.join(blocks, "cell").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", "cell", F.least("own", "other").alias("u"), F.greatest("own", "other").alias("v")))

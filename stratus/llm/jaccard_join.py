@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
-from stratus.llm.groups import with_group_totals
+from stratus.llm.groups import pair_units, with_group_totals
 from stratus.llm.vectors import BLANKS, by_row, mix, shingles, text_buffer, words
 
 #: Shingles that one search task holds; larger cells are searched block against block.
@@ -216,12 +216,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
              .groupBy("part").applyInArrow(_meet, "a long, b long"))
     cells = (components(pairs).join(filled.where("id = first").distinct(), "id")
              .select("id", "n_shingles", F.col("component").alias("cell")))
-    blocks = (cells.groupBy("cell").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-              .where("n > 1").select("cell", F.ceil(F.col("size") / TASK_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    units = (cells.join(blocks, "cell").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "cell", F.least("own", "other").alias("u"), F.greatest("own", "other").alias("v")))
+    units = pair_units(cells, "n_shingles", TASK_SHINGLES)
     links = (known.join(units, "id").groupBy("cell", "u", "v")
              .applyInArrow(_search(words_per_shingle, percent), "a long, b long"))
     linked = components(links).select(F.col("id").alias("first"), "component")

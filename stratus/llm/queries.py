@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stratus.llm.decontaminate import benchmark_leaks
 from stratus.llm.exact_dedup import exact_duplicates
 from stratus.llm.jaccard_join import near_duplicates
+from stratus.llm.line_dedup import repeated_lines
+from stratus.llm.lm_scoring import cross_entropy_difference
 from stratus.llm.piece_encoding import default_model, encode_pieces
 from stratus.llm.shard_tree import assign_shards, even_tree
 from stratus.llm.token_files import token_round_trip
+from stratus.llm.toxicity import toxicity_report
 from stratus.llm.warc_archive import archive_round_trip
 from stratus.session import prepare_session
 from stratus.sources.tables import read_table
@@ -50,3 +55,25 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every web page as a WARC record, equal pages once, and read them back."""
     return archive_round_trip(_table(spark, root, "pages"))
+
+
+def target_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like all."""
+    good = (_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+            .withColumn("target", F.lit(True)))
+    return cross_entropy_difference(_table(spark, root, "documents").join(good, "doc_id", "left"))
+
+
+def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that occur in the corpus, word for word or nearly."""
+    return benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    return toxicity_report(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of the corpus repeat an earlier one, word for word or nearly."""
+    return repeated_lines(_table(spark, root, "documents"))
