@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
-
 def with_parsed_json(df: DataFrame, column, schema: T.StructType, name: str) -> DataFrame:
     """Add ``name``: the JSON in ``column`` parsed with ``schema``, evaluated once per row.
 
-    Text that is not well-formed JSON gives a NULL struct (no partially read fields);
-    absent or mistyped fields of a well-formed document are NULL.
+    A field that is absent or of another type is NULL and leaves the others as they are;
+    text that is no JSON object, is cut short or goes on after it gives NULL fields only.
 
     Accessing several fields of one ``from_json`` lets the optimizer split it into one
     pruned parse per field, and filters pushed below the projection parse again.
@@ -21,9 +18,5 @@ def with_parsed_json(df: DataFrame, column, schema: T.StructType, name: str) ->
     fields are then read as plain struct fields.
     """
     c = F.col(column) if isinstance(column, str) else column
-    full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(c, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    raw = f"{name}_raw"
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(raw)))))
-    whole = F.when(F.col(raw)[_CORRUPT].isNull(), F.col(raw).dropFields(_CORRUPT))
-    return out.select(*[F.col(f"`{c}`") for c in df.columns], whole.alias(name))
+    closed = F.when(c.rlike(r"\}\s*\z"), c)
+    return df.select("*", F.inline(F.array(F.struct(F.from_json(closed, schema).alias(name)))))

@@ -33,7 +33,7 @@ def map_lookup(c, key: str) -> Column:
 
 def email_is_well_shaped(c) -> Column:
     """True when the whole text is  non-space+ '@' non-space+ '.' non-space+ ; not trimmed."""
-    return _col(c).rlike(r"^\S+@\S+\.\S+$")
+    return _col(c).rlike(r"^\S+@\S+\.\S+\z")
 
 
 def round_half_away(c, places: int = 2) -> Column:

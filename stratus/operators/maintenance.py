@@ -99,7 +99,7 @@ def constraint_violations(df: DataFrame, row_id: str, *, not_null: Sequence[str]
                           unique_rule: str | None = None) -> DataFrame:
     """Rows breaking NOT NULL, UNIQUE or FOREIGN KEY rules, as (row_id, rule) pairs.
 
-    A repeated key breaks UNIQUE on every row carrying it; a NULL foreign key
+    A row id is listed once for each rule it breaks.  A repeated key breaks UNIQUE on every row carrying it; a NULL foreign key
     breaks no reference rule.  Counts per key are partial aggregates joined back,
     and reference checks are anti joins against the parent keys.
     """
@@ -120,7 +120,7 @@ def constraint_violations(df: DataFrame, row_id: str, *, not_null: Sequence[str]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.distinct()
 
 
 def unique_ignore_case(df: DataFrame, col: str, order: str) -> DataFrame:

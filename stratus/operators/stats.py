@@ -165,7 +165,11 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     if hi == lo:
         b = F.lit(1)
     else:
-        b = F.least(F.width_bucket(F.col("v"), F.lit(lo), F.lit(hi), F.lit(bins)), F.lit(bins))
+        near = F.width_bucket(F.col("v"), F.lit(lo), F.lit(hi), F.lit(bins)).cast("int")
+        # rounding may put a value on a bound one bin off: the published bounds decide
+        b = (F.when(F.col("v") < F.lit(lo) + (near - 1) * F.lit(width), near - 1)
+             .when(F.col("v") >= F.lit(lo) + near * F.lit(width), near + 1).otherwise(near))
+        b = F.greatest(F.lit(1), F.least(b, F.lit(bins)))
     counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     return (grid.join(counts, ["bin"], "left")
             .select("bin", "bin_start", "bin_end",

@@ -18,6 +18,7 @@ folder) before the stored tables they were computed from are rewritten.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,6 +64,16 @@ class WeatherStore:
     def city(self) -> str:
         return f"{self.root}/city"
 
+    @property
+    def begun(self) -> str:
+        """City-days whose rollups each run set out to refresh."""
+        return f"{self.root}/begun"
+
+    @property
+    def finished(self) -> str:
+        """Runs that refreshed all of theirs."""
+        return f"{self.root}/finished"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -101,7 +112,24 @@ def stored_daily(spark: SparkSession, store: WeatherStore, dates: list | None =
 def stored_city(spark: SparkSession, store: WeatherStore) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType() if c in ("city", "country")
                                          else T.DoubleType()) for c in CITY_COLUMNS])
-    return _read_or_empty(spark, store.city, schema).select(*CITY_COLUMNS)
+    versions = _read_or_empty(spark, store.city, T.StructType([*schema.fields, _VERSION]))
+    return versions.where(F.col("version") == _city_version(spark, store)).select(*CITY_COLUMNS)
+
+
+_VERSION = T.StructField("version", T.IntegerType())
+
+
+def _city_version(spark: SparkSession, store: WeatherStore) -> int:
+    """The newest whole copy of the city table, 0 before the first."""
+    versions = read_parquet_or_none(spark, store.city)
+    return (versions.agg(F.max("version")).first()[0] or 0) if versions is not None else 0
+
+
+def _unfinished(spark: SparkSession, store: WeatherStore) -> DataFrame:
+    """City-days of runs that broke off before their rollups were stored."""
+    begun = _read_or_empty(spark, store.begun, "city string, date date, run string")
+    done = _read_or_empty(spark, store.finished, "run string")
+    return begun.join(done, "run", "left_anti")
 
 
 def rejection_reason(flat: DataFrame):
@@ -117,7 +145,9 @@ def rejection_reason(flat: DataFrame):
 def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore) -> dict:
     """Ingest one batch of polls into the stored tables; returns the stored tables.
 
-    Safe to repeat: a batch whose readings are all stored already writes nothing.
+    Safe to repeat: a batch whose readings are all stored already writes nothing.  The
+    city-days that a run touches are noted before its readings are appended, so if it
+    breaks off at any point, the next run brings their rollups up to date.
     """
     prepare_session(spark)
     flat = flatten_observations(polls).persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,14 +164,21 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
                              ["requested_at", "poll_id"]).select(*READING_COLUMNS).checkpoint()
     finally:
         flat.unpersist()
-    if new.isEmpty():
+    run = uuid.uuid4().hex
+    left = _unfinished(spark, store).checkpoint()
+    touched = (new.select("city", F.to_date("local_timestamp").alias("date"))
+               .union(left.select("city", "date")).distinct().checkpoint())
+    if touched.isEmpty():
         return load_store(spark, store)
-    write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
+    touched.withColumn("run", F.lit(run)).write.mode("append").parquet(store.begun)
+    if not new.isEmpty():
+        write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
 
-    touched = new.select("city", F.to_date("local_timestamp").alias("date")).distinct()
     dates = sorted(r[0] for r in touched.select("date").distinct().collect())
     _refresh_daily(spark, store, touched, dates)
     _upsert_cities(spark, store, touched.select("city").distinct())
+    runs = left.select("run").union(spark.createDataFrame([(run,)], "run string")).distinct()
+    runs.write.mode("append").parquet(store.finished)
     return load_store(spark, store)
 
 
@@ -165,11 +202,20 @@ def _refresh_daily(spark: SparkSession, store: WeatherStore, touched: DataFrame,
 
 
 def _upsert_cities(spark: SparkSession, store: WeatherStore, cities: DataFrame) -> None:
-    """Recompute the touched cities from the daily table and upsert them (country kept)."""
+    """Recompute the touched cities from the daily table and upsert them (country kept).
+
+    The result is a new version beside the old one, which stays whole until the write ends.
+    """
     daily = stored_daily(spark, store)
     fresh = city_rollup(daily.join(cities, ["city"], "left_semi")).select(*CITY_COLUMNS)
     merged = upsert(stored_city(spark, store), fresh, ["city"], CITY_MEASURES).checkpoint()
-    merged.write.mode("overwrite").parquet(store.city)
+    store_cities(spark, store, merged)
+
+
+def store_cities(spark: SparkSession, store: WeatherStore, merged: DataFrame) -> None:
+    """Store a new version of the whole city table; readers see it once it is complete."""
+    version = _city_version(spark, store) + 1
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(store.city)
 
 
 def load_store(spark: SparkSession, store: WeatherStore) -> dict:

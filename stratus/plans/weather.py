@@ -16,7 +16,7 @@ from stratus.operators import stats
 from stratus.operators import weather as w
 from stratus.operators.fetch_report import fetch_errors_by_city as _fetch_errors
 from stratus.operators.fetch_report import run_summary
-from stratus.plans.etl import (CITY_COLUMNS, CITY_MEASURES, WeatherStore, rejection_reason,
+from stratus.plans.etl import (store_cities, stored_city, CITY_COLUMNS, CITY_MEASURES, WeatherStore, rejection_reason,
                                run_weather_etl)
 from stratus.session import run_dir, prepare_session
 from stratus.sources.tables import read_table
@@ -81,8 +81,8 @@ def city_weather_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = CU
     stored = run_weather_etl(spark, polls.where(F.col("requested_at") < F.lit(cutoff)), store)["city"]
     incoming = _city_table(w.readings(polls))
     merged = m.upsert(stored, incoming, ["city"], CITY_MEASURES).checkpoint()
-    merged.write.mode("overwrite").parquet(store.city)
-    return spark.read.parquet(store.city)
+    store_cities(spark, store, merged)
+    return stored_city(spark, store)
 
 
 def city_weather_replace(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF,
@@ -94,9 +94,9 @@ def city_weather_replace(spark: SparkSession, root: str, cutoff: dt.datetime = C
               .withColumn("last_updated", F.lit(cutoff)))
     stored.write.parquet(path)
     incoming = _city_table(w.readings(polls)).withColumn("last_updated", F.lit(run_time))
-    replaced = m.insert_replace(spark.read.parquet(path), incoming, ["city"]).checkpoint()
-    replaced.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    replaced = run_dir(spark, "city-replaced")  # the old table stays whole until the new one is
+    m.insert_replace(spark.read.parquet(path), incoming, ["city"]).write.parquet(replaced)
+    return spark.read.parquet(replaced)
 
 
 def daily_weather_incremental(spark: SparkSession, root: str,

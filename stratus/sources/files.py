@@ -13,19 +13,21 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 TS_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 # RFC 4180 style: quotes inside a quoted value are doubled.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              **options) -> DataFrame:
     """Read CSV with a header; typed by ``schema``, or inferred only when none is given.
 
-    Column names may contain spaces.  An unquoted empty field reads as NULL and a
+    Column names may contain spaces and quoted values line breaks; spaces around a value
+    belong to it.  An unquoted empty field reads as NULL and a
     quoted empty field as empty text, so NULL and '' survive a round trip.
     """
     # An unquoted empty field is NULL; with no text standing for NULL, a quoted empty
     # field ("") stays empty text.
-    reader = (spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000")
+    reader = (spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").option("multiLine", "true")
               .option("timestampNTZFormat", NTZ_FORMAT))
     reader = reader.option("timestampFormat", TS_FORMAT).options(**options)
     if schema is not None:

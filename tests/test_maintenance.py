@@ -61,7 +61,7 @@ def test_constraint_violations(spark):
     out = m.constraint_violations(child, "id", not_null=["name"], unique=["id"],
                                   references={"parent": (parent, "pid")})
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [(1, "unique"), (1, "unique"), (2, "not_null:name"), (3, "fk:parent")]
+    assert got == [(1, "unique"), (2, "not_null:name"), (3, "fk:parent")]
 
 
 def test_unique_ignore_case(spark):

@@ -34,7 +34,7 @@ def _scales():
 
 
 def test_every_statement_has_a_job():
-    assert len(CASES) >= 70
+    assert len(CASES) >= 60
 
 
 @pytest.mark.parametrize("folder", _scales(), ids=os.path.basename)

@@ -4,10 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from stratus.functions.json import with_parsed_json
 from stratus.operators import weather as w
+from stratus.plans import etl
 from stratus.plans.etl import WeatherStore, run_weather_etl
+from stratus.schemas import WEATHER_EVENT
 from stratus.sources.tables import read_table
 
 CUTOFF = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
@@ -75,3 +79,32 @@ def test_incremental_run_rewrites_only_touched_days(spark, root):
     untouched_before = {p: t for p, t in before.items() if p.split("/")[-2] not in touched}
     untouched_after = {p: t for p, t in after.items() if p.split("/")[-2] not in touched}
     assert untouched_before and untouched_before == untouched_after
+
+
+def _rounded(table):
+    return sorted(str([round(v, 9) if isinstance(v, float) else v for v in row]) for row in table.collect())
+
+
+@pytest.mark.parametrize("step", ["write_partitioned", "_refresh_daily", "_upsert_cities"])
+def test_a_run_that_broke_off_is_made_up_for(spark, root, tmp_path, monkeypatch, step):
+    polls = read_table(spark, root, "weather_polls")
+    whole = etl.run_weather_etl(spark, polls, etl.WeatherStore(f"{tmp_path}/whole"))
+    store = etl.WeatherStore(f"{tmp_path}/broken")
+    with monkeypatch.context() as patch:
+        def fail(*args, **options):
+            raise RuntimeError("lost")
+        patch.setattr(etl, step, fail)
+        with pytest.raises(RuntimeError):
+            etl.run_weather_etl(spark, polls, store)
+    again = etl.run_weather_etl(spark, polls, store)
+    for name, table in whole.items():
+        assert _rounded(again[name]) == _rounded(table)
+
+
+def test_one_bad_field_leaves_the_others(spark):
+    # made-up messages, each with one field of another type or text cut short
+    rows = [('{"city": "A", "humidity": 50.5, "temp": 1.5}',), ('{"city": "B", "humidity": 50, "temp": "x"}',),
+            ('{"city": "C", "temp": 1.5} tail',), ('{"city": "D", "te',)]
+    parsed = with_parsed_json(spark.createDataFrame(rows, "v string"), "v", WEATHER_EVENT, "p")
+    got = [(r.city, r.humidity, r.temp) for r in parsed.select("p.*").collect()]
+    assert got == [("A", None, 1.5), ("B", 50, None), (None, None, None), (None, None, None)]
