@@ -61,6 +61,8 @@ class ItemIndex:
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.sizes = np.array([len(s) for s in self.sets])
+        #: Each item's shingles with its size: what windows a shared shingle can be part of.
+        self.held, self.held_size = held, np.repeat(self.sizes, [len(np.unique(s)) for s in self.sets])
         self.prints = np.array([fingerprints(s, self.weigh(s), len(s))[0] for s in self.sets], np.uint64)
         near, self.blocks = _near(RADIUS // 4), []
         for k in range(4):
@@ -109,7 +111,7 @@ class ItemIndex:
             begin, end = max(0, int(zone[0]) - reach), min(len(own), int(zone[-1]) + reach + 1)
             part = own[begin:end]
             weight = self.weigh(part)
-            for size in np.unique(self.sizes).tolist():
+            for size in np.unique(self.held_size[np.isin(self.held, own[zone])]).tolist():
                 if size > len(part):
                     continue
                 for window, item in self.candidates(fingerprints(part, weight, size), size).tolist():
