@@ -4,8 +4,10 @@ Two documents link when their shingle sets overlap by a given percentage of thei
 The join runs in three steps, none of which loses a link:
 
 1. Meeting.  Each set is cut into value ranges, a few more than two linked sets can
-   differ in, so linked sets agree entirely in at least one range.  Documents that agree
-   in a range, directly or through others, form a cell; most documents are alone.
+   differ in, so linked sets agree entirely in at least one range.  Texts that share a
+   passage may do so by chance; their parity sketches show how much they differ at
+   least, and only documents that can still link stay together.  Those, directly or
+   through others, form a cell; most documents are alone.
 2. Search.  Within a cell every document queries the inverted lists of its shingles.
    The search (DivideSkip) merges the short lists, keeps documents that occur often
    enough to still reach the required overlap, and probes the long lists for those only.
@@ -30,6 +32,10 @@ from stratus.llm.vectors import BLANKS, by_row, mix, shingles, text_buffer, word
 
 #: Shingles that one search task holds; larger cells are searched block against block.
 TASK_SHINGLES = 2_000_000
+#: Bytes of sketches that one comparing task holds at once.
+TASK_SKETCHES = 8_000_000
+#: Longest sketch in bits; beyond it the sketches of very long texts tell less.
+LONGEST_SKETCH = 1 << 17
 
 
 def _sets(column, size: int):
@@ -39,24 +45,41 @@ def _sets(column, size: int):
         yield np.unique(shingles(own, size))
 
 
+def _digest(own: np.ndarray) -> bytes:
+    return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+
+
+def parity_sketch(own: np.ndarray) -> bytes:
+    """One bit per bucket of shingles: whether it holds an odd number of them.
+
+    Each shingle that only one of two sets holds changes one bit, so sketches never differ
+    in more bits than the sets differ in shingles.  There is about a bit for each shingle.
+    """
+    bits = min(LONGEST_SKETCH, max(64, 1 << (len(own) - 1).bit_length()))
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _describe(size: int):
     def run(batches):
         for batch in batches:
             sets = list(_sets(batch.column(1), size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())],
-                ["id", "n_shingles", "same"])
+                 pa.array([_digest(s) for s in sets], pa.binary()),
+                 pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["id", "n_shingles", "same", "sketch"])
     return run
 
 
 def range_keys(own: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted shingle set; sets that overlap by `percent` of their union share one.
 
-    Sizes are dealt into bands so that linked sets are in the same or neighbouring ones.
-    For each pair of bands, d is the most shingles in which two linked sets can differ.
-    With d + 2 value ranges at least two ranges are equal in both sets.  If both of those
-    are empty, each set has two empty ranges and emits keys for them too.
+    Sizes are dealt into bands so that linked sets are in the same or neighbouring ones,
+    and a set emits keys for its own band and the one below.  For each, d is the most
+    shingles in which two linked sets can differ if the smaller is in that band.  A set
+    with shingles in more than d ranges agrees with its partner in one of those.  If both
+    sets have fewer, they agree in an empty range, so such sets emit keys for these too.
     """
     share, n = percent / 100, len(own)
     if n * 100 < percent * (n + 1) and n < 100 // (101 - percent):
@@ -64,50 +87,43 @@ def range_keys(own: np.ndarray, percent: int) -> np.ndarray:
     width = -math.log(share) * 1.0001 if percent < 100 else 1.0
     band, keys = int(math.log(n) / width), []
     for level in (band - 1, band):
-        largest = math.exp((level + 2) * width)
-        ranges = int((1 - share) * 2 * largest / (1 + share) + 1e-6) + 2
+        differ = int((1 - share) / share * math.exp((level + 1) * width) + 1e-6)
+        ranges = int(1.08 * differ) + 3
         part = ((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         used = part[starts]
         sums = np.add.reduceat(mix(own + np.uint64(1)), starts)
         salt = np.uint64((level + 2) << 32)
         keys.append(mix(sums ^ mix(used + salt)))
-        if ranges - len(used) >= 2:
+        if len(used) <= differ:
             empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), used)
             keys.append(mix(mix(empty + salt)))
     return np.concatenate(keys)
 
 
-def _fold(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their least id, and (id, least id) for every other holder."""
-    order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
-    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
-    if not len(keys):
-        return keys, ids, ids, ids
-    least = np.minimum.reduceat(ids, starts)
-    root = np.repeat(least, np.diff(np.append(starts, len(keys))))
-    other = np.unique(np.stack([ids, root])[:, ids != root], axis=1)
-    return keys[starts], least, other[0], other[1]
-
-
 def _emit_keys(size: int, percent: int, parts: int):
-    """Rows (part, keys, ids): the folded keys of a batch, dealt by value; and under
-    negative parts the pairs that already met in the batch."""
+    """Rows (part, keys, ids): the keys of a batch and who holds them, dealt by value.
+    Of equal sets in a batch only the least id is sent."""
     def run(batches):
         for batch in batches:
-            keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            first: dict[bytes, tuple[int, np.ndarray]] = {}
             for doc, own in zip(batch.column(0).to_pylist(), _sets(batch.column(1), size)):
                 if len(own):
-                    keys.append(range_keys(own, percent))
-                    ids.append(np.full(len(keys[-1]), doc, np.int64))
-            key, least, a, b = _fold(np.concatenate(keys), np.concatenate(ids))
+                    same = _digest(own)
+                    if same not in first:
+                        first[same] = doc, range_keys(own, percent)
+                    elif doc < first[same][0]:
+                        first[same] = doc, first[same][1]
+            if not first:
+                continue
+            key = np.concatenate([k for _, k in first.values()])
+            ids = np.repeat(np.array([d for d, _ in first.values()], np.int64), [len(k) for _, k in first.values()])
+            order = np.argsort(key, kind="stable")
+            key, ids = key[order], ids[order]
             part = ((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            rows = [(k, key[i:j].tobytes(), least[i:j].tobytes())
+            rows = [(k, key[i:j].tobytes(), ids[i:j].tobytes())
                     for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
-            if len(a):
-                rows.append((-1 - int(a[0]) % parts, a.tobytes(), b.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
                  pa.array([r[2] for r in rows], pa.binary())], ["part", "keys", "ids"])
@@ -115,14 +131,69 @@ def _emit_keys(size: int, percent: int, parts: int):
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Pairs (a, b) that link every holder of a key to its least one."""
-    left = b"".join(table.column("keys").to_pylist())
-    right = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-    if table.column("part")[0].as_py() < 0:
-        a, b = np.frombuffer(left, np.int64), right
-    else:
-        _, _, a, b = _fold(np.frombuffer(left, np.uint64), right)
-    return pa.table({"a": a, "b": b})
+    """(cell, id) of the documents that share a key; keys with the same holders make one cell."""
+    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
+    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+    keys, ids = keys[fresh], ids[fresh]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    count = np.diff(np.append(starts, len(keys)))
+    cell = np.add.reduceat(mix(ids.astype(np.uint64) + np.uint64(1)), starts)
+    starts, count, cell = starts[count > 1], count[count > 1], cell[count > 1]
+    cell, one = np.unique(cell, return_index=True)
+    return pa.table({"cell": np.repeat(cell, count[one]).view(np.int64), "id": ids[_ranges(starts[one], count[one])]})
+
+
+def close_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose sketches allow an overlap of `percent`."""
+    width = min(len(s) for s in sketches)  # a longer sketch folds into a shorter one
+    prints = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0)
+                       for s in sketches])
+    links, reached = [], []
+    left, rest = np.arange(len(sizes)), prints
+    while len(left):
+        if not reached:
+            reached, left, rest = [int(left[0])], left[1:], rest[1:]
+        one = reached.pop()
+        differ = np.bitwise_count(rest ^ prints[one]).sum(1, dtype=np.int64)
+        near = differ * (100 + percent) <= (100 - percent) * (sizes[left] + sizes[one])
+        if near.any():
+            found = left[near].tolist()
+            links += [(one, other) for other in found]
+            reached += found
+            left, rest = left[~near], rest[~near]
+    return links
+
+
+def _compare(percent: int):
+    """Links of rows (cell, u, v, id, n_shingles, sketch) that arrive sorted by unit."""
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        unit = np.stack([rows.column(c).to_numpy() for c in ("cell", "u", "v")])
+        ids, sizes = rows.column("id").to_numpy(), rows.column("n_shingles").to_numpy()
+        sketches = rows.column("sketch").to_pylist()
+        cuts = np.flatnonzero((unit[:, 1:] != unit[:, :-1]).any(0)) + 1
+        found = [(i + a, i + b) for i, j in zip([0, *cuts], [*cuts, len(ids)]) if j - i > 1
+                 for a, b in close_links(sizes[i:j], sketches[i:j], percent)]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            unit = np.stack([held.column(c).to_numpy() for c in ("cell", "u", "v")])
+            last = int(np.flatnonzero(np.append(True, (unit[:, 1:] != unit[:, :-1]).any(0)))[-1])
+            if last:  # the last unit may go on in the next batch
+                yield links(held.slice(0, last))
+                held = held.slice(last)
+        if held is not None:
+            yield links(held)
+    return run
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -208,20 +279,27 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInArrow(_describe(words_per_shingle), "id long, n_shingles long, same binary").checkpoint()
+    sets = texts.mapInArrow(_describe(words_per_shingle),
+                            "id long, n_shingles long, same binary, sketch binary").checkpoint()
     filled = with_group_totals(sets.where("n_shingles > 0 and id is not null"), ["same"], ["id", "n_shingles"],
                                first=(F.min("id"), F.min)).checkpoint()
+    firsts = filled.where("id = first").select("id", "n_shingles").distinct()
     known = texts.where("id is not null")
-    pairs = (known.mapInArrow(_emit_keys(words_per_shingle, percent, parts), "part int, keys binary, ids binary")
-             .groupBy("part").applyInArrow(_meet, "a long, b long"))
-    cells = (components(pairs).join(filled.where("id = first").distinct(), "id")
-             .select("id", "n_shingles", F.col("component").alias("cell")))
+    met = (known.mapInArrow(_emit_keys(words_per_shingle, percent, parts), "part int, keys binary, ids binary")
+           .groupBy("part").applyInArrow(_meet, "cell long, id long").distinct()
+           .join(firsts.select("id"), "id", "left_semi").checkpoint())
+    sketches = sets.join(met.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch").distinct()
+    beside = pair_units(met.join(sketches.select("id", F.length("sketch").alias("size")), "id"), "size", TASK_SKETCHES)
+    near = (beside.join(sketches, "id").select("cell", "u", "v", "id", "n_shingles", "sketch")
+            .repartition("cell", "u", "v").sortWithinPartitions("cell", "u", "v")
+            .mapInArrow(_compare(percent), "a long, b long"))
+    cells = components(near).join(firsts, "id").select("id", "n_shingles", F.col("component").alias("cell"))
     units = pair_units(cells, "n_shingles", TASK_SHINGLES)
     links = (known.join(units, "id").groupBy("cell", "u", "v")
              .applyInArrow(_search(words_per_shingle, percent), "a long, b long"))
     linked = components(links).select(F.col("id").alias("first"), "component")
     classes = filled.select("id", "first").distinct().join(linked, "first", "left")
-    return (sets.join(classes, "id", "left")
+    return (sets.drop("sketch").join(classes, "id", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.coalesce("component", "first", "id").alias("component_id")))
 

@@ -19,7 +19,7 @@ from stratus.llm import toxicity, warc_archive
 from stratus.llm.components import components
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.exact_dedup import exact_duplicates, without_copies
-from stratus.llm.jaccard_join import near_duplicates, one_per_group
+from stratus.llm.jaccard_join import close_links, near_duplicates, one_per_group, parity_sketch, range_keys
 from stratus.llm.line_dedup import edits, repeated_lines
 from stratus.llm.lm_scoring import cross_entropy_difference
 from stratus.llm.piece_encoding import PieceCodec, default_model, encode_pieces
@@ -69,6 +69,39 @@ def _sets(docs, size):
         yield row.doc_id, {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_always_meet(percent):
+    """Random sets just above the threshold, of all sizes, share a key and pass the sketches."""
+    rng = np.random.default_rng(3)
+    for _ in range(3000):
+        n = int(np.exp(rng.uniform(1.5, 7)))
+        both = -(-percent * n // 100)
+        own = rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2)
+        cut = int(rng.integers(0, n - both + 1))  # of n in the union, `both` are in both
+        a, b = np.sort(own[:both + cut]), np.sort(np.concatenate((own[:both], own[both + cut:])))
+        if len(a) == len(b) == both:
+            continue
+        assert np.isin(range_keys(a, percent), range_keys(b, percent)).any()
+        assert close_links(np.array([len(a), len(b)]), [parity_sketch(a), parity_sketch(b)], percent) == [(0, 1)]
+
+
+def test_shared_passages_do_not_link(spark):
+    """Made-up texts that share passages, some of them above and some below the threshold."""
+    rng = random.Random(8)
+    passages = [_prose(rng, 60) for _ in range(6)]
+    texts = [" ".join([_prose(rng, 20 * (k % 5)), *rng.sample(passages, 3)]) for k in range(150)]
+    texts += [t.replace("lamp", "Lamps", k % 7) for k, t in enumerate(texts[:60])]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (1, 50)])
 def test_near_duplicates(docs, none, size, percent):
     sets, root = dict(_sets(docs, size)), {}
