@@ -15,6 +15,7 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Words kept with their ids in a worker, twice this many at most.
 REMEMBERED = 200_000
+#: Texts whose ids are held at once.
+ROWS = 500
 #: Latin letters, other characters, or blanks at the end; blanks before a run belong to it.
 _RUNS = re.compile("( *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +)")
 
@@ -213,7 +216,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def run(batches):
         codec = _codec(model)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             counts, ids, texts, shas, whole = [], [], [], [], []
             for text in batch.column(1):
                 joined, decoded = codec.encode_joined(text.as_py() or "")
@@ -221,7 +224,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                 ids.append(hashlib.sha256(joined.encode()).hexdigest())
                 shas.append(hashlib.sha256(decoded.encode("utf-8", "surrogatepass")).hexdigest())
                 if keep_text:
-                    whole.append([int(i) for i in joined.split(",")] if joined else [])
+                    whole.append(np.fromstring(joined, np.int32, sep=","))
                     texts.append(decoded)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                        pa.array(shas, pa.string())]
