@@ -75,11 +75,15 @@ class ItemIndex:
     def contains(self, own: np.ndarray) -> np.ndarray:
         """Which shingles occur in an item."""
         maybe = self.filter[(own & np.uint64((1 << 20) - 1)).astype(np.int64)]
-        maybe[maybe] = np.isin(own[maybe], self.known)
+        some = own[maybe]
+        maybe[maybe] = self.known[self._place(some)] == some
         return maybe
 
+    def _place(self, own: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+
     def weigh(self, own: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+        at = self._place(own)
         return np.where(self.known[at] == own, self.weight[at], 1.0)
 
     def candidates(self, prints: np.ndarray, size: int) -> np.ndarray:
