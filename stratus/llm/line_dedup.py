@@ -28,13 +28,20 @@ RADIUS = 3
 BLOCKS = (13, 13, 13, 13, 12)
 #: Characters of the lines that one verifying task holds.
 TASK_CHARACTERS = 16_000_000
-_OTHER = re.compile(r"[\W_]+")
-_DIGITS = re.compile(r"\d+")
+#: Lines and characters of a batch that a task sends on.
+BATCH_LINES, BATCH_CHARACTERS = 20_000, 4_000_000
+#: ASCII digits become 0; other ASCII characters but letters and line breaks, blanks.
+_EVEN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
+_SYMBOLS = re.compile(r"[^\w\s]+")
+_ZEROS = re.compile("00+")
 
 
-def plain(line: str) -> str:
-    """The form in which lines are compared."""
-    return _OTHER.sub(" ", _DIGITS.sub("0", line.lower())).strip()
+def plain_lines(text: str) -> list[str]:
+    """The lines of a text in the form in which they are compared."""
+    even = text.lower().encode().translate(_EVEN).decode()
+    if not even.isascii():
+        even = _SYMBOLS.sub(" ", even)
+    return [" ".join(line.split()) for line in _ZEROS.sub("0", even).split("\n")]
 
 
 def simhashes(lines: list[str]) -> np.ndarray:
@@ -85,18 +92,66 @@ def edits(a: str, b: str) -> int:
     return distance
 
 
+def _shared(a: str, b: str) -> int:
+    """The number of characters with which both begin."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _runs(line: str) -> np.ndarray:
+    """How many runs of four characters fall in each of 4096 classes."""
+    code = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    run = code[:-3] | code[1:-2] << np.uint64(16) | code[2:-1] << np.uint64(32) | code[3:] << np.uint64(48)
+    return np.bincount((mix(run) >> np.uint64(52)).astype(np.int64), minlength=4096)
+
+
+def alike(a: str, b: str, similarity: float) -> bool:
+    """Whether the edits between two lines are at most 1 - similarity of the longer one."""
+    most = (1 - similarity) * max(len(a), len(b))
+    if abs(len(a) - len(b)) > most:
+        return False
+    start = _shared(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    longest = max(len(a), len(b))
+    if longest <= most:
+        return True
+    # an edit changes at most four runs of four characters, so similar lines share the others
+    least = longest - 3 - 4 * most
+    if least > 0 and (min(len(a), len(b)) < 4 or np.minimum(_runs(a), _runs(b)).sum() < least):
+        return False
+    return edits(a, b) <= most
+
+
 def _lines(least: int):
+    def send(docs, places, lines):
+        same = [hashlib.blake2b(x.encode(), digest_size=16).digest() if len(x) >= least else None for x in lines]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(same, pa.binary()),
+             pa.array(lines, pa.string())], ["doc_id", "line", "same", "plain"])
+
     def run(batches):
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                lines = [plain(x) for x in (text.as_py() or "").split("\n")]
-                for at in range(0, len(lines), 20_000):
-                    part = lines[at:at + 20_000]
-                    same = [hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=16).digest()
-                            if len(x) >= least else None for x in part]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc.as_py()] * len(part), pa.int64()), pa.array(np.arange(at, at + len(part))),
-                         pa.array(same, pa.binary()), pa.array(part, pa.string())], ["doc_id", "line", "same", "plain"])
+            docs, places, lines, held = [], [], [], 0
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = plain_lines(text.as_py() or "")
+                for at in range(0, len(own), BATCH_LINES):
+                    part = own[at:at + BATCH_LINES]
+                    docs += [doc] * len(part)
+                    places += range(at, at + len(part))
+                    lines += part
+                    held += sum(map(len, part))
+                    if len(lines) >= BATCH_LINES or held >= BATCH_CHARACTERS:
+                        yield send(docs, places, lines)
+                        docs, places, lines, held = [], [], [], 0
+            yield send(docs, places, lines)
     return run
 
 
@@ -143,8 +198,8 @@ def _verify(similarity: float):
         for k in range(1, len(lines)):
             near = np.flatnonzero(np.bitwise_count(prints[:k] ^ prints[k]) <= RADIUS)
             while len(near := near[group[near] != group[k]]):
-                other, longest = int(near[0]), max(len(lines[near[0]]), len(lines[k]))
-                if edits(lines[other], lines[k]) <= (1 - similarity) * longest:
+                other = int(near[0])
+                if alike(lines[other], lines[k], similarity):
                     links.append((ids[other], ids[k]))
                     group[group == group[k]] = group[other]
                 near = near[1:]

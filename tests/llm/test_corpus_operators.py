@@ -20,7 +20,7 @@ from stratus.llm.components import components
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.exact_dedup import exact_duplicates, without_copies
 from stratus.llm.jaccard_join import close_links, near_duplicates, one_per_group, parity_sketch, range_keys
-from stratus.llm.line_dedup import edits, repeated_lines
+from stratus.llm.line_dedup import alike, edits, plain_lines, repeated_lines
 from stratus.llm.lm_scoring import cross_entropy_difference
 from stratus.llm.piece_encoding import PieceCodec, default_model, encode_pieces
 from stratus.llm.shard_tree import assign_shards, even_tree
@@ -242,3 +242,19 @@ def test_cross_entropy_difference_prefers_the_target(spark, none):
     unlike = [r.difference for r in got if r.doc_id % 2 == 0]
     assert max(like) < min(unlike) and len(got) == 200
     assert cross_entropy_difference(none.withColumn("target", F.lit(True))).count() == 0
+
+
+def test_line_similarity_equals_edit_distance():
+    rng = random.Random(7)
+    for _ in range(2000):
+        a = [rng.choice("abcé ") for _ in range(rng.randint(0, 80))]
+        b = list(a)
+        for _ in range(rng.randint(0, 10)):
+            at = rng.randint(0, len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "x"])
+        a, b = "".join(a), "".join(b)
+        assert alike(a, b, 0.9) == (edits(a, b) <= (1 - 0.9) * max(len(a), len(b)))
+
+
+def test_plain_lines():
+    assert plain_lines("Ab_c  12,34\tÉté—«x» 007\r\n\n3.14") == ["ab c 0 0 été x 0", "", "0 0"]
