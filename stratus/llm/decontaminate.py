@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.vectors import NOT_LETTERS, by_row, shingles, text_buffer, words
+from stratus.llm.vectors import NOT_LETTERS, by_row, distinct, shingles, text_buffer, words
 
 WORDS = 5
 #: Bits in which fingerprints may differ: three standard deviations above what a
@@ -103,7 +103,7 @@ class ItemIndex:
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weight of the shared shingles over that of all, each shingle once."""
-        window, own = np.unique(window), np.unique(self.sets[item])
+        window, own = distinct(window), distinct(self.sets[item])
         both = self.weigh(np.intersect1d(window, own, assume_unique=True)).sum()
         return float(both / (self.weigh(window).sum() + self.weigh(own).sum() - both))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.components import components
 from stratus.llm.groups import pair_units, with_group_totals
-from stratus.llm.vectors import BLANKS, by_row, mix, shingles, text_buffer, words
+from stratus.llm.vectors import BLANKS, by_row, distinct, mix, shingles, text_buffer, words
 
 #: Shingles that one search task holds; larger cells are searched block against block.
 TASK_SHINGLES = 2_000_000
@@ -42,7 +42,7 @@ def _sets(column, size: int):
     """The sorted distinct shingles of each text."""
     data, offsets = text_buffer(column)
     for own in by_row(*words(data, offsets, BLANKS), len(column)):
-        yield np.unique(shingles(own, size))
+        yield distinct(shingles(own, size))
 
 
 def _digest(own: np.ndarray) -> bytes:

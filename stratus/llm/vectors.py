@@ -101,6 +101,12 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for many short arrays faster than np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def by_row(hashes: np.ndarray, rows: np.ndarray, n: int) -> Iterator[np.ndarray]:
     """The word hashes of each of n rows."""
     ends = np.searchsorted(rows, np.arange(n + 1))
