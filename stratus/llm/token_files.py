@@ -12,12 +12,14 @@ the index's length and a mark.
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +32,8 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 15
 BLOCK_IDS = 1 << 16
+#: Characters that are encoded at once.
+PORTION = 8_000_000
 MARK = b"S8BTOKEN"
 _BLANK_FIRST = re.compile(r" (?=\S)")
 #: Letters, then what follows them: the tokenizer never joins the two.
@@ -91,47 +95,78 @@ class WordTokenizer:
     The tokenizer splits a text before the last blank of every gap and encodes the parts
     on their own, so the ids of a text are those of its words in a row.  Strings of
     special tokens count as ordinary text.
+
+    The ids of all remembered words lie in one array; `words` and `rests` say where.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 800_000):
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.known, self.older, self.remembered = {}, {}, remembered
-        self.rests = {}
+        self.remembered = remembered
+        self._forget()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+    def _forget(self) -> None:
+        self.words, self.rests = {}, {}
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
-        """Add words, each after a blank; those not used for long are forgotten."""
-        if len(self.known) > self.remembered:
-            self.known, self.older, self.rests = {}, self.known, {}
-        known, older = self.known, self.older
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row and their number in each, from the library."""
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(e.ids for e in found), np.uint32, int(counts.sum())), counts
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> range:
+        """Remember ids; returns the places under which `_take` finds them."""
+        first = len(self.bounds) - 1
+        self.ids = np.concatenate((self.ids, ids))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
+        return range(first, first + len(counts))
+
+    def _take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self.bounds[places]
+        counts = self.bounds[places + 1] - starts
+        shift = np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return self.ids[shift + np.arange(len(shift))], counts
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words, each after a blank."""
         new, cut = [], []
-        for word in words - known.keys():
-            ids = older.get(word)
-            if ids is not None:
-                known[word] = ids
-            elif word.isalpha() or not (parts := _WORD_AND_REST.fullmatch(word)):
-                new.append(word)
-            else:
+        for word in words:
+            parts = None if word.isalpha() else _WORD_AND_REST.fullmatch(word)
+            if parts:
                 cut.append((word, *parts.groups()))
-        heads = {head for _, head, _ in cut} - known.keys()
-        new += heads.difference(new)
-        known.update(zip(new, self._ids([" " + w for w in new])))
-        rests = list({rest for _, _, rest in cut} - self.rests.keys())
-        self.rests.update(zip(rests, self._ids(rests)))
-        for word, head, rest in cut:
-            known[word] = known[head] + self.rests[rest]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [_BLANK_FIRST.split(t) if _BLANKS_MEET.search(t) else t.split(" ") for t in texts]
-        firsts = self._ids([p[0] for p in parts])
-        self._learn({word for part in parts for word in part[1:]})
-        get = self.known.__getitem__
-        return [first + b"".join(map(get, part[1:])) for first, part in zip(firsts, parts)]
+            else:
+                new.append(word)
+        new += {head for _, head, _ in cut if head not in self.words}.difference(new)
+        self.words.update(zip(new, self._store(*self._encode([" " + word for word in new]))))
+        rests = list({rest for _, _, rest in cut if rest not in self.rests})
+        self.rests.update(zip(rests, self._store(*self._encode(rests))))
+        if cut:
+            places = np.array([(self.words[head], self.rests[rest]) for _, head, rest in cut])
+            ids, counts = self._take(places.ravel())
+            self.words.update(zip([c[0] for c in cut], self._store(ids, counts.reshape(-1, 2).sum(1))))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.words) > self.remembered:
+            self._forget()
+        odd = np.array([bool(_BLANKS_MEET.search(t)) for t in texts], bool)
+        order = np.argsort(odd, kind="stable")
+        plain = pc.split_pattern(pa.array([texts[k] for k in order[:len(texts) - odd.sum()]], pa.large_string()), " ")
+        parts = [_BLANK_FIRST.split(texts[k]) for k in order[len(plain):]]
+        column = pa.concat_arrays([plain.flatten(), pa.array(itertools.chain.from_iterable(parts), pa.large_string())])
+        ends = np.cumsum([*pc.list_value_length(plain).to_numpy(), *map(len, parts)], dtype=np.int64)
+        begins = np.append(0, ends[:-1])[:len(ends)]
+        column = column.dictionary_encode()
+        distinct = column.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in distinct if word not in self.words])
+        places = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
+        places = places[column.indices.to_numpy()]
+        first = self._store(*self._encode([column.dictionary[column.indices[k].as_py()].as_py() for k in begins]))
+        places[begins] = first  # no blank goes before the first word of a text
+        ids, counts = self._take(places)
+        found = np.split(ids, np.append(0, np.cumsum(counts))[ends])
+        return [found[k] for k in np.argsort(order)]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -225,7 +260,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.uint32(end_id)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
 
@@ -237,11 +272,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             if out is None:
                 uri, system, path = new_file(folder, ".s8b")
                 out, first, id_type = TokenFile(system.open_output_stream(path)), batch.column(0)[:1], batch.column(0).type
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), codec.encode(texts)):
-                    out.add(doc, np.frombuffer(ids + end, "<u4"))
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            portion = np.cumsum([len(t) for t in texts]) // PORTION
+            cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+            encoded = (ids for i, j in zip(cuts, cuts[1:]) for ids in codec.encode(texts[i:j]))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded):
+                out.add(doc, np.append(ids, end))
         if out is not None:
             count, total = out.close(id_type)
             yield pa.RecordBatch.from_arrays([pa.array([uri]), first, pa.array([count]), pa.array([total])],
