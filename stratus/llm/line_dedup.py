@@ -32,6 +32,8 @@ TASK_CHARACTERS = 16_000_000
 BATCH_LINES, BATCH_CHARACTERS = 20_000, 4_000_000
 #: ASCII digits become 0; other ASCII characters but letters and line breaks, blanks.
 _EVEN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
+#: Up to so many document ids are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 _SYMBOLS = re.compile(r"[^\w\s]+")
 _ZEROS = re.compile("00+")
 
@@ -130,12 +132,14 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return edits(a, b) <= most
 
 
-def _lines(least: int):
+def _lines(least: int, **columns):
+    """doc_id, line and same (a hash of the plain form, null if short) of every line, and more
+    `columns`: functions of a list of plain lines."""
     def send(docs, places, lines):
         same = [hashlib.blake2b(x.encode(), digest_size=16).digest() if len(x) >= least else None for x in lines]
         return pa.RecordBatch.from_arrays(
             [pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(same, pa.binary()),
-             pa.array(lines, pa.string())], ["doc_id", "line", "same", "plain"])
+             *(pa.array(column(lines)) for column in columns.values())], ["doc_id", "line", "same", *columns])
 
     def run(batches):
         for batch in batches:
@@ -151,14 +155,15 @@ def _lines(least: int):
                     if len(lines) >= BATCH_LINES or held >= BATCH_CHARACTERS:
                         yield send(docs, places, lines)
                         docs, places, lines, held = [], [], [], 0
-            yield send(docs, places, lines)
+            if lines:
+                yield send(docs, places, lines)
     return run
 
 
 def _keys(parts: int):
     def run(batches):
         for batch in batches:
-            prints = simhashes(batch.column(1).to_pylist())
+            prints = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             keys = block_keys(prints).ravel()
             prints, ids = np.repeat(prints, 10), np.repeat(ids, 10)
@@ -208,6 +213,21 @@ def _verify(similarity: float):
     return run
 
 
+def _sizes(lines: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, lines), np.int64, len(lines))
+
+
+def _plain_forms(texts: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
+    """(id, plain) of the `wanted` lines (id, same, first), from the documents that hold them."""
+    holders = wanted.select(F.col("first.doc_id").alias("holder")).distinct()
+    if holders.count() <= BROADCAST_IDS:
+        holders = F.broadcast(holders)
+    return (texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+            .mapInArrow(_lines(least, plain=list), "doc_id long, line long, same binary, plain string")
+            .join(wanted.select("id", "same", "first"), "same")
+            .where(F.col("first").eqNullSafe(F.struct("doc_id", "line"))).select("id", "plain"))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) -> DataFrame:
     """One row per line: doc_id, line (from 0), keep_doc, keep_line, copies and kept.
 
@@ -216,17 +236,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) ->
     fewer than `least` characters always stay.  Null texts are one empty line.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _lines(least), "doc_id long, line long, same binary, plain string")
+    texts, form = docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, line long, same binary"
+    lines = texts.mapInArrow(_lines(least), form)
     place = F.struct("doc_id", "line")
-    distinct = (lines.where("same is not null").groupBy("same")
-                .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("plain").alias("plain"))
+    distinct = (texts.mapInArrow(_lines(least, print=lambda x: simhashes(x).view(np.int64), size=_sizes),
+                                 form + ", print long, size long")
+                .where("same is not null").groupBy("same", "print", "size")
+                .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
                 .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    pairs = (distinct.select("id", "plain").mapInArrow(_keys(parts), "part int, keys binary, prints binary, ids binary")
+    pairs = (distinct.select("id", "print").mapInArrow(_keys(parts), "part int, keys binary, prints binary, ids binary")
              .groupBy("part").applyInArrow(_meet, "a long, b long"))
-    cells = components(pairs).withColumnRenamed("component", "cell").join(
-        distinct.select("id", F.length("plain").alias("size")), "id")
-    links = (distinct.select("id", "plain").join(pair_units(cells, "size", TASK_CHARACTERS), "id")
+    cells = (components(pairs).withColumnRenamed("component", "cell")
+             .join(distinct.select("id", "same", "first", "size"), "id").checkpoint())
+    links = (_plain_forms(texts, cells, least).join(pair_units(cells.select("id", "cell", "size"), "size", TASK_CHARACTERS), "id")
              .groupBy("cell", "u", "v").applyInArrow(_verify(similarity), "a long, b long"))
     groups = distinct.select("id", "same", "first", "copies").join(components(links), "id", "left")
     keep = (with_group_totals(groups.withColumn("component", F.coalesce("component", "id")), ["component"],
