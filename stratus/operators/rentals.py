@@ -276,3 +276,35 @@ def word_count(df: DataFrame, col: str) -> DataFrame:
     words = F.explode(F.split(F.translate(F.col(col), ".", ""), " ", -1)).alias("word")
     return (df.where(F.col(col).isNotNull()).select(words)
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def film_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Revenue per film title, every payment that leads to a film counted once.
+
+    Payments are summed per rental before the join, which keeps one row per rental on
+    either side; categories play no part, so a film in two of them is not counted twice.
+    """
+    paid = payment.where("rental_id is not null").groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    copies = (inventory.select("inventory_id", "film_id").dropDuplicates(["inventory_id"])
+              .join(film.select("film_id", F.col("title").alias("film_title")).dropDuplicates(["film_id"]), "film_id"))
+    return (paid.join(rental.select("rental_id", "inventory_id").dropDuplicates(["rental_id"]), "rental_id")
+            .join(copies, "inventory_id")
+            .groupBy("film_title").agg(F.sum("paid").cast(MONEY).alias("Revenue")))
+
+
+def customer_retention(rental: DataFrame) -> DataFrame:
+    """How many customers of each starting month rent again in each later month.
+
+    A busy customer's rentals are folded to one row per month before anything is
+    compared, so the windows hold months, not rentals.
+    """
+    month = F.year("rental_date") * 12 + F.month("rental_date") - 1
+    active = rental.where("customer_id is not null").select("customer_id", month.alias("month")).where(
+        "month is not null").distinct()
+    start = F.min("month").over(Window.partitionBy("customer_id"))
+    counts = (active.withColumn("start", start).groupBy("start", (F.col("month") - F.col("start")).alias("months_since"))
+              .agg(F.count("*").alias("customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("start"))
+    return counts.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("start") / 12), F.col("start") % 12 + 1).alias("cohort_month"),
+        "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"))

@@ -7,7 +7,7 @@ aggregates, so a busy station is pre-aggregated in every task before the shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import local_wall_clock, round_half_away, temperature_celsius, utc_instant
@@ -201,3 +201,20 @@ def top_cities(events: DataFrame, n: int = 10) -> DataFrame:
     return (valid.groupBy("city", "country").agg(F.avg("temp").alias("avg_temp"))
             .orderBy(F.col("avg_temp").desc(), F.col("city").asc(), F.col("country").asc_nulls_last())
             .limit(n))
+
+
+def hourly_series(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
+    """Mean temperature and humidity per city and UTC hour, with gaps filled forward.
+
+    An hour without readings repeats the last one before it, for at most ``longest_gap``
+    hours and never after a city's last reading; ``readings`` is 0 there.  Readings are
+    averaged per hour first, so the window over a city holds its hours only.
+    """
+    hour = F.floor(F.unix_timestamp("utc_timestamp") / 3600)
+    hours = readings.groupBy("city", hour.alias("h")).agg(
+        F.avg("temp").alias("temp"), F.avg("humidity").alias("humidity"), F.count("*").alias("readings"))
+    missing = F.lead("h").over(Window.partitionBy("city").orderBy("h")) - F.col("h") - 1
+    fill = F.least(F.coalesce(missing, F.lit(0)), F.lit(longest_gap)).cast("int")
+    return (hours.withColumn("fill", fill).withColumn("k", F.explode(F.sequence(F.lit(0), F.col("fill"))))
+            .select("city", F.timestamp_seconds((F.col("h") + F.col("k")) * 3600).alias("hour"), "temp", "humidity",
+                    F.when(F.col("k") == 0, F.col("readings")).otherwise(0).alias("readings")))

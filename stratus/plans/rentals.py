@@ -206,3 +206,14 @@ def rentals_month_year_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_contacts(spark: SparkSession, root: str) -> DataFrame:
     return r.customer_contacts(read_table(spark, root, "rental_customer"))
+
+
+def film_revenue_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per film title, each payment counted once however often the film was rented."""
+    t = _tables(spark, root, "payment", "rental", "inventory", "film")
+    return r.film_revenue(t["payment"], t["rental"], t["inventory"], t["film"])
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers that rent again in every later month."""
+    return r.customer_retention(_tables(spark, root, "rental")["rental"])

@@ -229,3 +229,8 @@ def temperature_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_density_curve(spark: SparkSession, root: str) -> DataFrame:
     return stats.density_curve(_readings(spark, root), "temp", 200)
+
+
+def hourly_city_series(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly temperature and humidity per city, short gaps filled, for charts and forecasts."""
+    return w.hourly_series(_readings(spark, root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
@@ -70,12 +71,12 @@ def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "append",
                       dynamic_overwrite: bool = False) -> None:
     """Write ``df`` partitioned by column ``by`` with few, large files per partition value.
 
-    Rows are range-partitioned on ``by`` first, so each task holds a contiguous run of
-    values and writes to only a few partition folders (instead of every task writing
-    a small file into every folder); a value with many rows still spreads over
-    several tasks because the ranges are cut by row count.
+    Rows are range-partitioned on ``by`` and then a hash of the row, so each task holds a
+    contiguous run of values and writes to only a few partition folders (instead of every
+    task writing a small file into every folder), while a value with many rows is cut
+    into several ranges and written by several tasks.
     """
-    writer = df.repartitionByRange(by).write.mode(mode)
+    writer = df.repartitionByRange(by, F.xxhash64(*df.columns)).write.mode(mode)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by).parquet(path)

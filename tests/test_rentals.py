@@ -81,3 +81,16 @@ def test_unreturned_rentals_ignored_and_negative_kept(shop):
                              shop["category"])
     got = {x.category_name: x.avg_duration_days for x in r.avg_rental_duration(detail).collect()}
     assert got["Drama"] == pytest.approx((0.5 + 0.0) / 2)
+
+
+def test_film_revenue_counts_each_payment_once(shop):
+    rows = r.film_revenue(shop["payment"], shop["rental"].union(shop["rental"]), shop["inventory"], shop["film"]).collect()
+    assert {tuple(x) for x in rows} == {("ALPHA", D("47.00")), ("BETA", D("80.00"))}
+
+
+def test_customer_retention(spark):
+    visits = [(1, dt.datetime(2024, 12, 31)), (1, dt.datetime(2025, 2, 1)), (1, dt.datetime(2025, 2, 2)),
+              (2, dt.datetime(2024, 12, 1)), (3, dt.datetime(2025, 2, 9)), (None, dt.datetime(2025, 2, 9)), (3, None)]
+    rental = spark.createDataFrame(visits, "customer_id long, rental_date timestamp_ntz")
+    assert {tuple(x) for x in r.customer_retention(rental).collect()} == {
+        ("2024-12", 0, 2, 2, 1.0), ("2024-12", 2, 1, 2, 0.5), ("2025-02", 0, 1, 1, 1.0)}

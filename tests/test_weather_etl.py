@@ -12,6 +12,7 @@ from stratus.operators import weather as w
 from stratus.plans import etl
 from stratus.plans.etl import WeatherStore, run_weather_etl
 from stratus.schemas import WEATHER_EVENT
+from stratus.sources.files import write_partitioned
 from stratus.sources.tables import read_table
 
 CUTOFF = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
@@ -108,3 +109,22 @@ def test_one_bad_field_leaves_the_others(spark):
     parsed = with_parsed_json(spark.createDataFrame(rows, "v string"), "v", WEATHER_EVENT, "p")
     got = [(r.city, r.humidity, r.temp) for r in parsed.select("p.*").collect()]
     assert got == [("A", None, 1.5), ("B", 50, None), (None, None, None), (None, None, None)]
+
+
+def test_hourly_series_fills_short_gaps(spark):
+    rows = spark.sql("""select city, timestamp_seconds(h * 3600 + 59) utc_timestamp, temp, 50 humidity
+                        from values ('A', 0, 1.0), ('A', 0, 3.0), ('A', 2, 5.0), ('A', 12, 7.0), ('B', 1, 9.0)
+                        as t(city, h, temp)""")
+    found = w.hourly_series(rows).selectExpr("city", "unix_timestamp(hour) div 3600", "temp", "readings").collect()
+    assert sorted(map(tuple, found)) == [
+        ("A", 0, 2.0, 2), ("A", 1, 2.0, 0), ("A", 2, 5.0, 1), *(("A", h, 5.0, 0) for h in range(3, 9)),
+        ("A", 12, 7.0, 1), ("B", 1, 9.0, 1)]
+
+
+def test_rows_of_one_partition_value_are_written_by_several_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned(spark.range(20_000).selectExpr("id", "'2025-03' month"), str(tmp_path / "t"), "month")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "t" / "month=2025-03").glob("*.parquet"))) > 1
