@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import json
 import os
 import re
 import zlib
@@ -93,15 +94,16 @@ class WordTokenizer:
     """Byte-level BPE ids of whole texts, each distinct word encoded once by the library.
 
     The tokenizer splits a text before the last blank of every gap and encodes the parts
-    on their own, so the ids of a text are those of its words in a row.  Strings of
-    special tokens count as ordinary text.
+    on their own, so the ids of a text are those of its words in a row.  Texts that hold
+    an added token, such as an end mark, are encoded whole: such a token may cut a word.
 
     The ids of all remembered words lie in one array; `words` and `rests` say where.
     """
 
     def __init__(self, definition: str, remembered: int = 800_000):
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        added = [re.escape(token["content"]) for token in json.loads(definition).get("added_tokens") or ()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.remembered = remembered
         self._forget()
 
@@ -148,6 +150,17 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
+        whole = {k for k, text in enumerate(texts) if self.added.search(text)}
+        if not whole:
+            return self._encode_words(texts)
+        ids, counts = self._encode([texts[k] for k in sorted(whole)])
+        marked = iter(np.split(ids, np.cumsum(counts)[:-1]))
+        others = [text for k, text in enumerate(texts) if k not in whole]
+        plain = iter(self._encode_words(others) if others else ())
+        return [next(marked if k in whole else plain) for k in range(len(texts))]
+
+    def _encode_words(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts without added tokens."""
         if len(self.words) > self.remembered:
             self._forget()
         odd = np.array([bool(_BLANKS_MEET.search(t)) for t in texts], bool)

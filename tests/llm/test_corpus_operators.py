@@ -174,6 +174,18 @@ def test_token_files(docs, none):
     assert token_round_trip(none, BPE).count() == 0
 
 
+def test_token_files_with_end_marks(spark):
+    """Made-up texts that hold the tokenizer's end mark, alone, inside a word and among others."""
+    texts = ["one <|endoftext|> two", "plain words", "<|endoftext|>", "a<|endoftext|>b  c", "<|endoftext", None]
+    library, start, want = Tokenizer.from_file(BPE), 0, set()
+    for k, text in enumerate(texts):
+        ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        want.add((k, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in token_round_trip(table, BPE).collect()} == want
+
+
 def test_shards_move_only_into_the_new_one(docs, none):
     rows = assign_shards(docs, even_tree(8), even_tree(9)).collect()
     assert all(r.grown_shard in (r.shard, 8) for r in rows)
