@@ -7,7 +7,8 @@ differs in a quarter of r at most, and the index lists all such neighbours.  The
 weighted similarity of the shingles then decides.
 
 A window that shares no shingle with any item has similarity zero, so only windows
-around shared shingles are fingerprinted.
+around shared shingles are fingerprinted.  A text shorter than an item is one window,
+compared with that item as a whole.
 """
 
 from __future__ import annotations
@@ -62,7 +63,9 @@ class ItemIndex:
         self.filter[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.sizes = np.array([len(s) for s in self.sets])
         #: Each item's shingles with its size: what windows a shared shingle can be part of.
-        self.held, self.held_size = held, np.repeat(self.sizes, [len(np.unique(s)) for s in self.sets])
+        different = [len(np.unique(s)) for s in self.sets]
+        self.held, self.held_size = held, np.repeat(self.sizes, different)
+        self.held_item = np.repeat(np.arange(len(self.sets)), different)
         self.prints = np.array([fingerprints(s, self.weigh(s), len(s))[0] for s in self.sets], np.uint64)
         near, self.blocks = _near(RADIUS // 4), []
         for k in range(4):
@@ -107,6 +110,12 @@ class ItemIndex:
         both = self.weigh(np.intersect1d(window, own, assume_unique=True)).sum()
         return float(both / (self.weigh(window).sum() + self.weigh(own).sum() - both))
 
+    def longer(self, own: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+        """(item, 0, similarity) of the items that are longer than a text and similar to all of it."""
+        shared = self.held_item[np.isin(self.held, own)]
+        items = np.unique(shared[self.sizes[shared] > len(own)]).tolist()
+        return [(item, 0, similar) for item in items if (similar := self.similarity(own, item)) >= least]
+
     def search(self, own: np.ndarray, hits: np.ndarray, least: float) -> list[tuple[int, int, float]]:
         """(item, first word, similarity) of the best window for each item found in a text."""
         best: dict[int, tuple[float, int]] = {}
@@ -123,7 +132,8 @@ class ItemIndex:
                         similar = self.similarity(part[window:window + size], item)
                         if similar >= least and similar > best.get(item, (0,))[0]:
                             best[item] = similar, begin + window
-        return [(item, at, similar) for item, (similar, at) in best.items()]
+        found = [(item, at, similar) for item, (similar, at) in best.items()]
+        return found + self.longer(own, least) if len(own) < reach else found
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -163,7 +173,7 @@ def _search(index, least: float):
                 hits = np.flatnonzero(items.contains(own))
                 for item, at, similar in items.search(own, hits, least) if len(hits) else ():
                     rows.append(k)
-                    found.append((items.ids[item], similar, at, int(items.sizes[item]) + WORDS - 1))
+                    found.append((items.ids[item], similar, at, min(int(items.sizes[item]), len(own)) + WORDS - 1))
             if rows:
                 item, similar, at, length = zip(*found)
                 yield pa.RecordBatch.from_arrays(

@@ -139,6 +139,17 @@ def test_benchmark_leaks(spark, docs, none):
     assert benchmark_leaks(held, benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_items_without_their_last_words(spark):
+    rng = random.Random(9)
+    item = _prose(rng, 40)
+    texts = [" ".join(item.split()[:38]), " ".join(item.split()[2:]), " ".join(item.split()[:25])]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, _prose(rng, 60))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity, 4))
+             for r in benchmark_leaks(held, benchmark).collect()}
+    assert found == {(k, 1, 0, 38, round(34 / 36, 4)) for k in (0, 1)}
+
+
 def test_piece_codec_equals_the_library():
     library, codec = sentencepiece.SentencePieceProcessor(model_file=default_model()), PieceCodec(default_model())
     rng = random.Random(1)
