@@ -1,10 +1,11 @@
 """Benchmark passages in a corpus, found with SimHash windows.
 
-Every window that is as long as a benchmark item gets a 64-bit SimHash of its weighted
-word shingles.  An index of the items' fingerprints, cut into four blocks, returns every
+Every window that is as long as a benchmark item gets two 64-bit SimHashes of its word
+shingles, one with equal weights and one in which shingles of many items count less.  An index of the items' fingerprints, cut into four blocks, returns every
 item within the Hamming radius: if two fingerprints differ in r bits, one of the blocks
 differs in a quarter of r at most, and the index lists all such neighbours.  The exact
-weighted similarity of the shingles then decides.
+similarity of the shingles then decides, weighted or not, whichever is larger: changed
+boilerplate does not hide an item, and neither does a passage that many items share.
 
 A window that shares no shingle with any item has similarity zero, so only windows
 around shared shingles are fingerprinted.  A text shorter than an item is one window,
@@ -46,19 +47,39 @@ def fingerprints(own: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(signs, axis=1, bitorder="little").view("<u8").ravel()
 
 
+def _sequences(column) -> list[np.ndarray]:
+    """The shingles of each text in order; none for texts of fewer than `WORDS` words."""
+    return [shingles(own, WORDS) if len(own) >= WORDS else own[:0]
+            for own in by_row(*words(*text_buffer(column), NOT_LETTERS), len(column))]
+
+
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items hold, in ascending order, and how many items hold each."""
+    def held(batches):
+        for batch in batches:
+            for own in _sequences(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(distinct(own).view(np.int64))], ["shingle"])
+
+    rows = items.select("text").mapInArrow(held, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
+    shingle, count = (rows.column(c).to_numpy() for c in ("shingle", "count"))
+    order = np.argsort(shingle.view(np.uint64))
+    return shingle.view(np.uint64)[order], count[order]
+
+
 class ItemIndex:
-    """Shingles, weights and fingerprints of up to `ITEMS` benchmark items."""
+    """Shingles, weights and fingerprints of up to `ITEMS` benchmark items.
 
-    def __init__(self, items: list[tuple[object, str]]):
-        data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
-        sets = [shingles(own, WORDS) if len(own) >= WORDS else own[:0]
-                for own in by_row(*words(data, offsets, NOT_LETTERS), len(items))]
+    `shared` and `counts` are the `shared_shingles` of the whole benchmark.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], shared: np.ndarray, counts: np.ndarray):
+        sets = _sequences(pa.array([text for _, text in items], pa.string()))
         self.items = [k for k, s in enumerate(sets) if len(s)]
         self.ids, self.sets = [items[k][0] for k in self.items], [sets[k] for k in self.items]
         held = np.concatenate([np.unique(s) for s in self.sets]) if self.sets else np.zeros(0, np.uint64)
-        self.known, counts = np.unique(held, return_counts=True)
+        self.known = np.unique(held)
         #: A shingle that many items share says less about any of them.
-        self.weight = 1.0 / np.sqrt(counts)
+        self.shared, self.weight = shared, 1.0 / np.sqrt(counts)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.sizes = np.array([len(s) for s in self.sets])
@@ -66,33 +87,42 @@ class ItemIndex:
         different = [len(np.unique(s)) for s in self.sets]
         self.held, self.held_size = held, np.repeat(self.sizes, different)
         self.held_item = np.repeat(np.arange(len(self.sets)), different)
-        self.prints = np.array([fingerprints(s, self.weigh(s), len(s))[0] for s in self.sets], np.uint64)
-        near, self.blocks = _near(RADIUS // 4), []
+        self.held_weight = self.weigh(held)
+        #: Fingerprints and their index for each way to weigh shingles.
+        self.tables = [(weigh, *self._table(weigh)) for weigh in ((self.equal, self.weigh) if len(shared) else (self.equal,))]
+
+    def _table(self, weigh) -> tuple[np.ndarray, list]:
+        prints = np.array([fingerprints(s, weigh(s), len(s))[0] for s in self.sets], np.uint64)
+        near, blocks = _near(RADIUS // 4), []
         for k in range(4):
-            value = (self.prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
+            value = (prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
             neighbours = (value[:, None] ^ near[None, :]).ravel()
             order = np.argsort(neighbours, kind="stable")
-            self.blocks.append((np.searchsorted(neighbours[order], np.arange((1 << 16) + 1)),
-                                (order // len(near)).astype(np.int32)))
+            blocks.append((np.searchsorted(neighbours[order], np.arange((1 << 16) + 1)),
+                           (order // len(near)).astype(np.int32)))
+        return prints, blocks
 
     def contains(self, own: np.ndarray) -> np.ndarray:
         """Which shingles occur in an item."""
         maybe = self.filter[(own & np.uint64((1 << 20) - 1)).astype(np.int64)]
         some = own[maybe]
-        maybe[maybe] = self.known[self._place(some)] == some
+        maybe[maybe] = self.known[np.minimum(np.searchsorted(self.known, some), len(self.known) - 1)] == some
         return maybe
 
-    def _place(self, own: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+    @staticmethod
+    def equal(own: np.ndarray) -> np.ndarray:
+        return np.ones(len(own))
 
     def weigh(self, own: np.ndarray) -> np.ndarray:
-        at = self._place(own)
-        return np.where(self.known[at] == own, self.weight[at], 1.0)
+        if not len(self.shared):
+            return self.equal(own)
+        at = np.minimum(np.searchsorted(self.shared, own), len(self.shared) - 1)
+        return np.where(self.shared[at] == own, self.weight[at], 1.0)
 
-    def candidates(self, prints: np.ndarray, size: int) -> np.ndarray:
+    def candidates(self, prints: np.ndarray, size: int, own_prints: np.ndarray, blocks: list) -> np.ndarray:
         """(window, item) pairs of items of `size` shingles within the radius."""
         pairs = []
-        for k, (starts, items) in enumerate(self.blocks):
+        for k, (starts, items) in enumerate(blocks):
             value = (prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
             count = starts[value + 1] - starts[value]
             window = np.repeat(np.arange(len(prints)), count)
@@ -100,20 +130,28 @@ class ItemIndex:
             item = items[at]
             fits = self.sizes[item] == size
             window, item = window[fits], item[fits]
-            fits = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
+            fits = np.bitwise_count(prints[window] ^ own_prints[item]) <= RADIUS
             pairs.append(np.stack([window[fits], item[fits]], 1))
         return np.unique(np.concatenate(pairs), axis=0)
 
     def similarity(self, window: np.ndarray, item: int) -> float:
-        """Weight of the shared shingles over that of all, each shingle once."""
+        """The shared shingles' part of all, each once: by number or by weight, whichever is larger.
+
+        By weight, a shingle that the item lacks counts no more than the item's own do on average.
+        """
         window, own = distinct(window), distinct(self.sets[item])
-        both = self.weigh(np.intersect1d(window, own, assume_unique=True)).sum()
-        return float(both / (self.weigh(window).sum() + self.weigh(own).sum() - both))
+        both = np.isin(own, window, assume_unique=True)
+        plain = both.sum() / (len(window) + len(own) - both.sum())
+        weight = self.weigh(own)
+        others = np.minimum(self.weigh(np.setdiff1d(window, own, assume_unique=True)), weight.mean()).sum()
+        return float(max(plain, weight[both].sum() / (weight.sum() + others)))
 
     def longer(self, own: np.ndarray, least: float) -> list[tuple[int, int, float]]:
         """(item, 0, similarity) of the items that are longer than a text and similar to all of it."""
-        shared = self.held_item[np.isin(self.held, own)]
-        items = np.unique(shared[self.sizes[shared] > len(own)]).tolist()
+        found, able = np.isin(self.held, own), np.zeros(len(self.sets), bool)
+        for weight in (self.equal(self.held), self.held_weight):  # no similarity is above the part of the item that is found
+            able |= np.bincount(self.held_item, weight * found) >= (least - 1e-9) * np.bincount(self.held_item, weight)
+        items = np.flatnonzero(able & (self.sizes > len(own))).tolist()
         return [(item, 0, similar) for item in items if (similar := self.similarity(own, item)) >= least]
 
     def search(self, own: np.ndarray, hits: np.ndarray, least: float) -> list[tuple[int, int, float]]:
@@ -123,11 +161,13 @@ class ItemIndex:
         for zone in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
             begin, end = max(0, int(zone[0]) - reach), min(len(own), int(zone[-1]) + reach + 1)
             part = own[begin:end]
-            weight = self.weigh(part)
+            weights = [weigh(part) for weigh, *_ in self.tables]
             for size in np.unique(self.held_size[np.isin(self.held, own[zone])]).tolist():
                 if size > len(part):
                     continue
-                for window, item in self.candidates(fingerprints(part, weight, size), size).tolist():
+                pairs = [self.candidates(fingerprints(part, weight, size), size, *table)
+                         for weight, (_, *table) in zip(weights, self.tables)]
+                for window, item in np.unique(np.concatenate(pairs), axis=0).tolist():
                     if best.get(item, (0,))[0] < 1:
                         similar = self.similarity(part[window:window + size], item)
                         if similar >= least and similar > best.get(item, (0,))[0]:
@@ -149,9 +189,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     rows = docs.select("doc_id", "text")
     ids, item_ids = (t.schema[c].dataType.simpleString() for t, c in ((rows, "doc_id"), (items, "item_id")))
     numbered = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)))
-    found = None
+    found, shared = None, shared_shingles(items)
     for k in range(slices):
-        index = ItemIndex([tuple(r) for r in numbered.where(F.col("part") == k).select("item_id", "text").collect()])
+        index = ItemIndex([tuple(r) for r in numbered.where(F.col("part") == k).select("item_id", "text").collect()], *shared)
         part = rows.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), similarity),
                                f"doc_id {ids}, item_id {item_ids}, similarity double, first_word long, n_words long")
         found = part if found is None else found.union(part)

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm import toxicity, warc_archive
+from stratus.llm import decontaminate, toxicity, warc_archive
 from stratus.llm.components import components
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.exact_dedup import exact_duplicates, without_copies
@@ -150,6 +150,21 @@ def test_leaks_of_items_without_their_last_words(spark):
     assert found == {(k, 1, 0, 38, round(34 / 36, 4)) for k in (0, 1)}
 
 
+def test_leaks_of_a_passage_that_items_share(spark, monkeypatch):
+    """One changed word hides no item, however many questions share its passage and however they are dealt."""
+    rng = random.Random(10)
+    passage = _prose(rng, 60).split()
+    items = [(k, " ".join(passage + _prose(rng, 3).split())) for k in range(10)]
+    texts = [" ".join([*_prose(rng, 30).split(), *item.split()[:30], "changed", *item.split()[31:]]) for _, item in items]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (1000, 4):
+        monkeypatch.setattr(decontaminate, "ITEMS", size)
+        found.append({tuple(r) for r in benchmark_leaks(held, benchmark).collect()})
+    assert found[0] == found[1] and {(k, k) for k in range(10)} <= {row[:2] for row in found[0]}
+
+
 def test_piece_codec_equals_the_library():
     library, codec = sentencepiece.SentencePieceProcessor(model_file=default_model()), PieceCodec(default_model())
     rng = random.Random(1)
