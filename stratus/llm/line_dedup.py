@@ -1,17 +1,19 @@
 """Repeated lines across a corpus, small edits included.
 
-Lines are compared in a plain form: lower case, digits as 0, punctuation and blanks
-evened out.  Each distinct plain line gets a 64-bit SimHash of its words.  Two lines
-within three bits agree in at least two of five blocks of the fingerprint, so lines meet
-under ten keys, one for each pair of blocks.  Lines that meet and are close, directly or
-through others, form a cell; within a cell the edit similarity decides, and one
-occurrence of each connected group stays.
+Lines are compared as they are written, but for case and blanks.  Equal lines are one
+entry.  Lines of some length also repeat others at a given edit similarity.  Edits of a
+tenth of the characters change about a tenth of the words, so similar lines are found by
+their words, in any place: words are dealt by value to more ranges than two similar lines
+can differ in, and such lines agree entirely in one.  Short lines also meet if they agree
+in all words but one, and lines of any length if only digits and punctuation differ.
+
+Lines that meet and have close SimHashes, directly or through others, form a cell; within
+a cell the edit similarity decides, and one occurrence of each connected group stays.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 import re
 
 import numpy as np
@@ -21,57 +23,91 @@ from pyspark.sql import functions as F
 
 from stratus.llm.components import components
 from stratus.llm.groups import pair_units, with_group_totals
-from stratus.llm.vectors import BLANKS, mix, text_buffer, words
-
-RADIUS = 3
-#: Bits of the five blocks.
-BLOCKS = (13, 13, 13, 13, 12)
+from stratus.llm.vectors import NOT_LETTERS, mix, text_buffer, words
+
+#: Of 256 bits: a changed tenth of the words moves 37 on average; this is three standard deviations more.
+RADIUS = 54
+#: Of the first 64 bits, more than four standard deviations above the average.
+FIRST_RADIUS = 22
+#: Lines of up to so many words meet if all but one agree.
+FEW_WORDS = 16
 #: Characters of the lines that one verifying task holds.
 TASK_CHARACTERS = 16_000_000
 #: Lines and characters of a batch that a task sends on.
 BATCH_LINES, BATCH_CHARACTERS = 20_000, 4_000_000
-#: ASCII digits become 0; other ASCII characters but letters and line breaks, blanks.
-_EVEN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
 #: Up to so many document ids are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: ASCII digits become 0; other ASCII characters but letters and line breaks, blanks.
+_EVEN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
 _SYMBOLS = re.compile(r"[^\w\s]+")
 _ZEROS = re.compile("00+")
 
 
 def plain_lines(text: str) -> list[str]:
-    """The lines of a text in the form in which they are compared."""
+    """The lines of a text without what often differs in repeated ones: numbers as 0, no punctuation."""
     even = text.lower().encode().translate(_EVEN).decode()
     if not even.isascii():
         even = _SYMBOLS.sub(" ", even)
     return [" ".join(line.split()) for line in _ZEROS.sub("0", even).split("\n")]
 
 
-def simhashes(lines: list[str]) -> np.ndarray:
-    """A 64-bit SimHash of the words of each line."""
-    data, offsets = text_buffer(pa.array(lines, pa.string()))
-    word, row = words(data, offsets, BLANKS)
-    out, starts = np.zeros(len(lines), np.uint64), np.flatnonzero(np.diff(row, prepend=-1))
+def written_lines(text: str) -> list[str]:
+    """The lines of a text in the form in which they are compared: lower case, single blanks."""
+    return [" ".join(line.split()) for line in text.lower().split("\n")]
+
+
+def line_words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, line) of every word; digits count, punctuation does not."""
+    return words(*text_buffer(pa.array(lines, pa.string())), NOT_LETTERS)
+
+
+def simhashes(word: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """A SimHash of 256 bits, as four numbers, of the words of each of n lines."""
+    out, starts = np.zeros((n, 4), np.uint64), np.flatnonzero(np.diff(row, prepend=-1))
     if not len(word):
         return out
-    half, found = np.diff(np.append(starts, len(word))), np.zeros(len(starts), np.uint64)
-    lanes = np.uint64(0x0001000100010001)
-    for k in range(16):  # four bits at once, each counted in 16 bits
-        sums = np.add.reduceat(word >> np.uint64(k) & lanes, starts)
-        for lane in range(4):
-            ones = sums >> np.uint64(16 * lane) & np.uint64(0xFFFF)
-            found |= (2 * ones.astype(np.int64) > half).astype(np.uint64) << np.uint64(k + 16 * lane)
-    out[row[starts]] = found
+    half, lanes = np.diff(np.append(starts, len(word))), np.uint64(0x0001000100010001)
+    for part in range(4):
+        bits, found = mix(word + np.uint64(part)) if part else word, np.zeros(len(starts), np.uint64)
+        for k in range(16):  # four bits at once, each counted in 16 bits
+            sums = np.add.reduceat(bits >> np.uint64(k) & lanes, starts)
+            for lane in range(4):
+                ones = sums >> np.uint64(16 * lane) & np.uint64(0xFFFF)
+                found |= (2 * ones.astype(np.int64) > half).astype(np.uint64) << np.uint64(k + 16 * lane)
+        out[row[starts], part] = found
     return out
 
 
-def block_keys(prints: np.ndarray) -> np.ndarray:
-    """Ten keys per fingerprint, one for each pair of blocks."""
-    blocks, at = [], 0
-    for bits in BLOCKS:
-        blocks.append(prints >> np.uint64(at) & np.uint64((1 << bits) - 1))
-        at += bits
-    return np.stack([mix(a | b << np.uint64(16) | np.uint64(k << 40))
-                     for k, (a, b) in enumerate(itertools.combinations(blocks, 2))], 1)
+def _ranges(count: np.ndarray) -> np.ndarray:
+    """Ranges for lines of so many words: one more than the words in which two of them may differ.
+
+    Equal for all counts up to 1.4 times the least, so that lines of unlike lengths can agree.
+    """
+    most = np.exp((np.floor(np.log(np.maximum(count, 1)) / np.log(1.4)) + 1) * np.log(1.4))
+    return (2 * np.maximum(2, np.ceil(most / 10)) + 1).astype(np.uint64)
+
+
+def word_keys(word: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key, line) such that lines that differ in a tenth of their words share a key."""
+    count, value = np.bincount(row, minlength=n), mix(word + np.uint64(9))
+    total = np.zeros(n, np.uint64)
+    np.add.at(total, row, value)
+    few = np.flatnonzero((count > 0) & (count <= FEW_WORDS))
+    one = count[row] <= FEW_WORDS
+    keys, rows = [mix(total[few]), mix(total[row[one]] - value[one])], [few, row[one]]
+    own, shorter = _ranges(count), _ranges(0.9 * count)
+    for ranges, held in ((own, np.ones(len(row), bool)), (shorter, (shorter != own)[row])):
+        if not held.any():
+            continue
+        ranges = ranges[row[held]]
+        part = ((word[held] >> np.uint64(32)) * ranges) >> np.uint64(32)
+        place = row[held].astype(np.uint64) << np.uint64(32) | part
+        order = np.argsort(place, kind="stable")
+        starts = np.flatnonzero(np.diff(place[order].view(np.int64), prepend=-1))
+        first = order[starts]
+        keys.append(mix(np.add.reduceat(value[held][order], starts) ^ mix(part[first] | ranges[first] << np.uint64(32))))
+        rows.append(row[held][first])
+    return np.concatenate(keys), np.concatenate(rows)
 
 
 def edits(a: str, b: str) -> int:
@@ -132,76 +168,102 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return edits(a, b) <= most
 
 
-def _lines(least: int, **columns):
-    """doc_id, line and same (a hash of the plain form, null if short) of every line, and more
-    `columns`: functions of a list of plain lines."""
-    def send(docs, places, lines):
-        same = [hashlib.blake2b(x.encode(), digest_size=16).digest() if len(x) >= least else None for x in lines]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(same, pa.binary()),
-             *(pa.array(column(lines)) for column in columns.values())], ["doc_id", "line", "same", *columns])
+def _digest(line: str) -> bytes | None:
+    return hashlib.blake2b(line.encode(), digest_size=16).digest() if line else None
+
+
+def _numbers(lines: list[str]) -> np.ndarray:
+    """The first eight bytes of each line's digest as a number."""
+    return np.frombuffer(b"".join(_digest(line)[:8] for line in lines), ">i8").astype(np.int64)
+
+
+def _lines(batches):
+    """(documents, places, lines) of bounded size."""
+    for batch in batches:
+        docs, places, lines, held = [], [], [], 0
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = written_lines(text.as_py() or "")
+            for at in range(0, len(own), BATCH_LINES):
+                part = own[at:at + BATCH_LINES]
+                docs += [doc] * len(part)
+                places += range(at, at + len(part))
+                lines += part
+                held += sum(map(len, part))
+                if len(lines) >= BATCH_LINES or held >= BATCH_CHARACTERS:
+                    yield docs, places, lines
+                    docs, places, lines, held = [], [], [], 0
+        if lines:
+            yield docs, places, lines
 
+
+def _places(**columns):
+    """doc_id, line and same (a hash of the line, null if empty) of every line, and more
+    `columns`: functions of a list of lines."""
     def run(batches):
-        for batch in batches:
-            docs, places, lines, held = [], [], [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = plain_lines(text.as_py() or "")
-                for at in range(0, len(own), BATCH_LINES):
-                    part = own[at:at + BATCH_LINES]
-                    docs += [doc] * len(part)
-                    places += range(at, at + len(part))
-                    lines += part
-                    held += sum(map(len, part))
-                    if len(lines) >= BATCH_LINES or held >= BATCH_CHARACTERS:
-                        yield send(docs, places, lines)
-                        docs, places, lines, held = [], [], [], 0
-            if lines:
-                yield send(docs, places, lines)
+        for docs, places, lines in _lines(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(map(_digest, lines), pa.binary()),
+                 *(pa.array(column(lines)) for column in columns.values())], ["doc_id", "line", "same", *columns])
     return run
 
 
-def _keys(parts: int):
+def _keys(least: int, parts: int):
+    """The keys of all lines of at least `least` characters, dealt by value, with SimHashes and ids."""
     def run(batches):
-        for batch in batches:
-            prints = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            keys = block_keys(prints).ravel()
-            prints, ids = np.repeat(prints, 10), np.repeat(ids, 10)
+        for _, _, lines in _lines(batches):
+            lines = list(dict.fromkeys(line for line in lines if len(line) >= least))
+            if not lines:
+                continue
+            ids = _numbers(lines)
+            word, row = line_words(lines)
+            prints, (keys, row) = simhashes(word, row, len(lines)), word_keys(word, row, len(lines))
+            plain = plain_lines("\n".join(lines))
+            lettered = [k for k, line in enumerate(plain) if line.strip("0 ")]  # numbers alone say nothing without their digits
+            keys = np.concatenate([keys, _numbers([plain[k] for k in lettered]).view(np.uint64)])
+            row = np.concatenate([row, np.array(lettered, np.int64)])
             order = np.argsort(keys, kind="stable")
-            keys, prints, ids = keys[order], prints[order], ids[order]
+            keys, row = keys[order], row[order]
             part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()),
                  *(pa.array([x[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
-                   for x in (keys, prints, ids))], ["part", "keys", "prints", "ids"])
+                   for x in (keys, prints[row], ids[row]))], ["part", "keys", "prints", "ids"])
     return run
 
 
+def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(a[..., k] ^ b[..., k]).astype(np.int16) for k in range(4)) <= RADIUS
+
+
 def _meet(table: pa.Table) -> pa.Table:
     """Links (a, b) that connect lines of one key within the radius."""
     keys, prints, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
                          for c, kind in (("keys", np.uint64), ("prints", np.uint64), ("ids", np.int64)))
-    order = np.lexsort((prints, keys))
-    keys, prints, ids = keys[order], prints[order], ids[order]
+    order = np.lexsort((ids, keys))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (keys[order[1:]] != keys[order[:-1]]) | (ids[order[1:]] != ids[order[:-1]])
+    order = order[fresh]
+    keys, prints, ids = keys[order], prints.reshape(-1, 4)[order], ids[order]
     links, step = [np.zeros((2, 0), np.int64)], 1
     here = np.arange(len(keys) - 1)
-    root = np.arange(len(keys))
+    root, first = np.arange(len(keys)), prints[:, 0].copy()
     while len(here := here[here + step < len(keys)]) and len(here := here[keys[here] == keys[here + step]]):
-        near = here[np.bitwise_count(prints[here] ^ prints[here + step]) <= RADIUS]
+        near = here[np.bitwise_count(first[here] ^ first[here + step]) <= FIRST_RADIUS]
         near = near[root[near] != root[near + step]]
+        near = near[_close(prints[near], prints[near + step])]
         links.append(np.stack([ids[near], ids[near + step]]))
         root[near + step] = root[near]  # a line needs no second link to the lines of its first
         step += 1
-    return pa.table(dict(zip("ab", np.concatenate(links, axis=1))))
+    return pa.table(dict(zip("ab", np.unique(np.concatenate(links, axis=1), axis=1))))
 
 
 def _verify(similarity: float):
     def run(table: pa.Table) -> pa.Table:
-        ids, lines = table.column("id").to_pylist(), table.column("plain").to_pylist()
-        prints, group, links = simhashes(lines), np.arange(len(lines)), []
+        ids, lines = table.column("id").to_pylist(), table.column("written").to_pylist()
+        prints, group, links = simhashes(*line_words(lines), len(lines)), np.arange(len(lines)), []
         for k in range(1, len(lines)):
-            near = np.flatnonzero(np.bitwise_count(prints[:k] ^ prints[k]) <= RADIUS)
+            near = np.flatnonzero(_close(prints[:k], prints[k]))
             while len(near := near[group[near] != group[k]]):
                 other = int(near[0])
                 if alike(lines[other], lines[k], similarity):
@@ -217,38 +279,37 @@ def _sizes(lines: list[str]) -> np.ndarray:
     return np.fromiter(map(len, lines), np.int64, len(lines))
 
 
-def _plain_forms(texts: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
-    """(id, plain) of the `wanted` lines (id, same, first), from the documents that hold them."""
+def _written(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, written) of the `wanted` lines (id, same, first), from the documents that hold them."""
     holders = wanted.select(F.col("first.doc_id").alias("holder")).distinct()
     if holders.count() <= BROADCAST_IDS:
         holders = F.broadcast(holders)
     return (texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-            .mapInArrow(_lines(least, plain=list), "doc_id long, line long, same binary, plain string")
+            .mapInArrow(_places(written=list), "doc_id long, line long, same binary, written string")
             .join(wanted.select("id", "same", "first"), "same")
-            .where(F.col("first").eqNullSafe(F.struct("doc_id", "line"))).select("id", "plain"))
+            .where(F.col("first").eqNullSafe(F.struct("doc_id", "line"))).select("id", "written"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) -> DataFrame:
     """One row per line: doc_id, line (from 0), keep_doc, keep_line, copies and kept.
 
     keep_doc and keep_line name the first occurrence, by doc_id and line, of the line's
-    group; copies counts the occurrences of its plain form.  Lines whose plain form has
-    fewer than `least` characters always stay.  Null texts are one empty line.
+    group; copies counts the occurrences of the line itself.  Lines of fewer than `least`
+    characters repeat only equal ones; empty lines always stay.  Null texts are one empty line.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts, form = docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, line long, same binary"
-    lines = texts.mapInArrow(_lines(least), form)
+    lines = texts.mapInArrow(_places(), form)
     place = F.struct("doc_id", "line")
-    distinct = (texts.mapInArrow(_lines(least, print=lambda x: simhashes(x).view(np.int64), size=_sizes),
-                                 form + ", print long, size long")
-                .where("same is not null").groupBy("same", "print", "size")
+    distinct = (texts.mapInArrow(_places(size=_sizes), form + ", size long")
+                .where("same is not null").groupBy("same", "size")
                 .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    pairs = (distinct.select("id", "print").mapInArrow(_keys(parts), "part int, keys binary, prints binary, ids binary")
+                .withColumn("id", F.conv(F.hex(F.substring("same", 1, 8)), 16, -10).cast("long")).checkpoint())
+    pairs = (texts.mapInArrow(_keys(least, parts), "part int, keys binary, prints binary, ids binary")
              .groupBy("part").applyInArrow(_meet, "a long, b long"))
     cells = (components(pairs).withColumnRenamed("component", "cell")
              .join(distinct.select("id", "same", "first", "size"), "id").checkpoint())
-    links = (_plain_forms(texts, cells, least).join(pair_units(cells.select("id", "cell", "size"), "size", TASK_CHARACTERS), "id")
+    links = (_written(texts, cells).join(pair_units(cells.select("id", "cell", "size"), "size", TASK_CHARACTERS), "id")
              .groupBy("cell", "u", "v").applyInArrow(_verify(similarity), "a long, b long"))
     groups = distinct.select("id", "same", "first", "copies").join(components(links), "id", "left")
     keep = (with_group_totals(groups.withColumn("component", F.coalesce("component", "id")), ["component"],

@@ -266,11 +266,44 @@ def test_repeated_lines(spark, none):
     texts = [f"{line}\n{other}", f"{line.upper()}!\nshort", line.replace("lamps", "lamps,"), None, "short"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     dropped = {(r.doc_id, r.line, r.keep_doc, r.keep_line) for r in repeated_lines(table).where("not kept").collect()}
-    assert dropped == {(1, 0, 0, 0), (2, 0, 0, 0)}
+    assert dropped == {(1, 0, 0, 0), (2, 0, 0, 0), (4, 0, 1, 1)}
     assert repeated_lines(none).count() == 0
     assert edits("kitten", "sitting") == 3 and edits("", "ab") == 2
 
 
+def test_lines_with_a_changed_word_are_found(spark):
+    """Made-up lines of 8 to 50 words, each with a copy in which one word differs."""
+    rng = random.Random(12)
+    names = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(3, 9))) for _ in range(3000)]
+    lines, want = [], set()
+    for k in range(860):
+        line = rng.choices(names, k=8 + k % 43)
+        copy, at = list(line), rng.randrange(len(line))
+        copy[at] = rng.choice(names)
+        lines += [" ".join(line), " ".join(copy)]
+        if edits(*lines[-2:]) <= (1 - 0.9) * max(map(len, lines[-2:])) and lines[-1] != lines[-2]:
+            want.add((2 * k + 1, 2 * k))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {(r.doc_id, r.keep_doc) for r in repeated_lines(table).where("not kept").collect()}
+    assert found <= want | {(k + 1, k) for k in range(0, len(lines), 2) if lines[k] == lines[k + 1]}
+    assert len(want) > 600 and len(found & want) >= 0.99 * len(want)
+
+
+def test_lines_of_other_numbers_stay(spark):
+    rng = random.Random(13)
+    rows = [" ".join(str(rng.randrange(1000, 9999)) for _ in range(12)) for _ in range(50)]
+    rows += [f"{a} paid {b} for {c}" for a, b, c in (rng.choices(range(10**8, 10**9), k=3) for _ in range(20))]
+    table = spark.createDataFrame([(1, "\n".join(rows))], "doc_id long, text string")
+    assert repeated_lines(table).where("kept and copies = 1").count() == len(rows)
+
+
+def test_short_lines_are_counted(spark):
+    table = spark.createDataFrame([(1, "Les.\n\nLes."), (2, "Les.\n\nLe.")], "doc_id long, text string")
+    got = {(r.doc_id, r.line): (r.keep_doc, r.keep_line, r.copies, r.kept) for r in repeated_lines(table).collect()}
+    assert got == {(1, 0): (1, 0, 3, True), (1, 1): (1, 1, 1, True), (1, 2): (1, 0, 3, False),
+                   (2, 0): (1, 0, 3, False), (2, 1): (2, 1, 1, True), (2, 2): (2, 2, 1, True)}
+
+
 def test_cross_entropy_difference_prefers_the_target(spark, none):
     rng = random.Random(6)
     kinds = ["one", "two", "three"], ["red", "green", "blue"]
