@@ -315,6 +315,18 @@ def test_cross_entropy_difference_prefers_the_target(spark, none):
     assert cross_entropy_difference(none.withColumn("target", F.lit(True))).count() == 0
 
 
+def test_unknown_words_do_not_look_like_the_target(spark):
+    """Made-up texts: a third is the target's, and some hold only words that occur nowhere else."""
+    rng = random.Random(14)
+    kinds = [[f"{kind}{k}" for k in range(30)] for kind in ("red", "lamp", "stone")]
+    rows = [(k, " ".join("the " + w for w in rng.choices(kinds[k % 3], k=40)), k % 3 == 0 and k < 270) for k in range(300)]
+    rows += [(k, " ".join(f"the x{k}y{j}" for j in range(40)), False) for k in range(300, 310)]
+    got = {r.doc_id: r.difference for r in cross_entropy_difference(
+        spark.createDataFrame(rows, "doc_id long, text string, target boolean")).collect()}
+    assert all(abs(got[k]) < 0.05 for k in range(300, 310))
+    assert max(got[k] for k in range(270, 300, 3)) < -0.5 < min(got[k] for k in range(300, 310))
+
+
 def test_line_similarity_equals_edit_distance():
     rng = random.Random(7)
     for _ in range(2000):
