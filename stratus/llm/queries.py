@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.byte_encoding import byte_round_trip
 from stratus.llm.decontaminate import benchmark_leaks
 from stratus.llm.exact_dedup import exact_duplicates
 from stratus.llm.jaccard_join import near_duplicates
@@ -52,6 +53,12 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encode_pieces(_table(spark, root, "documents"), default_model())
 
 
+def byte_encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document to byte-level BPE ids and decode it again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_round_trip(_table(spark, root, "documents"), ranks)
+
+
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every web page as a WARC record, equal pages once, and read them back."""
     return archive_round_trip(_table(spark, root, "pages"))
