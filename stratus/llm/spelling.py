@@ -5,6 +5,11 @@ left alone.  Each word is found under only two such pairs, its pivots: rare ones
 not overlap, so one edit cannot touch both.  Every other word looks under the few rarest
 pairs that it has itself.  Of two near words, the one whose looked-up pairs reach further
 into the common ones meets the other under a pivot, so none is missed.
+
+A pair of letters alone would bring millions of words together.  An edit lies on one side
+of a pivot, so the word is found by all its letters up to the first pivot, or all from the
+second one on, and by its letters at the far end.  If the edit is at that end, all other
+letters stay, and those are a key as well.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ LETTERS = r"A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A word with this many rarest pairs of letters has two that do not overlap.
 LOOKED_UP = 3
+#: Letters at either end that are part of a pivot's key.
+END = 3
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", letters: int = 7, least: int = 2) -> DataFrame:
@@ -59,21 +66,25 @@ def near_words(words: DataFrame) -> DataFrame:
               .groupBy("pair").count().toArrow())  # at most the square of the alphabet
     weight = dict(zip(common["pair"].to_pylist(), common["count"].to_pylist()))
 
+    def ends(word: str, size: int, relation: str) -> list[str]:
+        """Keys for an edit within the last or first letters: all others, in a word of `size` letters."""
+        more = len(word) - size
+        return [f"{relation}{word[:size - END]}|", f"{relation}|{word[END + more:]}"]
+
     def keys(word: str) -> tuple[list[str], list[str]]:
         """Keys under which a word is found, and those under which it looks for others."""
         size = len(word)
-        pairs = sorted((weight[word[k:k + 2]], word[k:k + 2], k) for k in range(size - 1))
-        shorter = [f"={word[:k]}{word[k + 1:]}" for k in range(size)] if size <= LOOKED_UP + 1 else []
-        if size < LOOKED_UP + 1:  # too short for two pairs: found by what is left without a letter
+        shorter = [f"={word[:k]}{word[k + 1:]}" for k in range(size)] if size <= END + 1 else []
+        if size <= END:  # too short for two pairs: found by what is left without a letter
             return [f"={word}", *shorter], [f"={word}", *shorter]
+        pairs = sorted((weight[word[k:k + 2]], word[k:k + 2], k) for k in range(size - 1))
         last = pairs[LOOKED_UP - 1][:2]
-        rare = [p for p in pairs if p[:2] <= last]  # with all places of the last one
-        own = pivots(sorted((k, w) for w, _, k in rare))
-        found = [f"{word[k:k + 2]}{k} {size}" for k in own]
-        # an edit behind the pair keeps its place; one before it moves it with the length
-        looks = [f"{p}{k + moved} {size + longer}" for _, p, k in rare
-                 for moved, longer in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))]
-        return found, looks + shorter
+        rare = sorted((k, w) for w, pair, k in pairs if (w, pair) <= last)  # with all places of the last one
+        first, second = pivots(rare)
+        found = [f"{word[:first + 2]}<{word[-END:]}", f"{word[:END]}>{word[second:]}"]
+        looks = [key for k, _ in rare for key in (f"{word[:k + 2]}<{word[-END:]}", f"{word[:END]}>{word[k:]}")]
+        return (found + ends(word, size, f"{size}") + ends(word, size, f"{size}+"),
+                looks + ends(word, size, f"{size}") + ends(word, size - 1, f"{size - 1}+") + shorter)
 
     def index(batches, side: int):
         for batch in batches:
@@ -83,10 +94,14 @@ def near_words(words: DataFrame) -> DataFrame:
                                               *batch.take(row).columns], ["key", "word", "n"])
 
     found, looks = (words.select("word", "n").mapInArrow(functools.partial(index, side=side),
-                                                         "key string, word string, n long") for side in (0, 1))
+                                                         "key string, word string, n long")
+                    .select(F.xxhash64("key").alias("key"), "word", "n") for side in (0, 1))
     met = (found.join(looks.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")), "key")
-           .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))
-    return met.union(met.select("near", "near_n", "word", "n")).distinct().select("word", "near", "near_n")
+           .where(F.levenshtein("word", "near", 1) == 1))
+    both = F.array(F.struct("word", "near", "near_n"),
+                   F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return (met.select(F.explode(both).alias("pair")).select("pair.*")
+            .repartition("word").dropDuplicates(["word", "near"]))  # a word has few near ones, however common it is
 
 
 def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
