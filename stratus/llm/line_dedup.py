@@ -31,8 +31,8 @@ RADIUS = 54
 FIRST_RADIUS = 22
 #: Lines of up to so many words meet if all but one agree.
 FEW_WORDS = 16
-#: Characters of the lines that one verifying task holds.
-TASK_CHARACTERS = 16_000_000
+#: Characters of the lines that are compared with each other at a time; the work grows with their square.
+TASK_CHARACTERS = 100_000
 #: Lines and characters of a batch that a task sends on.
 BATCH_LINES, BATCH_CHARACTERS = 20_000, 4_000_000
 #: Up to so many document ids are sent to every task; more are joined by a shuffle.
@@ -315,6 +315,6 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) ->
     keep = (with_group_totals(groups.withColumn("component", F.coalesce("component", "id")), ["component"],
                               ["same", "copies"], keep=(F.min("first"), F.min)))
     return (lines.select("doc_id", "line", "same").join(keep, "same", "left")
-            .select("doc_id", "line", F.coalesce("keep.doc_id", "doc_id").alias("keep_doc"),
+            .select("doc_id", "line", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_doc"),
                     F.coalesce("keep.line", "line").alias("keep_line"), F.coalesce("copies", F.lit(1)).alias("copies"),
-                    (F.col("keep").isNull() | (F.col("keep") == place)).alias("kept")))
+                    (F.col("keep").isNull() | F.col("keep").eqNullSafe(place)).alias("kept")))

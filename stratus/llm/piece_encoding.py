@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words kept with their ids in a worker, twice this many at most.
-REMEMBERED = 200_000
+REMEMBERED = 80_000
 #: Texts whose ids are held at once.
 ROWS = 500
 #: Latin letters, other characters, or blanks at the end; blanks before a run belong to it.

@@ -21,6 +21,9 @@ from stratus.llm.warc_archive import archive_round_trip
 from stratus.session import prepare_session
 from stratus.sources.tables import read_table
 
+#: Up to so many document ids, 16 MB, are sent to every task.
+BROADCAST_IDS = 1_000_000
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare_session(spark)
@@ -66,9 +69,11 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much more each document reads like those labelled good than like all."""
-    good = (_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("target", F.lit(True)))
-    return cross_entropy_difference(_table(spark, root, "documents").join(good, "doc_id", "left"))
+    good = _table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().checkpoint()
+    if good.count() <= BROADCAST_IDS:  # else a shuffle brings texts and labels together
+        good = F.broadcast(good)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return cross_entropy_difference(docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left"))
 
 
 def leaked_passages(spark: SparkSession, root: str) -> DataFrame:

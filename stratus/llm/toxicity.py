@@ -31,6 +31,8 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Log probability of writing a letter as another sign, and of repeating it.
 SWAPPED, REPEATED = -2.0, -1.0
 SYMBOLS = 64
+#: Restored words, and counted words, that a worker holds.
+REMEMBERED = 100_000
 _SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S){3,}(?!\S)")
 _EDGES = " \t\n\r\x0b\x0c.,;:!?\"'()[]{}<>*#%&~`^=/\\-_…«»“”‘’"
 _RUN = re.compile(r"(.)\1\1+")
@@ -111,7 +113,7 @@ class ToxicityModel:
                 found = restore(bare, self.characters)
             else:
                 found = bare
-            if len(self.known) > 300_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             if len(token) <= 64:
                 self.known[token] = found
@@ -152,7 +154,7 @@ def _count_features(model: ToxicityModel):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for feature in _features(model.words(text or "")):
                     counts.setdefault(feature, [0, 0])[toxic] += 1
-            if len(counts) > 500_000:
+            if len(counts) > REMEMBERED:
                 yield table(counts)
                 counts = {}
         yield table(counts)
@@ -175,12 +177,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, features: in
     spark = docs.sparkSession
     model = ToxicityModel(character_model(docs.select("text")))
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
     picked = spark.createDataFrame(chosen, "doc_id long, toxic int") if chosen else None
     if picked is None or len({r.toxic for r in chosen}) < 2:
         return model
-    # `sample` rows at most; copies of one text would make its words look telling
-    known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["text"]).checkpoint()
+    # `sample` rows at most; copies of one text would make its words look telling, so the least id speaks for all
+    known = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("text")
+             .agg(F.min(F.struct("doc_id", "toxic")).alias("least")).select("text", "least.*").checkpoint())
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3))
     counts = (known.where(part < 2).select("text", "toxic")
               .mapInArrow(_count_features(model), "feature string, clean long, toxic long")
@@ -234,7 +237,11 @@ def held_out(doc_id) -> F.Column:
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """doc_id, held_out, score and predicted for every document, learned from the others."""
+    """doc_id, held_out, score and predicted for every document, learned from the others.
+
+    Every row is scored, repeated ids and null ids too; null and empty texts score low.  Of
+    labelled documents with the same text the least id counts, of repeated labels the higher.
+    """
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
     return (score_toxicity(docs, model)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
