@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,15 +82,24 @@ def surrogate_id(*key_cols) -> Column:
 
     It does not depend on other rows, partitioning or run, unlike sequences or
     ``monotonically_increasing_id``.  Distinct keys collide with probability about
-    n^2 / 2^65 for n keys.
+    n^2 / 2^65 for n keys; ``with_defaults`` stops the job if any do.
     """
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in key_cols])
 
 
 def with_defaults(df: DataFrame, key: Sequence[str], defaults: Mapping[str, Column],
                   id_col: str = "id") -> DataFrame:
-    """Add a surrogate id from the natural key and fill default columns (e.g. a load time)."""
-    return df.select(surrogate_id(*key).alias(id_col), "*").withColumns(dict(defaults))
+    """Add a surrogate id from the natural key and fill default columns (e.g. a load time).
+
+    Rows meet by their id, and two different keys with one id fail the job.
+    """
+    own = F.struct(*key)
+    same_id = Window.partitionBy("_id")
+    clash = F.raise_error(F.concat(F.lit("two keys share the id "), F.col("_id").cast("string")))
+    checked = (df.withColumn("_id", surrogate_id(*key))
+               .withColumn("_alone", F.min(own).over(same_id).eqNullSafe(F.max(own).over(same_id))))
+    return checked.select(F.when(F.col("_alone"), F.col("_id")).otherwise(clash.cast("long")).alias(id_col),
+                          *df.columns).withColumns(dict(defaults))
 
 
 def constraint_violations(df: DataFrame, row_id: str, *, not_null: Sequence[str] = (),

@@ -205,6 +205,32 @@ def top_films_by_rentals(rental: DataFrame, inventory: DataFrame, film: DataFram
             .orderBy(F.col("rentals").desc(), F.col("film_id").asc()).limit(n))
 
 
+def films_rented_together(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 5,
+                          parts: int = 8) -> DataFrame:
+    """For each film the ``k`` other films that most of its customers have also rented.
+
+    A customer counts once per pair of films, however often they were rented; ties go to
+    the smaller film_id, and films without a common customer are never paired.  A busy
+    customer's pairs are dealt to ``parts`` tasks by their first film, and every task
+    counts its pairs before the shuffle, which has at most one row per pair and task.
+    """
+    titles = film.select("film_id", "title")
+    rented = (rental.select("customer_id", "inventory_id").distinct().join(inventory, "inventory_id")
+              .join(titles, "film_id").select("customer_id", "film_id").distinct().checkpoint())
+    first = rented.withColumn("part", F.pmod("film_id", F.lit(parts)))
+    other = (rented.withColumnRenamed("film_id", "other_film_id")
+             .withColumn("part", F.explode(F.array(*[F.lit(n).cast("long") for n in range(parts)]))))
+    pairs = (first.join(other, ["customer_id", "part"]).where("film_id < other_film_id")
+             .groupBy("film_id", "other_film_id").agg(F.count("*").alias("customers")))
+    both = F.inline(F.array(*[F.struct(F.col(a).alias("film_id"), F.col(b).alias("other_film_id"), "customers")
+                              for a, b in (("film_id", "other_film_id"), ("other_film_id", "film_id"))]))
+    order = Window.partitionBy("film_id").orderBy(F.desc("customers"), "other_film_id")
+    others = titles.select(F.col("film_id").alias("other_film_id"), F.col("title").alias("other_title"))
+    return (pairs.select(both).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .join(titles, "film_id").join(others, "other_film_id")
+            .select("film_id", "rank", "title", "other_film_id", "other_title", "customers"))
+
+
 def top_films_by_revenue(spend: DataFrame, n: int = 5) -> DataFrame:
     return (spend.groupBy("film_title").agg(F.sum("total_amount_paid").cast(MONEY).alias("Revenue"))
             .orderBy(F.col("Revenue").desc(), F.col("film_title").asc()).limit(n))

@@ -1,10 +1,7 @@
 """Distribution statistics: quartiles, box plots, histograms, density curves, column profiles.
 
-All of them are aggregates with map-side combining.  ``exact_quantiles`` gives
-linear-interpolated quantiles with bounded memory per group: a first pass with the
-mergeable Greenwald-Khanna sketch of ``percentile_approx`` brackets each target rank,
-and a second pass counts the values below the bracket and collects only the values
-inside it.  ``approx_quartiles`` stops after the sketch.
+All of them are aggregates with map-side combining.  ``exact_quantiles`` selects values by
+their rank among range-partitioned counts; ``approx_quartiles`` uses a mergeable sketch.
 """
 
 from __future__ import annotations
@@ -12,102 +9,50 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Sketch accuracy for bracketing exact quantiles; its rank error is n / SKETCH_ACCURACY.
-SKETCH_ACCURACY = 100_000
-# Groups up to this size are collected whole instead of bracketed.
-SMALL_GROUP = SKETCH_ACCURACY
-
-
-def _value_at_rank(values, lo, hi, below, rank):
-    """The value at 0-based ``rank`` from a sorted (value, count) list of one group, where
-    ``below`` values lie under ``lo`` and only list entries within [lo, hi] count.
-    NULL when the rank is not inside the bracket."""
-    init = F.struct(below.cast("long").alias("t"), F.lit(None).cast("double").alias("v"))
-
-    def step(acc, x):
-        inside = (x["_v"] >= lo) & (x["_v"] <= hi)
-        total = F.when(inside, acc["t"] + x["c"]).otherwise(acc["t"])
-        hit = inside & acc["v"].isNull() & (total > rank) & (acc["t"] <= rank)
-        return F.struct(total.alias("t"), F.when(hit, x["_v"]).otherwise(acc["v"]).alias("v"))
-
-    return F.aggregate(values, init, step)["v"]
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     keys: Sequence[str] = (), name: str = "q") -> DataFrame:
     """Per group: ``n`` and exact quantiles (array ``name``) by linear interpolation at
-    position (n - 1) * p of the sorted non-null values, without holding a group in memory.
+    position (n - 1) * p of the sorted non-null values.
 
-    The sketch's rank error is at most n / A, so brackets 4 / A wide on each side of p
-    always contain ranks floor((n-1)p) and the next one when n > A; smaller groups are
-    collected whole.  A bracket that misses would fail the job instead of answering.
+    Equal values are counted, and the counts are dealt to tasks by ranges of (group,
+    value), so a large group lies in many tasks.  The totals of the ranges say in which of
+    them a wanted rank lies; only those are counted through in order.  No group is held
+    in memory, whatever its size.  Groups without values have no row.
     """
     keys = list(keys)
-    a = SKETCH_ACCURACY
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    edges = []
-    for p in probs:
-        edges += [max(p - 4.0 / a, 0.0), min(p + 4.0 / a, 1.0)]
-    first = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile_approx("_v", edges, a).alias("_e"))
-    small = F.col("n") <= SMALL_GROUP
-    bounds = first.select(*keys, "n", *[
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_e")[2 * i]).alias(f"_lo{i}")
-        for i in range(len(probs))], *[
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_e")[2 * i + 1]).alias(f"_hi{i}")
-        for i in range(len(probs))])
-    if keys:
-        b = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                          *[c for c in bounds.columns if c not in keys])
-        cond = None
-        for i, k in enumerate(keys):
-            c = vals[k].eqNullSafe(b[f"_k{i}"])
-            cond = c if cond is None else cond & c
-        joined = vals.join(b, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
-    else:
-        # one group: its bounds are a single row, applied as literals
-        row = bounds.first()
-        if row is None:
-            row = {"n": 0, **{f"_lo{i}": 0.0 for i in range(len(probs))},
-                   **{f"_hi{i}": 0.0 for i in range(len(probs))}}
-        joined = vals.select("_v", *[F.lit(row[c]).alias(c) for c in
-                                     ["n"] + [f"_lo{i}" for i in range(len(probs))]
-                                     + [f"_hi{i}" for i in range(len(probs))]])
-    v = F.col("_v")
-    lows = [F.col(f"_lo{i}") for i in range(len(probs))]
-    highs = [F.col(f"_hi{i}") for i in range(len(probs))]
-    in_any = None
-    for lo, hi in zip(lows, highs):
-        c = (v >= lo) & (v <= hi)
-        in_any = c if in_any is None else in_any | c
-    # values below each bracket are only counted; values inside are counted per distinct
-    # value (combined map-side), so ties never make a bracket list long
-    below = joined.groupBy(*keys, "n", *lows, *highs).agg(
-        *[F.count_if(v < lo).alias(f"_below{i}") for i, lo in enumerate(lows)])
-    inside = (joined.where(in_any).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("c"))
-              .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_v", "c"))).alias("_in")))
-    carried = ["n", *[f"_lo{i}" for i in range(len(probs))],
-               *[f"_hi{i}" for i in range(len(probs))],
-               *[f"_below{i}" for i in range(len(probs))], "_in"]
-    second = (below.unionByName(inside, allowMissingColumns=True).groupBy(*keys)
-              .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried]))
-    quantiles = []
-    for i, p in enumerate(probs):
-        pos = (F.col("n") - 1).cast("double") * F.lit(p)
-        lower = F.floor(pos).cast("long")
-        upper = F.ceil(pos).cast("long")
-        at_lower = _value_at_rank(F.col("_in"), lows[i], highs[i], F.col(f"_below{i}"), lower)
-        at_upper = _value_at_rank(F.col("_in"), lows[i], highs[i], F.col(f"_below{i}"), upper)
-        missed = at_lower.isNull() | at_upper.isNull()
-        q = at_lower + (pos - lower.cast("double")) * (at_upper - at_lower)
-        quantiles.append(F.when(missed, F.raise_error(F.lit("quantile bracket missed")))
-                         .otherwise(q).cast("double"))
-    return second.select(*keys, "n", F.array(*quantiles).alias(name))
+    counts = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+              .groupBy(*keys, "_v").agg(F.count("*").alias("_c")).repartitionByRange(*keys, "_v")
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    group = Window.partitionBy(*(keys or [F.lit(0)]))
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = (F.col("n") - 1).cast("double")
+    ranks = F.array(*[f(place * p).cast("long") for p in probs for f in (F.floor, F.ceil)])
+    wanted = (counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"))
+              .select("*", F.sum("_size").over(before).alias("_end"), F.sum("_size").over(group).alias("n"))
+              .withColumn("_first", F.col("_end") - F.col("_size")).withColumn("_ranks", ranks)
+              .where(F.exists("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_end")))))
+    wanted = wanted.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_range", "_first", "n", "_ranks")
+    same = counts["_range"] == wanted["_range"]
+    for i, k in enumerate(keys):
+        same &= counts[k].eqNullSafe(wanted[f"_k{i}"])
+    running = (Window.partitionBy(*keys, "_range").orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.col("_first") + F.sum("_c").over(running)  # the rank after this value's last one
+    found = (counts.join(wanted, same).drop(wanted["_range"]).withColumn("_last", last)
+             .select(*keys, "n", "_v", F.posexplode("_ranks").alias("_at", "_rank"), "_last", "_c")
+             .where((F.col("_rank") < F.col("_last")) & (F.col("_rank") >= F.col("_last") - F.col("_c")))
+             .groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_at") == i, F.col("_v"))).alias(f"_q{i}")
+                                        for i in range(2 * len(probs))]))
+    quantiles = [F.col(f"_q{2 * i}") + (place * p - F.floor(place * p)) * (F.col(f"_q{2 * i + 1}") - F.col(f"_q{2 * i}"))
+                 for i, p in enumerate(probs)]
+    return found.select(*keys, "n", F.array(*quantiles).alias(name))
 
 
 def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
@@ -254,13 +199,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
                .select("column_name", "data_type", "rows", "count",
                        (F.col("rows") - F.col("count")).alias("null_count"),
                        "mean", "std", "min", "max"))
-    schema = T.StructType([T.StructField("column_name", T.StringType()),
-                           T.StructField("_q", T.ArrayType(T.DoubleType()))])
-    quartiles = df.sparkSession.createDataFrame([], schema)
-    for c in numeric_cols:
-        quartiles = quartiles.unionByName(
-            exact_quantiles(df, c, QUARTILES).select(F.lit(c).alias("column_name"),
-                                                     F.col("q").alias("_q")))
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_x"))
+                      for c in numeric_cols]).cast("array<struct<column_name:string,_x:double>>")
+    quartiles = exact_quantiles(df.select(F.inline(named)), "_x", QUARTILES, ["column_name"], "_q").drop("n")
     return (profile.join(quartiles, "column_name", "left")
             .select("column_name", "data_type", "rows", "count", "null_count", "mean", "std",
                     "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),

@@ -7,6 +7,8 @@ aggregates, so a busy station is pre-aggregated in every task before the shuffle
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,15 +196,32 @@ def temperature_anomalies(events: DataFrame, threshold: float = 2.0) -> DataFram
             .where(F.abs("temp_zscore") > F.lit(threshold)))
 
 
-def top_cities(events: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` (city, country) pairs with the highest mean temperature; ties by name."""
-    valid = events.where(F.col("event_time").isNotNull() & F.col("temp").isNotNull()
+def top_cities(events: DataFrame, n: int = 10, metric: str = "temp") -> DataFrame:
+    """The ``n`` (city, country) pairs with the highest mean of ``metric``; ties by name."""
+    valid = events.where(F.col("event_time").isNotNull() & F.col(metric).isNotNull()
                          & F.col("city").isNotNull())
-    return (valid.groupBy("city", "country").agg(F.avg("temp").alias("avg_temp"))
-            .orderBy(F.col("avg_temp").desc(), F.col("city").asc(), F.col("country").asc_nulls_last())
+    average = f"avg_{metric}"
+    return (valid.groupBy("city", "country").agg(F.avg(metric).alias(average))
+            .orderBy(F.col(average).desc(), F.col("city").asc(), F.col("country").asc_nulls_last())
             .limit(n))
 
 
+def top_cities_by_metric(events: DataFrame, metrics: Sequence[str] = ("temp", "humidity"), n: int = 10) -> DataFrame:
+    """The ``n`` leading (city, country) pairs for each of several metrics, ranked from 1.
+
+    All means come from one pass; messages without city or event time are left out, and a
+    pair without any value of a metric is not ranked for it.
+    """
+    means = (events.where("city is not null and event_time is not null").groupBy("city", "country")
+             .agg(*[F.avg(m).alias(m) for m in metrics])
+             .select("city", "country", F.inline(F.array(*[
+                 F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("avg_value")) for m in metrics])))
+             .where("avg_value is not null"))
+    order = Window.partitionBy("metric").orderBy(F.desc("avg_value"), "city", F.asc_nulls_last("country"))
+    return (means.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("metric", "rank", "city", "country", "avg_value"))
+
+
 def hourly_series(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Mean temperature and humidity per city and UTC hour, with gaps filled forward.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.operators.maintenance import read_parquet_or_none, rows_to_insert, upsert
+from stratus.operators.maintenance import read_parquet_or_none, rows_to_insert, table_exists, upsert
 from stratus.operators.weather import (READING_KEY, REQUIRED_FIELDS, accepted_readings,
                                        city_rollup, daily_rollup, flatten_observations)
 from stratus.schemas import READING_COLUMNS
@@ -174,9 +174,10 @@ def run_weather_etl(spark: SparkSession, polls: DataFrame, store: WeatherStore)
     if not new.isEmpty():
         write_partitioned(new.withColumn("month", month_of("local_timestamp")), store.readings, "month")
 
-    dates = sorted(r[0] for r in touched.select("date").distinct().collect())
-    _refresh_daily(spark, store, touched, dates)
-    _upsert_cities(spark, store, touched.select("city").distinct())
+    if table_exists(spark, store.readings):  # not if the first run of all broke off before them
+        dates = sorted(r[0] for r in touched.select("date").distinct().collect())
+        _refresh_daily(spark, store, touched, dates)
+        _upsert_cities(spark, store, touched.select("city").distinct())
     runs = left.select("run").union(spark.createDataFrame([(run,)], "run string")).distinct()
     runs.write.mode("append").parquet(store.finished)
     return load_store(spark, store)

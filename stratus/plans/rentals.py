@@ -217,3 +217,9 @@ def film_revenue_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's new customers that rent again in every later month."""
     return r.customer_retention(_tables(spark, root, "rental")["rental"])
+
+
+def films_rented_together(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations: for each film the five others that its customers rented most."""
+    t = _tables(spark, root, "rental", "inventory", "film")
+    return r.films_rented_together(t["rental"], t["inventory"], t["film"])

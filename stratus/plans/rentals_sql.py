@@ -7,13 +7,6 @@ JOIN inventory i ON r.inventory_id = i.inventory_id JOIN store s ON s.store_id =
 GROUP BY s.store_id
 """
 
-CUSTOMER_ORDER_SUMMARY_SQL = """
-SELECT c.customer_id, count(p.payment_id) AS total_orders,
-       CAST(sum(p.amount) AS DECIMAL(18, 2)) AS total_spent
-FROM rental_customer c LEFT JOIN payment p ON p.customer_id = c.customer_id
-GROUP BY c.customer_id
-"""
-
 RENTALS_PER_MONTH_SQL = """
 SELECT strftime(rental_date, '%Y-%m') AS month, count(*) AS rentals FROM rental GROUP BY 1
 """

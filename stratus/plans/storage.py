@@ -3,6 +3,8 @@ storage footprint and codec comparison."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,8 @@ from stratus.sources import files, footprint, logs
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming.decode import utc_text_to_instant
 
+LOG = logging.getLogger(__name__)
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()), T.StructField("id", T.LongType()),
     T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType()),
@@ -62,6 +66,16 @@ def find_log_errors(spark: SparkSession, log_paths, pattern: str = "ERROR") -> D
     return logs.log_errors(spark, log_paths, pattern)
 
 
+def keyed_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The people in JSON files keyed by record name; files that are no JSON object are logged."""
+    prepare_session(spark)
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    records, invalid = files.keyed_json_scan(spark, folder, schema)
+    for row in invalid.select("file_name").toLocalIterator():
+        LOG.warning("not a JSON object: %s", row.file_name)
+    return records
+
+
 def table_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Rows, bytes and readable size of every stored table, largest first."""
     return footprint.table_footprint(spark, {t: table_path(root, t) for t in STORED_TABLES})

@@ -11,8 +11,10 @@ from stratus.plans.weather import _readings
 from stratus.session import run_dir, prepare_session
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming import live
+from stratus.streaming.alerts import run_temperature_alerts
+from stratus.streaming.consumer import run_weather_consumer
 from stratus.streaming.decode import decode_events, read_event_stream
-from stratus.streaming.ingest import StreamStore, run_ingest, stored_readings
+from stratus.streaming.ingest import StreamStore, run_ingest, set_aside, stored_readings
 from stratus.streaming.publish import encode_events, publish_to_folder
 from stratus.streaming.arrival_windows import run_arrival_windows
 from stratus.streaming.windows import arrival_cut_windows
@@ -49,6 +51,11 @@ def top_cities_by_temp(spark: SparkSession, root: str) -> DataFrame:
     return w.top_cities(_decoded(spark, root), 10)
 
 
+def top_cities_by_metric(spark: SparkSession, root: str) -> DataFrame:
+    """The ten leading cities for temperature and for humidity."""
+    return w.top_cities_by_metric(_decoded(spark, root))
+
+
 def sliding_city_stats(spark: SparkSession, root: str) -> DataFrame:
     return w.sliding_city_stats(_decoded(spark, root))
 
@@ -83,6 +90,31 @@ def weather_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return stored_readings(spark, store)
 
 
+def stream_undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that the streaming ingest sets aside, for inspection and replay."""
+    prepare_session(spark)
+    store = StreamStore(run_dir(spark, "stream-undecodable"))
+    run_ingest(spark, read_event_stream(spark, topic_files(root)), store, monitor=False)
+    return set_aside(spark, store)
+
+
+def weather_stream_consumer(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole topic consumer; return the rows of both stored tables."""
+    prepare_session(spark)
+    store = StreamStore(run_dir(spark, "stream-consumer"))
+    tables = run_weather_consumer(spark, read_event_stream(spark, topic_files(root)), store)
+    readings = tables["readings"].select(F.lit("streaming_weather").alias("table_name"), "*")
+    windows = tables["windows"].select(F.lit("city_analytics").alias("table_name"), "*")
+    both = readings.unionByName(windows, allowMissingColumns=True)
+    return both.select(*[c for c in both.columns if c != "processed_at"], "processed_at")
+
+
+def temperature_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic and publish the messages far from their city's mean so far."""
+    prepare_session(spark)
+    return run_temperature_alerts(spark, read_event_stream(spark, topic_files(root)), run_dir(spark, "alerts"))
+
+
 def publish_readings(spark: SparkSession, root: str) -> DataFrame:
     """Publish stored readings as keyed JSON messages into a topic-shaped folder."""
     path = run_dir(spark, "published")

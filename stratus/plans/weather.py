@@ -10,12 +10,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stratus.functions.json import json_object, typed
 from stratus.operators import maintenance as m
 from stratus.operators import stats
 from stratus.operators import weather as w
 from stratus.operators.fetch_report import fetch_errors_by_city as _fetch_errors
 from stratus.operators.fetch_report import run_summary
+from stratus.operators.predicates import json_key_filter
 from stratus.plans.etl import (store_cities, stored_city, CITY_COLUMNS, CITY_MEASURES, WeatherStore, rejection_reason,
                                run_weather_etl)
 from stratus.session import run_dir, prepare_session
@@ -66,6 +69,13 @@ def weather_batch_etl(spark: SparkSession, root: str) -> DataFrame:
     return run_weather_etl(spark, _polls(spark, root), store)["city"]
 
 
+def daily_weather_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily table after running the whole job twice; the second run changes nothing."""
+    polls, store = _polls(spark, root), WeatherStore(run_dir(spark, "weather-rerun"))
+    run_weather_etl(spark, polls, store)
+    return run_weather_etl(spark, polls, store)["daily"]
+
+
 def _city_table(readings_df: DataFrame) -> DataFrame:
     return w.city_rollup(w.daily_rollup(readings_df)).select(*CITY_COLUMNS)
 
@@ -207,11 +217,9 @@ def reading_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def payload_rain_key(spark: SparkSession, root: str) -> DataFrame:
     """Polls whose JSON payload has a top-level 'rain' key, with its JSON and 1h amount."""
     polls = _polls(spark, root)
-    keys = F.json_object_keys("payload")
-    rain = F.get_json_object("payload", "$.rain")
-    one_hour = F.from_json(rain, "struct<`1h`: double>")["1h"]
-    return (polls.where(F.array_contains(keys, "rain"))
-            .select("poll_id", rain.alias("rain_json"), one_hour.alias("rain_1h")))
+    amount = typed(json_object("rain_json"), T.DoubleType(), "$['1h']")
+    return (json_key_filter(polls, "payload", "rain", "rain_json")
+            .select("poll_id", "rain_json", amount.alias("rain_1h")))
 
 
 def distinct_conditions(spark: SparkSession, root: str) -> DataFrame:

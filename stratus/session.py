@@ -35,9 +35,11 @@ def build_session(app_name: str = "stratus", master: str | None = None,
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (readings are UTC instants) and make sure a
-    checkpoint folder is set, since jobs cut long lineages with ``checkpoint()``."""
+    """Pin the session time zone to UTC (readings are UTC instants), accept JSON objects that
+    repeat a name, and make sure a checkpoint folder is set, since jobs cut long lineages
+    with ``checkpoint()``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 

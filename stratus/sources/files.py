@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.functions.json import json_object
+from stratus.operators.predicates import json_entries
+
 CORRUPT = "_corrupt_record"
 # Wall-clock values keep their microseconds in text files.
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -60,6 +63,19 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType,
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(path))
 
 
+def keyed_json_scan(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Files that each hold one JSON object keyed by record name: (records, invalid files).
+
+    Records have file_name, record_key and the fields of ``schema``, NULL where absent or of
+    another type; the keys need not be known.  A file that is not exactly one JSON object
+    gives no records and is listed by name with its text.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    records = json_entries(files, "text", schema, "record_key").select("file_name", "record_key", "entry.*")
+    return records, files.where(json_object("text").isNull())
+
+
 def parquet_roundtrip(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
     """Write Parquet (optionally sorted within files for min/max skipping) and read it back."""
     out = df.sortWithinPartitions(*sort_within) if sort_within else df

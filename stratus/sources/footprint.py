@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,20 @@ CODECS = (("uncompressed", "v1"), ("snappy", "v1"), ("lz4_raw", "v1"), ("zstd",
           ("gzip", "v1"), ("zstd", "v2"))
 
 
-def file_footprint(df: DataFrame) -> DataFrame:
-    """Rows and bytes of a file-based DataFrame from its files' metadata (one pass).
+def table_footprint(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """One row per table: rows, bytes on disk and a readable size, largest first.
 
-    Rows are counted per data file together with the file's size, then summed.
+    Sizes come from a listing of the data files, so files without rows count too; rows
+    come from the files' own metadata.  No data is read.
     """
-    per_file = (df.select(F.col("_metadata.file_path").alias("f"),
-                          F.col("_metadata.file_size").alias("s"))
-                .groupBy("f").agg(F.count(F.lit(1)).alias("rows"), F.max("s").alias("bytes")))
-    return per_file.agg(F.sum("rows").cast("long").alias("rows"),
-                        F.sum("bytes").cast("long").alias("bytes"))
-
-
-def table_footprint(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One row per table: rows, bytes on disk and a readable size, largest first."""
-    parts = [file_footprint(spark.read.parquet(p)).select(F.lit(name).alias("table_name"), "*")
-             for name, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"),
-                       F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    parts = []
+    for name, path in paths.items():
+        parts += [spark.read.parquet(path).agg(F.count("*").alias("rows"), F.lit(0).cast("long").alias("bytes")),
+                  listing.load(path).agg(F.lit(0).cast("long").alias("rows"), F.sum("length").alias("bytes"))]
+        parts[-2:] = [part.select(F.lit(name).alias("table_name"), "rows", "bytes") for part in parts[-2:]]
+    return (functools.reduce(DataFrame.union, parts).groupBy("table_name")
+            .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
             .withColumn("readable_size", readable_size("bytes"))
             .orderBy(F.col("bytes").desc(), F.col("table_name")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import ntz_epoch
-from stratus.functions.json import with_parsed_json
+from stratus.functions.json import json_object, utf8_text, with_parsed_json
 from stratus.schemas import TABLES, WEATHER_EVENT
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
@@ -53,7 +53,7 @@ def decode_events(raw: DataFrame) -> DataFrame:
     object gives NULL everywhere.  Works on batch and streaming frames alike.
     """
     v = F.col("_v")
-    parsed = with_parsed_json(raw, F.col("value").cast("string"), WEATHER_EVENT, "_v")
+    parsed = with_parsed_json(raw, utf8_text("value"), WEATHER_EVENT, "_v")
     return parsed.select(
         "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
         *[v[f.name].alias(f.name) for f in WEATHER_EVENT.fields],
@@ -66,5 +66,5 @@ def decode_events(raw: DataFrame) -> DataFrame:
 
 
 def is_json_object(value_col: str = "value") -> F.Column:
-    """True when the message value parses as a JSON object."""
-    return F.json_object_keys(F.col(value_col).cast("string")).isNotNull()
+    """True when the message value is exactly one JSON object in UTF-8."""
+    return json_object(utf8_text(value_col)).isNotNull()

@@ -40,7 +40,7 @@ def run_stream_windows(spark: SparkSession, stream: DataFrame, store: StreamStor
     of one trigger earlier.)
     """
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(stamped(batch), store.windows, ["window_start", "city", "country"],
+        append_new_keys(stamped(batch, batch_id), store.windows, ["window_start", "city", "country"],
                         ["window_end"])
 
     windows = finalized_windows(decode_events(stream), delay)

@@ -114,7 +114,7 @@ def test_generic_predicates(spark):
         [("Laptop", '{"ram": "16GB", "cpu": "i7"}'), ("Phone", '{"cpu": "a1"}'),
          ("Box", '{"ram": null}'), ("Bad", "{oops")], "name string, specs string")
     got = {r.name: r.value for r in json_key_filter(specs, "specs", "ram").collect()}
-    assert got == {"Laptop": "16GB", "Box": None}
+    assert got == {"Laptop": '"16GB"', "Box": None}
     people = spark.createDataFrame([('{"a": {"name": "Ann", "age": 30}, "b": {"name": "Bo"}}',)], "doc string")
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
     rows = {r.key: (r.entry.name, r.entry.age) for r in json_entries(people, "doc", schema).collect()}
@@ -142,3 +142,29 @@ def test_day_night_boundaries(spark):
     df = spark.createDataFrame(rows, "city string, local_timestamp timestamp_ntz, temp double")
     got = {r.period: (r.avg_temp, r.readings) for r in day_night_average(df).collect()}
     assert got == {"Day": (11.5, 2), "Night": (11.5, 2)}
+
+
+def test_json_is_one_object_with_fields_of_their_own_type(spark):
+    """Made-up texts, most of them deliberately no valid JSON object."""
+    from pyspark.sql import types as T
+    from stratus.functions.json import json_object, utf8_text, with_parsed_json
+    bad = ['{"a":1} {"a":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":1}],[{}', "[]", "", "1", "null",
+           '{"a":01}', '{"a":tru}', '{"a":1}/* x */', '{"a":', None, '"{}"', "\x0b{}"]
+    good = ['{"a":1}', " \n{}\t", '{"a":[1,{"b":"]"}]}', '{"a":null}']
+    rows = spark.createDataFrame([(t, t in good) for t in bad + good], "t string, good boolean")
+    assert rows.where(json_object("t").isNotNull() != F.col("good")).collect() == []
+    raw = spark.createDataFrame([(b'{"a":"\xff"}',), ('{"a":"é"}'.encode(),)], "v binary")
+    assert [r[0] for r in raw.select(json_object(utf8_text("v")).isNull()).collect()] == [True, False]
+
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("whole", T.IntegerType()),
+                           T.StructField("number", T.DoubleType()), T.StructField("flag", T.BooleanType()),
+                           T.StructField("inner", T.StructType([T.StructField("x", T.LongType())])),
+                           T.StructField("list", T.ArrayType(T.StructType([T.StructField("y", T.StringType())])))])
+    docs = ['{"text":"5","whole":5,"number":5,"flag":true,"inner":{"x":1},"list":[{"y":"a"},{"y":1}]}',
+            '{"text":5,"whole":"5","number":"5","flag":1,"inner":[1],"list":{"y":"a"}}',
+            '{"text":{"a":1},"whole":5.5,"number":-1.5e2,"flag":null}']
+    parsed = with_parsed_json(spark.createDataFrame([(d,) for d in docs], "t string"), "t", schema, "p")
+    assert [r.p.asDict(recursive=True) for r in parsed.collect()] == [
+        {"text": "5", "whole": 5, "number": 5.0, "flag": True, "inner": {"x": 1}, "list": [{"y": "a"}, {"y": None}]},
+        {"text": None, "whole": None, "number": None, "flag": None, "inner": {"x": None}, "list": None},
+        {"text": None, "whole": None, "number": -150.0, "flag": None, "inner": {"x": None}, "list": None}]

@@ -64,3 +64,27 @@ def test_table_footprint_orders_by_bytes(spark):
     on_disk = sum(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(f"{base}/big")
                   for f in fs if f.endswith(".parquet"))
     assert rows[0].bytes == on_disk and rows[0].readable_size.endswith("MiB")
+
+
+def test_footprint_counts_files_without_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='stratus-size-')}/empty"
+    spark.range(0).coalesce(1).write.parquet(path)
+    row = footprint.table_footprint(spark, {"empty": path}).first()
+    assert row.rows == 0
+    assert row.bytes == sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.endswith(".parquet")) > 0
+
+
+def test_keyed_json_files_and_invalid_ones(spark):
+    """Made-up files, two of them deliberately no JSON object."""
+    folder = tempfile.mkdtemp(prefix="stratus-keyed-")
+    texts = {"a.json": '{"User1": {"name": "Zoë \\"Z\\" O\'Hara", "age": 30},\n "x.y": {"age": null, "name": "Bo"}}', "b.json": "{}",
+             "c.json": '{"User3": {"name": 5, "age": "6"}, "User4": 7}', "d.json": '{"User5": {"name"', "e.json": "[]"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    records, invalid = files.keyed_json_scan(spark, folder, schema)
+    assert sorted(map(tuple, records.collect())) == [
+        ("a.json", "User1", 'Zoë "Z" O\'Hara', 30), ("a.json", "x.y", "Bo", None),
+        ("c.json", "User3", None, None), ("c.json", "User4", None, None)]
+    assert sorted(r.file_name for r in invalid.collect()) == ["d.json", "e.json"]

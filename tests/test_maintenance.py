@@ -111,3 +111,12 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame([("A", 1, 5.0), ("A", 3, 6.0), ("B", 2, 7.0)], "k string, v long, x double")
     got = sorted(tuple(r) for r in m.latest_per_key(df, ["k"], ["v"]).collect())
     assert got == [("A", 3, 6.0), ("B", 2, 7.0)]
+
+
+def test_surrogate_ids_of_different_keys_never_clash(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, n int")
+    ids = {(r.k, r.id) for r in m.with_defaults(rows, ["k", "n"], {}).collect()}
+    assert len(ids) == 2
+    monkeypatch.setattr(m, "surrogate_id", lambda *key: F.lit(7).cast("long"))
+    with pytest.raises(Exception, match="two keys share the id 7"):
+        m.with_defaults(rows, ["k", "n"], {}).collect()

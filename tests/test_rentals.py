@@ -94,3 +94,26 @@ def test_customer_retention(spark):
     rental = spark.createDataFrame(visits, "customer_id long, rental_date timestamp_ntz")
     assert {tuple(x) for x in r.customer_retention(rental).collect()} == {
         ("2024-12", 0, 2, 2, 1.0), ("2024-12", 2, 1, 2, 0.5), ("2025-02", 0, 1, 1, 1.0)}
+
+
+def test_order_summary_keeps_customers_without_payments(spark):
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "customer_id long")
+    payments = spark.createDataFrame(
+        [(10, 1, D("4.50")), (11, 1, D("-1.00")), (12, 3, D("0.00")), (13, 9, D("7.00"))],
+        "payment_id long, customer_id long, amount decimal(5,2)")
+    assert sorted(map(tuple, r.order_summary(customers, payments).collect())) == [
+        (1, 2, D("3.50")), (2, 0, None), (3, 1, D("0.00"))]
+
+
+def test_films_rented_together(spark):
+    film = spark.createDataFrame([(i, "SAME" if i < 3 else f"F{i}") for i in range(1, 9)], "film_id long, title string")
+    inventory = spark.createDataFrame([(10 * i, i) for i in range(1, 9)] + [(11, 1), (990, 99)], "inventory_id long, film_id long")
+    rented = {1: [10, 11, 20, 30, 990, 77], 2: [10, 20, 20], 3: [30, 40], 4: [80], 5: [10, 30, 40, 50, 60, 70]}
+    rental = spark.createDataFrame([(c, i) for c, items in rented.items() for i in items], "customer_id long, inventory_id long")
+    got = {}
+    for row in r.films_rented_together(rental, inventory, film).collect():
+        got.setdefault(row.film_id, []).append((row["rank"], row.title, row.other_film_id, row.other_title, row.customers))
+    assert sorted(got[1]) == [(1, "SAME", 2, "SAME", 2), (2, "SAME", 3, "F3", 2), (3, "SAME", 4, "F4", 1),
+                              (4, "SAME", 5, "F5", 1), (5, "SAME", 6, "F6", 1)]
+    assert sorted(got[2]) == [(1, "SAME", 1, "SAME", 2), (2, "SAME", 3, "F3", 1)]
+    assert 8 not in got and 99 not in got

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import stats
 
@@ -77,12 +78,10 @@ def test_describe(frame):
     assert rows["k"].mean is None and rows["k"].data_type == "string"
 
 
-def test_exact_quantiles_bracketed_path(spark, monkeypatch):
-    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 200)
-    monkeypatch.setattr(stats, "SMALL_GROUP", 200)
+def test_exact_quantiles_of_large_and_small_groups(spark):
     rng = np.random.default_rng(7)
     hot = np.round(rng.normal(20, 5, 20000), 1)          # many repeated values
-    cold = rng.uniform(-5, 5, 150)                        # small group: collected whole
+    cold = rng.uniform(-5, 5, 150)                        # small group
     rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold]
     df = spark.createDataFrame(rows, "k string, v double").repartition(7)
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -95,9 +94,7 @@ def test_exact_quantiles_bracketed_path(spark, monkeypatch):
     assert whole.q[0] == pytest.approx(float(np.percentile(np.concatenate([hot, cold]), 50)))
 
 
-def test_exact_quantiles_heavy_ties_and_null_key(spark, monkeypatch):
-    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 200)
-    monkeypatch.setattr(stats, "SMALL_GROUP", 200)
+def test_exact_quantiles_heavy_ties_and_null_key(spark):
     rng = np.random.default_rng(11)
     tied = rng.choice([1.0, 2.0, 2.5, 9.0], size=30000, p=[0.1, 0.6, 0.2, 0.1])
     rows = [(None, float(v)) for v in tied] + [("x", 4.0), ("x", 8.0)]
@@ -106,3 +103,22 @@ def test_exact_quantiles_heavy_ties_and_null_key(spark, monkeypatch):
     got = {r.k: r.q for r in stats.exact_quantiles(df, "v", probs, ["k"]).collect()}
     assert got[None] == pytest.approx(np.percentile(tied, [p * 100 for p in probs]).tolist())
     assert got["x"] == pytest.approx([5.0, 6.0, 7.0, 7.996])
+
+
+def test_profile_of_columns_without_values(spark):
+    df = spark.createDataFrame([(1, None, "a"), (4, None, None)], "n int, empty double, word string")
+    rows = {r.column_name: r for r in stats.describe(df).collect()}
+    assert (rows["n"].q25, rows["n"].q50, rows["n"].q75) == (1.75, 2.5, 3.25)
+    empty = rows["empty"]
+    assert (empty["count"], empty.null_count, empty.mean, empty.q25, empty.q50, empty.q75) == (0, 2, None, None, None, None)
+    words = stats.describe(df.select("word")).first()
+    assert (words["count"], words.null_count, words.q50) == (1, 1, None)
+    nothing = {r.column_name: r for r in stats.describe(df.limit(0)).collect()}
+    assert (nothing["n"].rows, nothing["n"].q50) == (0, None)
+
+
+def test_quantiles_of_one_group_spread_over_many_tasks(spark):
+    df = spark.range(100_000).select(F.lit("all").alias("k"), (F.col("id") * 7919 % 100_000).cast("double").alias("v"))
+    for keys in ([], ["k"]):
+        row = stats.exact_quantiles(df, "v", (0.25, 0.5, 0.999), keys).first()
+        assert row.n == 100_000 and row.q == pytest.approx([24999.75, 49999.5, 99899.001])

@@ -182,3 +182,93 @@ def test_stream_dedupe_within_watermark(spark):
     assert len(keys) == len(set(keys))
     assert 6 not in {r.offset for r in rows}          # the replay of message 0
     assert all(r.city is not None for r in rows)
+
+
+def test_windows_finish_whatever_the_event_times(spark):
+    """Messages dated far before and after the others, made up for the test."""
+    from stratus.streaming.arrival_windows import run_arrival_windows
+    far = [_msg(20, "A", -60 * 24 * 365 * 1500, 5.0, 48),
+           _msg(21, "A", 60 * 24 * 365 * 7970, 6.0, 49), _msg(22, "A", 46.0, 7.0, 50)]
+    folder, batch = _source(spark, MESSAGES + far)
+    exact = arrival_cut_windows(decode_events(batch))
+    cols = ["window_start", "city", "country", "record_count", "max_temp"]
+    rows = _rows(exact, cols)
+    assert not any(r[4] in (5.0, 6.0, 7.0) for r in rows)  # too late, never finished, after all windows closed
+    assert set(_rows(arrival_cut_windows(decode_events(spark.createDataFrame(MESSAGES, TABLES["weather_messages"]))),
+                     cols)) < set(rows)
+    store = StreamStore(tempfile.mkdtemp(prefix="stratus-far-"))
+    streamed = run_arrival_windows(spark, read_event_stream(spark, f"{folder}/*", max_files_per_trigger=6), store)
+    assert _rows(streamed, cols) == rows
+
+
+def test_consumer_restarts_without_loss_or_repeats(spark, capsys):
+    from stratus.streaming import consumer
+    topic = tempfile.mkdtemp(prefix="stratus-topic-both-")
+    store = StreamStore(tempfile.mkdtemp(prefix="stratus-both-"))
+    for part, messages in (("p1", MESSAGES[:7]), ("p2", MESSAGES[7:])):
+        folder, _ = _source(spark, messages)
+        os.rename(folder, os.path.join(topic, part))
+        out = consumer.run_weather_consumer(spark, read_event_stream(spark, f"{topic}/*/*", 3), store)
+    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert sorted(r["offset"] for r in shown) == list(range(len(MESSAGES)))
+    batch = spark.createDataFrame(MESSAGES, TABLES["weather_messages"])
+    cols = ["window_start", "city", "record_count", "max_temp"]
+    assert _rows(out["windows"], cols) == _rows(arrival_cut_windows(decode_events(batch)), cols)
+    before = _rows(out["readings"], ["city", "utc_timestamp", "temp"])
+    last = consumer.last_committed(spark, store)
+    consumer.consume_batch(batch, last, store, monitor=False)  # a batch that runs again changes nothing
+    assert _rows(stored_readings(spark, store), ["city", "utc_timestamp", "temp"]) == before
+    assert stored_readings(spark, store, -1).count() == 0      # rows of a batch not in both tables yet
+
+
+def _expected_alerts(messages, threshold=2.0):
+    import statistics
+    history, seen, out = {}, set(), []
+    for _, value, _, partition, offset, _ in sorted(messages, key=lambda m: (m[4], m[3])):
+        try:
+            m = json.loads(value)
+        except ValueError:
+            continue
+        if m["city"] is None or (m["city"], m["utc_timestamp"]) in seen:
+            continue
+        seen.add((m["city"], m["utc_timestamp"]))
+        past = history.setdefault(m["city"], [])
+        if len(past) > 1 and len(set(past)) > 1:
+            mean, std = statistics.mean(past), statistics.stdev(past)
+            if abs(m["temp"] - mean) / std > threshold:
+                out.append((partition, offset, m["city"], round(mean, 6), round(std, 6)))
+        past.append(m["temp"])
+    return sorted(out)
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, monkeypatch):
+    """Made-up temperatures of three cities, one of them always the same."""
+    import random
+
+    from stratus.streaming import alerts
+    monkeypatch.setattr(alerts, "STRETCH", 7)
+    rng = random.Random(3)
+    messages = [_msg(i, rng.choice("AAAB"), rng.randint(0, 80), round(rng.gauss(20, 2) + 15 * (rng.random() < 0.1), 2), i)
+                for i in range(60)] + [_msg(60 + i, "C", i, 5.5, 60 + i) for i in range(5)] + [
+        _msg(70, "C", 9, 5.6, 70), _msg(71, "X", 0, 0, 71, raw="{not json")]
+    expected = _expected_alerts(messages)
+    assert len(expected) > 3
+    for sizes in ((72,), (9, 30, 33)):
+        folder, topic, at = tempfile.mkdtemp(prefix="stratus-alerts-"), tempfile.mkdtemp(prefix="stratus-t-"), 0
+        for k, size in enumerate(sizes):
+            spark.createDataFrame(messages[at:at + size], TABLES["weather_messages"]).write.parquet(f"{topic}/{k}")
+            at += size
+            found = alerts.run_temperature_alerts(spark, read_event_stream(spark, f"{topic}/*"), folder)
+        assert sorted((r.partition, r.offset, r.city, round(r.mean_temp, 6), round(r.std_temp, 6))
+                      for r in found.collect()) == expected
+        alerts.alert_batch(spark.createDataFrame(messages[-size:], TABLES["weather_messages"]), len(sizes) - 1, folder)
+        assert spark.read.parquet(f"{folder}/alerts").count() == len(expected)
+
+
+def test_top_cities_by_metric_ranks_each_metric(spark):
+    from stratus.operators.weather import top_cities_by_metric
+    rows = [("A", "IN", 20.0, 50), ("A", "IN", 30.0, None), ("B", None, 25.0, 90), ("B", "IN", 25.0, None), (None, "X", 99.0, 99)]
+    events = spark.createDataFrame([(*row, T0) for row in rows] + [("C", "X", 99.0, 99, None)],
+                                   "city string, country string, temp double, humidity int, event_time timestamp")
+    assert [tuple(r) for r in top_cities_by_metric(events, n=2).orderBy("metric", "rank").collect()] == [
+        ("humidity", 1, "B", None, 90.0), ("humidity", 2, "A", "IN", 50.0), ("temp", 1, "A", "IN", 25.0), ("temp", 2, "B", "IN", 25.0)]
