@@ -88,3 +88,15 @@ def test_keyed_json_files_and_invalid_ones(spark):
         ("a.json", "User1", 'Zoë "Z" O\'Hara', 30), ("a.json", "x.y", "Bo", None),
         ("c.json", "User3", None, None), ("c.json", "User4", None, None)]
     assert sorted(r.file_name for r in invalid.collect()) == ["d.json", "e.json"]
+
+
+def test_codec_footprint_stores_the_same_rows_under_each_codec(spark):
+    base = tempfile.mkdtemp(prefix="stratus-codec-")
+    df = spark.range(50_000).selectExpr("id", "id % 10 AS digit").coalesce(1)
+    rows = {(r.codec, r.writer_version): r for r in footprint.codec_footprint(df, base).collect()}
+    assert set(rows) == set(footprint.CODECS)
+    for (codec, version), row in rows.items():
+        folder = f"{base}/{codec}-{version}"
+        assert row.rows == 50_000 and spark.read.parquet(folder).exceptAll(df).count() == 0
+        assert row.bytes == sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert rows["zstd", "v1"].bytes < rows["uncompressed", "v1"].bytes

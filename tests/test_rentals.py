@@ -117,3 +117,46 @@ def test_films_rented_together(spark):
                               (4, "SAME", 5, "F5", 1), (5, "SAME", 6, "F6", 1)]
     assert sorted(got[2]) == [(1, "SAME", 1, "SAME", 2), (2, "SAME", 3, "F3", 1)]
     assert 8 not in got and 99 not in got
+
+
+@pytest.fixture(scope="module")
+def detail(shop):
+    return r.rental_detail(*(shop[t] for t in ("rental", "inventory", "film", "film_category", "category")))
+
+
+@pytest.fixture(scope="module")
+def spend_rows(spark):
+    rows = [("A", "Action", "ANA LI", "5.00"), ("A", "Action", "BO MA", "5.00"), ("B", "Action", "ANA LI", "30.00"),
+            ("C", "Action", None, None), ("B", "Drama", "CY DU", "100.00"), ("D", "Drama", None, "130.00"),
+            ("E", "Music", "CY DU", "7.00")]
+    return spark.createDataFrame([(*row[:3], row[3] and D(row[3])) for row in rows],
+                                 "film_title string, category_name string, customer_name string, total_amount_paid decimal(18,2)")
+
+
+def test_films_above_the_average_row_of_their_category(spend_rows):
+    # Action: 40.00 over three rows with an amount; Drama: 115.00; a film that only equals the average stays out
+    got = {c: [tuple(x) for x in r.above_category_average(spend_rows, c).collect()] for c in ("Action", "Drama", "Music", "None")}
+    assert got == {"Action": [("B", "Action", D("30.00"))], "Drama": [("D", "Drama", D("130.00"))], "Music": [], "None": []}
+
+
+def test_category_share_counts_a_film_in_each_of_its_categories(detail):
+    assert [tuple(x) for x in r.category_share(detail).collect()] == [("Action", 6, 75.0), ("Drama", 2, 25.0)]
+    assert r.category_share(detail.where("false")).count() == 0
+
+
+def test_genre_trends_has_zeros_and_only_the_chosen_genres(spark):
+    days = [("Drama", (2025, 1, 31)), ("Action", (2025, 2, 1)), ("Drama", (2025, 2, 1)), ("Drama", (2025, 2, 28)),
+            ("Action", (2025, 3, 1))]
+    rows = spark.createDataFrame([(g, dt.datetime(*d)) for g, d in days], "category_name string, rental_date timestamp_ntz")
+    table = r.genre_trends(rows, ["Drama", "Horror"])
+    assert table.columns == ["month", "Drama", "Horror"]
+    assert sorted(map(tuple, table.collect())) == [("2025-01", 1, 0), ("2025-02", 2, 0), ("2025-03", 0, 0)]
+
+
+def test_customers_per_category_counts_names_once(spend_rows):
+    assert {tuple(x) for x in r.customers_per_category(spend_rows).collect()} == {("Action", 2), ("Drama", 1), ("Music", 1)}
+
+
+def test_top_films_by_revenue_orders_ties_by_title(spend_rows):
+    assert [tuple(x) for x in r.top_films_by_revenue(spend_rows, 2).collect()] == [("B", D("130.00")), ("D", D("130.00"))]
+    assert [x.film_title for x in r.top_films_by_revenue(spend_rows).collect()] == ["B", "D", "A", "E", "C"]
