@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from stratus.operators import people as p
 from stratus.operators import stats
 from stratus.session import run_dir, prepare_session
-from stratus.sources.files import parquet_roundtrip
+from stratus.schemas import TABLES
+from stratus.sources.catalog import bulk_load
+from stratus.sources.files import csv_scan, parquet_roundtrip
 from stratus.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -70,3 +72,17 @@ def people_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     return stats.histogram(_people(spark, root), "salary", bins)
+
+
+def load_people_exports(spark: SparkSession, first: str, later: str) -> DataFrame:
+    """Load two CSV exports of the people table into a new stored table and return it.
+
+    The first replaces what the table holds, the later one is appended.  Columns have the
+    types of the people table, so numbers kept as text stay text; values are stored as
+    exported, and a person exported twice under two ids is two rows.
+    """
+    prepare_session(spark)
+    table = run_dir(spark, "people")
+    for path, mode in ((first, "overwrite"), (later, "append")):
+        bulk_load(csv_scan(spark, path, TABLES["people"], lineSep="\n"), table, mode)
+    return spark.read.parquet(table)

@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from stratus.plans.people import load_people_exports
+from stratus.schemas import TABLES
 from stratus.sources import catalog, files, footprint
 
 # Made-up names for the test, chosen to need quoting or to carry non-ASCII letters.
@@ -100,3 +102,16 @@ def test_codec_footprint_stores_the_same_rows_under_each_codec(spark):
         assert row.rows == 50_000 and spark.read.parquet(folder).exceptAll(df).count() == 0
         assert row.bytes == sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(".parquet"))
     assert rows["zstd", "v1"].bytes < rows["uncompressed", "v1"].bytes
+
+
+def test_two_exports_are_loaded_value_by_value(spark):
+    """Made-up people whose values need quoting or look like numbers."""
+    names = ["0012", "12e5", "", None, " a ", 'q"q', "b\\", "x,y", "l\nm", "r\r\ns", "Zoë", '"', "#n", "\\N", "null"]
+    rows = [(k, name, name, "L", None, name, "+1", dt.date(2000, 1, k + 1), name, k / 3) for k, name in enumerate(names)]
+    people = spark.createDataFrame(rows, TABLES["people"])
+    base = tempfile.mkdtemp(prefix="stratus-people-")
+    for name, part in (("first", people.where("person_id < 7")), ("later", people.where("person_id >= 7"))):
+        files.csv_export(part, f"{base}/{name}")
+    for _ in range(2):
+        got = load_people_exports(spark, f"{base}/first", f"{base}/later")
+        assert sorted(map(tuple, got.collect())) == rows
