@@ -1,19 +1,23 @@
 """Repeated lines across a corpus, small edits included.
 
 Lines are compared as they are written, but for case and blanks.  Equal lines are one
-entry.  Lines of some length also repeat others at a given edit similarity.  Edits of a
-tenth of the characters change about a tenth of the words, so similar lines are found by
-their words, in any place: words are dealt by value to more ranges than two similar lines
-can differ in, and such lines agree entirely in one.  Short lines also meet if they agree
-in all words but one, and lines of any length if only digits and punctuation differ.
-
-Lines that meet and have close SimHashes, directly or through others, form a cell; within
-a cell the edit similarity decides, and one occurrence of each connected group stays.
+entry; others repeat a line at a given edit similarity.  Such lines are found by keys:
+
+- blocks of their SimHash, numbers and punctuation evened out: SimHashes that differ in
+  up to two bits agree in two of four blocks, whatever the order of the words;
+- pieces of the line itself, since edits far apart move a SimHash further: letters changed
+  in up to five words leave some pieces of a line with as many words as they were, and
+  words put in or left out at one place leave its first or its last half.
+
+Lines that share a key and have nearly the same letter pairs, directly or through others,
+form a cell; within a cell the edit similarity decides, and one occurrence of each
+connected group stays.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -25,14 +29,14 @@ from stratus.llm.components import components
 from stratus.llm.groups import pair_units, with_group_totals
 from stratus.llm.vectors import NOT_LETTERS, mix, text_buffer, words
 
-#: Of 256 bits: a changed tenth of the words moves 37 on average; this is three standard deviations more.
-RADIUS = 54
-#: Of the first 64 bits, more than four standard deviations above the average.
-FIRST_RADIUS = 22
-#: Lines of up to so many words meet if all but one agree.
-FEW_WORDS = 16
+#: Changed words that leave a piece of the line intact.
+CHANGED = 5
+#: Lines of fewer words meet in two equal pieces at once, as one would hold few words.
+FEW_WORDS = 24
+#: Counts of letter pairs that travel with a key, and those used where lines are compared.
+CLASSES, MORE_CLASSES = 32, 256
 #: Characters of the lines that are compared with each other at a time; the work grows with their square.
-TASK_CHARACTERS = 100_000
+TASK_CHARACTERS = 400_000
 #: Lines and characters of a batch that a task sends on.
 BATCH_LINES, BATCH_CHARACTERS = 20_000, 4_000_000
 #: Up to so many document ids are sent to every task; more are joined by a shuffle.
@@ -41,6 +45,7 @@ BROADCAST_IDS = 1_000_000
 _EVEN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
 _SYMBOLS = re.compile(r"[^\w\s]+")
 _ZEROS = re.compile("00+")
+_WORD = re.compile(r"\w+")
 
 
 def plain_lines(text: str) -> list[str]:
@@ -62,54 +67,108 @@ def line_words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def simhashes(word: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
-    """A SimHash of 256 bits, as four numbers, of the words of each of n lines."""
-    out, starts = np.zeros((n, 4), np.uint64), np.flatnonzero(np.diff(row, prepend=-1))
+    """A SimHash of 128 bits, as two numbers, of the words of each of n lines."""
+    out, starts = np.zeros((n, 2), np.uint64), np.flatnonzero(np.diff(row, prepend=-1))
     if not len(word):
         return out
-    half, lanes = np.diff(np.append(starts, len(word))), np.uint64(0x0001000100010001)
-    for part in range(4):
+    half = np.diff(np.append(starts, len(word)))
+    width = 16 if half.max() < 1 << 16 else 32  # several bits at once, each counted in so many
+    lanes, full = np.uint64(sum(1 << at for at in range(0, 64, width))), np.uint64((1 << width) - 1)
+    for part in range(2):
         bits, found = mix(word + np.uint64(part)) if part else word, np.zeros(len(starts), np.uint64)
-        for k in range(16):  # four bits at once, each counted in 16 bits
+        for k in range(width):
             sums = np.add.reduceat(bits >> np.uint64(k) & lanes, starts)
-            for lane in range(4):
-                ones = sums >> np.uint64(16 * lane) & np.uint64(0xFFFF)
-                found |= (2 * ones.astype(np.int64) > half).astype(np.uint64) << np.uint64(k + 16 * lane)
+            for at in range(0, 64, width):
+                ones = (sums >> np.uint64(at) & full).astype(np.int64)
+                found |= (2 * ones > half).astype(np.uint64) << np.uint64(k + at)
         out[row[starts], part] = found
     return out
 
 
-def _ranges(count: np.ndarray) -> np.ndarray:
-    """Ranges for lines of so many words: one more than the words in which two of them may differ.
-
-    Equal for all counts up to 1.4 times the least, so that lines of unlike lengths can agree.
-    """
-    most = np.exp((np.floor(np.log(np.maximum(count, 1)) / np.log(1.4)) + 1) * np.log(1.4))
-    return (2 * np.maximum(2, np.ceil(most / 10)) + 1).astype(np.uint64)
-
-
-def word_keys(word: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, line) such that lines that differ in a tenth of their words share a key."""
-    count, value = np.bincount(row, minlength=n), mix(word + np.uint64(9))
-    total = np.zeros(n, np.uint64)
-    np.add.at(total, row, value)
-    few = np.flatnonzero((count > 0) & (count <= FEW_WORDS))
-    one = count[row] <= FEW_WORDS
-    keys, rows = [mix(total[few]), mix(total[row[one]] - value[one])], [few, row[one]]
-    own, shorter = _ranges(count), _ranges(0.9 * count)
-    for ranges, held in ((own, np.ones(len(row), bool)), (shorter, (shorter != own)[row])):
-        if not held.any():
-            continue
-        ranges = ranges[row[held]]
-        part = ((word[held] >> np.uint64(32)) * ranges) >> np.uint64(32)
-        place = row[held].astype(np.uint64) << np.uint64(32) | part
-        order = np.argsort(place, kind="stable")
-        starts = np.flatnonzero(np.diff(place[order].view(np.int64), prepend=-1))
-        first = order[starts]
-        keys.append(mix(np.add.reduceat(value[held][order], starts) ^ mix(part[first] | ranges[first] << np.uint64(32))))
-        rows.append(row[held][first])
+def block_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(key, line) of every two of the four blocks of each line's SimHash; lines without letters have none."""
+    plain = plain_lines("\n".join(lines))
+    lettered = np.flatnonzero([bool(line.strip("0 ")) for line in plain])
+    blocks = simhashes(*line_words(plain), len(plain))[lettered].view(np.uint32).astype(np.uint64)
+    keys = [mix((blocks[:, i] << np.uint64(32) | blocks[:, j]) + mix(np.array([4 * i + j], np.uint64))) for i in range(4) for j in range(i)]
+    return np.concatenate(keys), np.tile(lettered, 6)
+
+
+def piece_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(key, line) of the pieces in which lines with a few edits agree."""
+    word, row = line_words(lines)
+    count = np.bincount(row, minlength=len(lines))
+    begin = np.cumsum(count) - count
+    keys, rows = [], []
+
+    def emit(values, own, kind, size):
+        keys.append(mix(values ^ mix(np.uint64(kind << 32) + np.atleast_1d(size).astype(np.uint64))))
+        rows.append(own)
+
+    # words in their places, for lines of equally many
+    place = (np.arange(len(row)) - begin[row]).astype(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(mix(word + (place << np.uint64(20))), dtype=np.uint64))
+    for pieces in range(2, CHANGED + 3):
+        own = np.flatnonzero((count == pieces) if pieces < CHANGED + 2 else (count >= pieces) & (count < FEW_WORDS))
+        cut = begin[own, None] + count[own, None] * np.arange(pieces + 1) // pieces
+        part = sums[cut[:, 1:]] - sums[cut[:, :-1]]
+        for i in range(pieces):
+            for j in range(i):
+                emit(part[:, i] + mix(part[:, j]), own, 8 * i + j, count[own])
+    own = np.flatnonzero(count >= FEW_WORDS)
+    cut = begin[own, None] + count[own, None] * np.arange(CHANGED + 2) // (CHANGED + 1)
+    for i in range(CHANGED + 1):
+        emit(sums[cut[:, i + 1]] - sums[cut[:, i]], own, 64 + i, count[own])
+
+    # the first and the last words, in two sizes, for lines of nearly as many
+    own = np.flatnonzero(count >= 6)
+    level = np.floor(np.log2(count[own] / 2)).astype(np.int64)
+    for size in (np.maximum(3, 1 << level), np.maximum(3, 1 << level - 1)):
+        for kind, at in ((80, begin[own]), (81, begin[own] + count[own] - size)):
+            run = np.repeat(at, size) + _steps(size)
+            values = mix(word[run] + (_steps(size).astype(np.uint64) << np.uint64(20)))
+            emit(np.add.reduceat(values, np.cumsum(size) - size) if len(own) else values, own, kind, size)
+
+    # both ends of each word, two at a time, for lines of few words
+    ends = [(k, f"{a} {b} {pair}") for k in np.flatnonzero((count > 1) & (count < 6)) for a, b, pair in _word_ends(lines[k])]
+    emit(_numbers([end for _, end in ends]).view(np.uint64), np.array([k for k, _ in ends], np.int64), 83, 0)
+
+    # the first and the last letters of lines too short for more than one edit, or of one or two words
+    short = [(k, line) for k, line in enumerate(lines) if len(line) < 20 or count[k] < 3]
+    halves = [(k, side + (line[:size] if side == "<" else line[-size:])) for k, line in short
+              for size in {(len(line) - 1) // 2, (len(line) - 2) // 2} if size > 0 for side in "<>"]
+    emit(_numbers([half for _, half in halves]).view(np.uint64), np.array([k for k, _ in halves], np.int64), 82, 0)
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def _word_ends(line: str) -> list[tuple[int, int, str]]:
+    """(place, place, text) of every two ends, of up to three letters, of the words of a line."""
+    ends = [end for word in _WORD.findall(line) for end in (word[:3], word[-3:])]
+    return [(i, j, f"{ends[i]} {ends[j]}") for i in range(len(ends)) for j in range(i) if i - j > 1 or ends[i] != ends[j]]
+
+
+def _steps(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def pair_counts(lines: list[str], classes: int) -> np.ndarray:
+    """How many pairs of neighbouring characters of each line fall in each class, up to 255."""
+    size = np.fromiter(map(len, lines), np.int64, len(lines))
+    code = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    row = np.repeat(np.arange(len(lines)), size)
+    pair = (code[:-1] * np.uint32(0x9E3779B1) + code[1:]) * np.uint32(0x85EBCA77) >> np.uint32(32 - (classes - 1).bit_length())
+    found = np.bincount((row[1:] * classes + pair)[row[1:] == row[:-1]], minlength=len(lines) * classes)
+    return np.minimum(found, 255).astype(np.uint8).reshape(-1, classes)
+
+
+def may_be_alike(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the pair counts allow the similarity: an edit takes away at most two pairs and adds two."""
+    differ = np.abs(a.astype(np.int16) - b).sum(-1)
+    longest = np.maximum(a.sum(-1, dtype=np.int64), b.sum(-1, dtype=np.int64)) + 1
+    return (differ <= 4 * (1 - similarity) * longest + 1e-6) | (np.maximum(a.max(-1), b.max(-1)) == 255)
+
+
 def edits(a: str, b: str) -> int:
     """Levenshtein distance, with one machine word per column of the table (Myers)."""
     if not a or not b:
@@ -208,62 +267,58 @@ def _places(**columns):
 
 
 def _keys(least: int, parts: int):
-    """The keys of all lines of at least `least` characters, dealt by value, with SimHashes and ids."""
+    """The keys of all lines of at least `least` characters, dealt by value, with pair counts and ids."""
     def run(batches):
         for _, _, lines in _lines(batches):
             lines = list(dict.fromkeys(line for line in lines if len(line) >= least))
             if not lines:
                 continue
-            ids = _numbers(lines)
-            word, row = line_words(lines)
-            prints, (keys, row) = simhashes(word, row, len(lines)), word_keys(word, row, len(lines))
-            plain = plain_lines("\n".join(lines))
-            lettered = [k for k, line in enumerate(plain) if line.strip("0 ")]  # numbers alone say nothing without their digits
-            keys = np.concatenate([keys, _numbers([plain[k] for k in lettered]).view(np.uint64)])
-            row = np.concatenate([row, np.array(lettered, np.int64)])
+            ids, counts = _numbers(lines), pair_counts(lines, CLASSES)
+            keys, row = map(np.concatenate, zip(block_keys(lines), piece_keys(lines)))
             order = np.argsort(keys, kind="stable")
             keys, row = keys[order], row[order]
             part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()),
-                 *(pa.array([x[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
-                   for x in (keys, prints[row], ids[row]))], ["part", "keys", "prints", "ids"])
+                 *(pa.array([x[row[i:j]].tobytes() if x is not keys else x[i:j].tobytes()
+                             for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+                   for x in (keys, counts, ids))], ["part", "keys", "counts", "ids"])
     return run
 
 
-def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return sum(np.bitwise_count(a[..., k] ^ b[..., k]).astype(np.int16) for k in range(4)) <= RADIUS
-
-
-def _meet(table: pa.Table) -> pa.Table:
-    """Links (a, b) that connect lines of one key within the radius."""
-    keys, prints, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                         for c, kind in (("keys", np.uint64), ("prints", np.uint64), ("ids", np.int64)))
-    order = np.lexsort((ids, keys))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (keys[order[1:]] != keys[order[:-1]]) | (ids[order[1:]] != ids[order[:-1]])
-    order = order[fresh]
-    keys, prints, ids = keys[order], prints.reshape(-1, 4)[order], ids[order]
-    links, step = [np.zeros((2, 0), np.int64)], 1
-    here = np.arange(len(keys) - 1)
-    root, first = np.arange(len(keys)), prints[:, 0].copy()
-    while len(here := here[here + step < len(keys)]) and len(here := here[keys[here] == keys[here + step]]):
-        near = here[np.bitwise_count(first[here] ^ first[here + step]) <= FIRST_RADIUS]
-        near = near[root[near] != root[near + step]]
-        near = near[_close(prints[near], prints[near + step])]
-        links.append(np.stack([ids[near], ids[near + step]]))
-        root[near + step] = root[near]  # a line needs no second link to the lines of its first
-        step += 1
-    return pa.table(dict(zip("ab", np.unique(np.concatenate(links, axis=1), axis=1))))
+def _meet(similarity: float):
+    """Links (a, b) that connect the lines of one key whose pair counts are close enough."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, counts, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                             for c, kind in (("keys", np.uint64), ("counts", np.uint8), ("ids", np.int64)))
+        order = np.lexsort((ids, keys))
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (keys[order[1:]] != keys[order[:-1]]) | (ids[order[1:]] != ids[order[:-1]])
+        order = order[fresh]
+        keys, ids = keys[order], ids[order]
+        shared = np.zeros(len(keys) + 1, bool)
+        shared[1:-1] = keys[1:] == keys[:-1]
+        shared = shared[1:] | shared[:-1]
+        keys, ids, counts = keys[shared], ids[shared], counts.reshape(-1, CLASSES)[order[shared]]
+        links, step = [np.zeros((2, 0), np.int64)], 1
+        here, root = np.arange(len(keys)), np.arange(len(keys))
+        while len(here := here[here + step < len(keys)]) and len(here := here[keys[here] == keys[here + step]]):
+            near = here[root[here] != root[here + step]]
+            near = near[may_be_alike(counts[near], counts[near + step], similarity)]
+            links.append(np.stack([ids[near], ids[near + step]]))
+            root[near + step] = root[near]  # a line needs no second link to the lines of its first
+            step += 1
+        return pa.table(dict(zip("ab", np.unique(np.concatenate(links, axis=1), axis=1))))
+    return run
 
 
 def _verify(similarity: float):
     def run(table: pa.Table) -> pa.Table:
         ids, lines = table.column("id").to_pylist(), table.column("written").to_pylist()
-        prints, group, links = simhashes(*line_words(lines), len(lines)), np.arange(len(lines)), []
+        counts, group, links = pair_counts(lines, MORE_CLASSES), np.arange(len(lines)), []
         for k in range(1, len(lines)):
-            near = np.flatnonzero(_close(prints[:k], prints[k]))
+            near = np.flatnonzero(may_be_alike(counts[:k], counts[k], similarity))
             while len(near := near[group[near] != group[k]]):
                 other = int(near[0])
                 if alike(lines[other], lines[k], similarity):
@@ -290,13 +345,15 @@ def _written(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(F.col("first").eqNullSafe(F.struct("doc_id", "line"))).select("id", "written"))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """One row per line: doc_id, line (from 0), keep_doc, keep_line, copies and kept.
 
     keep_doc and keep_line name the first occurrence, by doc_id and line, of the line's
-    group; copies counts the occurrences of the line itself.  Lines of fewer than `least`
-    characters repeat only equal ones; empty lines always stay.  Null texts are one empty line.
+    group; copies counts the occurrences of the line itself.  Lines too short for one edit at
+    the similarity repeat only equal ones; empty lines always stay.  Null texts are one empty
+    line, null ids come first, and rows that repeat an id count as further occurrences.
     """
+    least = math.ceil(1 / (1 - similarity) - 1e-6) if similarity < 1 else 1
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts, form = docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, line long, same binary"
     lines = texts.mapInArrow(_places(), form)
@@ -305,8 +362,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, least: int = 20) ->
                 .where("same is not null").groupBy("same", "size")
                 .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
                 .withColumn("id", F.conv(F.hex(F.substring("same", 1, 8)), 16, -10).cast("long")).checkpoint())
-    pairs = (texts.mapInArrow(_keys(least, parts), "part int, keys binary, prints binary, ids binary")
-             .groupBy("part").applyInArrow(_meet, "a long, b long"))
+    pairs = (texts.mapInArrow(_keys(least, parts), "part int, keys binary, counts binary, ids binary")
+             .groupBy("part").applyInArrow(_meet(similarity), "a long, b long"))
     cells = (components(pairs).withColumnRenamed("component", "cell")
              .join(distinct.select("id", "same", "first", "size"), "id").checkpoint())
     links = (_written(texts, cells).join(pair_units(cells.select("id", "cell", "size"), "size", TASK_CHARACTERS), "id")

@@ -341,3 +341,30 @@ def test_line_similarity_equals_edit_distance():
 
 def test_plain_lines():
     assert plain_lines("Ab_c  12,34\tÉté—«x» 007\r\n\n3.14") == ["ab c 0 0 été x 0", "", "0 0"]
+
+
+def test_lines_with_changed_letters_are_found(spark):
+    """Made-up lines of 2 to 50 words, each with a copy in which one to five letters differ, are missing or added."""
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(3000)]
+    lines, want = [], set()
+    for k in range(600):
+        line = " ".join(rng.choices(names, k=2 + k % 49))
+        copy = list(line)
+        for at in rng.sample([i for i, c in enumerate(line) if c != " "], rng.randint(1, 5)):
+            copy[at] = rng.choice([rng.choice(letters), copy[at] + rng.choice(letters), ""])
+        lines += [line, " ".join("".join(copy).split())]
+        if edits(*lines[-2:]) <= 0.1 * max(map(len, lines[-2:])) + 1e-9:
+            want.add((2 * k + 1, 2 * k))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {(r.doc_id, r.keep_doc) for r in repeated_lines(table).where("not kept").collect()}
+    assert found <= want and len(found) >= 0.98 * len(want) > 400
+
+
+def test_short_lines_and_null_ids(spark):
+    rows = [(None, "red lamp post"), (1, "red lamb post"), (2, "a blue"), (3, "a glue"), (4, None), (5, "red lamp post\n\n")]
+    table = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, line string")
+    got = {(r.doc_id, r.line): (r.keep_doc, r.kept) for r in repeated_lines(table).collect()}
+    assert got == {(None, 0): (None, True), (1, 0): (None, False), (2, 0): (2, True), (3, 0): (3, True), (4, 0): (4, True),
+                   (5, 0): (None, False), (5, 1): (5, True), (5, 2): (5, True)}
