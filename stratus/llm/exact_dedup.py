@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.groups import with_group_totals
+from stratus.llm.groups import join_group_totals, with_group_totals
 
 #: Runs of ASCII blanks other than a single space.
 BLANK_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -65,8 +65,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.union(part)
-    found = with_group_totals(whole, ["depth", "name"], ["id", "digest"],
-                      keep_id=(F.min("id"), F.min), group_size=(F.count("*"), F.sum))
+    found = join_group_totals(whole, ["depth", "name"], ["id", "digest"],
+                              keep_id=F.min("id"), group_size=F.count("*"))
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.col("digest").alias("text_sha256"))

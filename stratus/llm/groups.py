@@ -22,6 +22,21 @@ def with_group_totals(rows: DataFrame, keys: list[str], members: list[str], **to
             .select(F.explode("_members").alias("_member"), *totals).select("_member.*", *totals))
 
 
+def join_group_totals(rows: DataFrame, keys: list[str], members: list[str], **totals) -> DataFrame:
+    """The `members` of all rows with totals (name = aggregate) over the rows equal in `keys`.
+
+    For short keys that are never null.  Totals are folded in each task first; a key's rows
+    are dealt to slices by their content and its totals go to every slice that has some, so
+    a key that holds a third of the table is still joined by many tasks.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*members), F.lit(slices)).cast("int"))
+    whole = (dealt.groupBy(*keys).agg(F.collect_set("_slice").alias("_slices"),
+                                      *(total.alias(name) for name, total in totals.items()))
+             .select(*keys, F.explode("_slices").alias("_slice"), *totals))
+    return dealt.join(whole, [*keys, "_slice"]).select(*members, *totals)
+
+
 def pair_units(cells: DataFrame, size: str, limit: int) -> DataFrame:
     """Deal the members of each cell (columns id, cell and a size) to units (cell, u, v).
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
-from stratus.llm.groups import pair_units, with_group_totals
+from stratus.llm.groups import join_group_totals, pair_units
 from stratus.llm.vectors import BLANKS, by_row, distinct, mix, shingles, text_buffer, words
 
 #: Shingles that one search task holds; larger cells are searched block against block.
@@ -281,8 +281,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = texts.mapInArrow(_describe(words_per_shingle),
                             "id long, n_shingles long, same binary, sketch binary").checkpoint()
-    filled = with_group_totals(sets.where("n_shingles > 0 and id is not null"), ["same"], ["id", "n_shingles"],
-                               first=(F.min("id"), F.min)).checkpoint()
+    filled = join_group_totals(sets.where("n_shingles > 0 and id is not null"), ["same"], ["id", "n_shingles"],
+                               first=F.min("id")).checkpoint()
     firsts = filled.where("id = first").select("id", "n_shingles").distinct()
     known = texts.where("id is not null")
     met = (known.mapInArrow(_emit_keys(words_per_shingle, percent, parts), "part int, keys binary, ids binary")

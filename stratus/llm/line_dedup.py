@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
-from stratus.llm.groups import pair_units, with_group_totals
+from stratus.llm.groups import join_group_totals, pair_units
 from stratus.llm.vectors import NOT_LETTERS, mix, text_buffer, words
 
 #: Changed words that leave a piece of the line intact.
@@ -314,17 +314,54 @@ def _meet(similarity: float):
 
 
 def _verify(similarity: float):
+    """Links (a, b) that connect the similar lines of one unit.
+
+    Lines gather in stars around a first line each, so that thousands of near copies need one
+    comparison each; lines of different stars are compared only where the stars' distance
+    and width, measured in letter pairs, leave room for a similar pair.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids, lines = table.column("id").to_pylist(), table.column("written").to_pylist()
-        counts, group, links = pair_counts(lines, MORE_CLASSES), np.arange(len(lines)), []
-        for k in range(1, len(lines)):
-            near = np.flatnonzero(may_be_alike(counts[:k], counts[k], similarity))
-            while len(near := near[group[near] != group[k]]):
-                other = int(near[0])
-                if alike(lines[other], lines[k], similarity):
-                    links.append((ids[other], ids[k]))
-                    group[group == group[k]] = group[other]
-                near = near[1:]
+        counts, size, links = pair_counts(lines, MORE_CLASSES), _sizes(lines), []
+        group, star = np.arange(len(lines)), np.full(len(lines), -1)
+
+        def apart(line, others):
+            return np.abs(counts[others].astype(np.int16) - counts[line]).sum(-1, dtype=np.int64)
+
+        def room(longest):  # an edit takes away at most two pairs and adds two
+            return 4 * (1 - similarity) * longest + 1e-6
+
+        def link(line, others):
+            """Compare a line with others, those of its own group left out."""
+            for other in others:
+                if group[other] != group[line] and alike(lines[line], lines[other], similarity):
+                    links.append((ids[line], ids[other]))
+                    group[group == group[other]] = group[line]
+                    yield other
+
+        rest, stars = np.arange(len(lines)), []
+        while len(rest):
+            first, rest = rest[0], rest[1:]
+            distance = apart(first, rest)
+            near = distance <= room(np.maximum(size[rest], size[first]))
+            own = np.fromiter(link(first, rest[near]), np.int64)
+            star[first] = star[own] = len(stars)
+            if len(own):
+                others = star[rest] < 0
+                width = distance[~others].max()
+                reach = distance[others] - width <= room(np.maximum(size[rest[others]], size[own].max()))
+                stars.append((own, rest[others][reach]))
+                rest = rest[others]
+            else:
+                stars.append((own, own))
+        for own, others in stars:
+            for line in own:
+                others = others[group[others] != group[line]]
+                if not len(others):
+                    break
+                near = apart(line, others) <= room(np.maximum(size[others], size[line]))
+                for _ in link(line, others[near]):
+                    pass
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
@@ -356,9 +393,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     least = math.ceil(1 / (1 - similarity) - 1e-6) if similarity < 1 else 1
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts, form = docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, line long, same binary"
-    lines = texts.mapInArrow(_places(), form)
+    lines = texts.mapInArrow(_places(size=_sizes), form + ", size long").checkpoint()
     place = F.struct("doc_id", "line")
-    distinct = (texts.mapInArrow(_places(size=_sizes), form + ", size long")
+    distinct = (lines
                 .where("same is not null").groupBy("same", "size")
                 .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
                 .withColumn("id", F.conv(F.hex(F.substring("same", 1, 8)), 16, -10).cast("long")).checkpoint())
@@ -369,8 +406,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     links = (_written(texts, cells).join(pair_units(cells.select("id", "cell", "size"), "size", TASK_CHARACTERS), "id")
              .groupBy("cell", "u", "v").applyInArrow(_verify(similarity), "a long, b long"))
     groups = distinct.select("id", "same", "first", "copies").join(components(links), "id", "left")
-    keep = (with_group_totals(groups.withColumn("component", F.coalesce("component", "id")), ["component"],
-                              ["same", "copies"], keep=(F.min("first"), F.min)))
+    keep = join_group_totals(groups.withColumn("component", F.coalesce("component", "id")), ["component"],
+                             ["same", "copies"], keep=F.min("first"))
     return (lines.select("doc_id", "line", "same").join(keep, "same", "left")
             .select("doc_id", "line", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_doc"),
                     F.coalesce("keep.line", "line").alias("keep_line"), F.coalesce("copies", F.lit(1)).alias("copies"),

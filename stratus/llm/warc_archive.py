@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.groups import with_group_totals
+from stratus.llm.groups import join_group_totals
 from stratus.llm.storage import locate, new_file
 from stratus.session import run_dir
 
@@ -146,7 +146,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
     rows = pages.select(F.col("page_id").cast("long").alias("page"), F.col("url"), html.alias("html"),
                         F.sha1(html.cast("binary")).alias("sha"))
     keys = rows.where(F.octet_length("html") >= revisit_bytes).select("page", "sha")
-    stored = with_group_totals(keys, ["sha"], ["page", "sha"], whole=(F.max("page"), F.max))
+    stored = join_group_totals(keys, ["sha"], ["page", "sha"], whole=F.max("page"))
     copies = (stored.where(~F.col("page").eqNullSafe(F.col("whole"))).distinct()
               .select(F.col("page").alias("_page"), F.col("sha").alias("_sha"), "whole"))
     marked = (rows.join(copies, F.col("page").eqNullSafe(F.col("_page")) & (F.col("sha") == F.col("_sha")), "left")
