@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from stratus.functions import email_is_well_shaped, map_lookup
 from stratus.operators import maintenance as m
 from stratus.operators import rentals as r
+from stratus.operators import stock
+from stratus.operators.accounts import linked_accounts
 from stratus.schemas import RENTAL_TABLES, TABLES
 from stratus.session import run_dir, prepare_session
 from stratus.sources import catalog
@@ -223,3 +225,15 @@ def films_rented_together(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations: for each film the five others that its customers rented most."""
     t = _tables(spark, root, "rental", "inventory", "film")
     return r.films_rented_together(t["rental"], t["inventory"], t["film"])
+
+
+def peak_stock_use(spark: SparkSession, root: str) -> DataFrame:
+    """Per film and store, the most rentals at the same time against the copies owned."""
+    t = _tables(spark, root, "inventory", "rental")
+    return stock.peak_stock_use(t["inventory"], t["rental"])
+
+
+def linked_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that share an address or paid for each other's rentals."""
+    t = _tables(spark, root, "rental_customer", "rental", "payment")
+    return linked_accounts(t["rental_customer"], t["rental"], t["payment"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import weather as w
+from stratus.operators.reconcile import reconcile_readings
 from stratus.plans.weather import _readings
 from stratus.session import run_dir, prepare_session
 from stratus.sources.tables import read_table, table_path
@@ -16,6 +17,7 @@ from stratus.streaming.consumer import run_weather_consumer
 from stratus.streaming.decode import decode_events, read_event_stream
 from stratus.streaming.ingest import StreamStore, run_ingest, set_aside, stored_readings
 from stratus.streaming.publish import encode_events, publish_to_folder
+from stratus.streaming.silences import run_silence_watchdog
 from stratus.streaming.arrival_windows import run_arrival_windows
 from stratus.streaming.windows import arrival_cut_windows
 
@@ -115,6 +117,19 @@ def temperature_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     return run_temperature_alerts(spark, read_event_stream(spark, topic_files(root)), run_dir(spark, "alerts"))
 
 
+def silent_city_watchdog(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic and report each time a city was silent for over six hours."""
+    prepare_session(spark)
+    return run_silence_watchdog(spark, read_event_stream(spark, topic_files(root)), run_dir(spark, "silences"))
+
+
+def weather_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Compare, per city and UTC day, what the batch job and the streaming ingest stored."""
+    polled, streamed = (side.select("city", F.col("utc_timestamp").alias("at"), "temp", "humidity")
+                        for side in (_readings(spark, root), weather_stream_ingest(spark, root)))
+    return reconcile_readings(polled, streamed)
+
+
 def publish_readings(spark: SparkSession, root: str) -> DataFrame:
     """Publish stored readings as keyed JSON messages into a topic-shaped folder."""
     path = run_dir(spark, "published")
