@@ -125,8 +125,11 @@ def silent_city_watchdog(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Compare, per city and UTC day, what the batch job and the streaming ingest stored."""
+    prepare_session(spark)
+    store = StreamStore(run_dir(spark, "stream-reconciled"))
+    run_ingest(spark, read_event_stream(spark, topic_files(root)), store, monitor=False)
     polled, streamed = (side.select("city", F.col("utc_timestamp").alias("at"), "temp", "humidity")
-                        for side in (_readings(spark, root), weather_stream_ingest(spark, root)))
+                        for side in (_readings(spark, root), stored_readings(spark, store)))
     return reconcile_readings(polled, streamed)
 
 
