@@ -201,6 +201,27 @@ def test_windows_finish_whatever_the_event_times(spark):
     assert _rows(streamed, cols) == rows
 
 
+def _console(monkeypatch):
+    """Let the executors write to a folder instead of their consoles; returns what they wrote."""
+    folder = tempfile.mkdtemp(prefix="stratus-console-")
+
+    def write(line):
+        with open(os.path.join(folder, f"{os.getpid()}"), "a") as file:
+            file.write(line + "\n")
+
+    monkeypatch.setattr("stratus.streaming.sinks.print_line", write)
+    return lambda: [json.loads(line) for name in os.listdir(folder) for line in open(os.path.join(folder, name))]
+
+
+def test_ingest_monitor_shows_every_row_on_the_executors(spark, monkeypatch):
+    """Made-up messages, more than a table on the driver's console would show."""
+    shown = _console(monkeypatch)
+    folder, _ = _source(spark, [_msg(i, "A", i, 20.0, i) for i in range(30)])
+    store = StreamStore(tempfile.mkdtemp(prefix="stratus-monitor-"))
+    run_ingest(spark, read_event_stream(spark, f"{folder}/*"), store)
+    assert sorted(r["offset"] for r in shown()) == list(range(30))
+
+
 def test_consumer_restarts_without_loss_or_repeats(spark, capsys):
     from stratus.streaming import consumer
     topic = tempfile.mkdtemp(prefix="stratus-topic-both-")
