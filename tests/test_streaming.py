@@ -222,16 +222,16 @@ def test_ingest_monitor_shows_every_row_on_the_executors(spark, monkeypatch):
     assert sorted(r["offset"] for r in shown()) == list(range(30))
 
 
-def test_consumer_restarts_without_loss_or_repeats(spark, capsys):
+def test_consumer_restarts_without_loss_or_repeats(spark, monkeypatch):
     from stratus.streaming import consumer
+    console = _console(monkeypatch)
     topic = tempfile.mkdtemp(prefix="stratus-topic-both-")
     store = StreamStore(tempfile.mkdtemp(prefix="stratus-both-"))
     for part, messages in (("p1", MESSAGES[:7]), ("p2", MESSAGES[7:])):
         folder, _ = _source(spark, messages)
         os.rename(folder, os.path.join(topic, part))
         out = consumer.run_weather_consumer(spark, read_event_stream(spark, f"{topic}/*/*", 3), store)
-    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
-    assert sorted(r["offset"] for r in shown) == list(range(len(MESSAGES)))
+    assert sorted(r["offset"] for r in console()) == list(range(len(MESSAGES)))
     batch = spark.createDataFrame(MESSAGES, TABLES["weather_messages"])
     cols = ["window_start", "city", "record_count", "max_temp"]
     assert _rows(out["windows"], cols) == _rows(arrival_cut_windows(decode_events(batch)), cols)
