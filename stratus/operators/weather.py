@@ -169,10 +169,23 @@ def hourly_trends(events: DataFrame) -> DataFrame:
 
 def sliding_city_stats(events: DataFrame, size: str = "5 minutes",
                        slide: str = "1 minute") -> DataFrame:
-    """Sliding-window statistics per (window, city, country); each message is in size/slide windows."""
-    return (events.where(F.col("event_time").isNotNull())
-            .groupBy(F.window("event_time", size, slide).alias("w"), "city", "country")
-            .agg(*window_stats())
+    """Sliding-window statistics per (window, city, country); each message is in size/slide windows.
+
+    Messages that lie in the same windows are folded first, and only their totals go to
+    every window, so that a task does not hold each message size/slide times.
+    """
+    at, length, step = (F.unix_micros(t) for t in (
+        F.col("event_time"), *(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {i}") for i in (size, slide))))
+    folded = (events.where(F.col("event_time").isNotNull())
+              .groupBy((at - F.pmod(at, step)).alias("_last"), (at - F.pmod(at - length, step)).alias("_first"), "city", "country")
+              .agg(F.sum("temp").alias("temp"), F.count("temp").alias("temps"), F.sum("humidity").alias("humidity"),
+                   F.count("humidity").alias("humidities"), F.max("temp").alias("max_temp"), F.min("temp").alias("min_temp"),
+                   F.count(F.lit(1)).alias("n"), F.max("event_time").alias("event_time")))
+    return (folded.groupBy(F.window("event_time", size, slide).alias("w"), "city", "country")
+            .agg(F.try_divide(F.sum("temp"), F.sum("temps")).alias("avg_temp"),
+                 F.try_divide(F.sum("humidity"), F.sum("humidities")).alias("avg_humidity"),
+                 F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+                 F.sum("n").alias("record_count"), F.max("event_time").alias("last_updated"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "city", "country", "avg_temp", "avg_humidity", "max_temp", "min_temp",
                     "record_count", "last_updated"))

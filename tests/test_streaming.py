@@ -222,6 +222,31 @@ def test_ingest_monitor_shows_every_row_on_the_executors(spark, monkeypatch):
     assert sorted(r["offset"] for r in shown()) == list(range(30))
 
 
+def test_sliding_windows_fold_messages_before_they_go_to_every_window(spark):
+    from stratus.operators.weather import sliding_city_stats
+    at = [dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s) for s in (0, 15, 29, 30, 75, 200)]
+    rows = [("A", None, float(k), k if k else None, t) for k, t in enumerate(at)]
+    events = spark.createDataFrame(rows, "city string, country string, temp double, humidity int, event_time timestamp")
+    for size, slide in ((300, 60), (90, 60), (75, 30)):
+        found = sliding_city_stats(events, f"{size} seconds", f"{slide} seconds")
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Expand") < plan.rindex("Aggregate")
+        expected = {}
+        for _, _, temp, humidity, t in rows:
+            start = int(t.timestamp()) // slide * slide
+            while start > t.timestamp() - size:
+                expected.setdefault(start, []).append((temp, humidity, t))
+                start -= slide
+        got = {int(r.window_start.timestamp()): r for r in found.collect()}
+        assert got.keys() == expected.keys()
+        for start, held in expected.items():
+            temps, damp = [h[0] for h in held], [h[1] for h in held if h[1] is not None]
+            r = got[start]
+            assert (r.avg_temp, r.max_temp, r.min_temp, r.record_count) == (sum(temps) / len(temps), max(temps), min(temps), len(held))
+            assert r.avg_humidity == (sum(damp) / len(damp) if damp else None)
+            assert r.last_updated.timestamp() == max(h[2] for h in held).timestamp()
+
+
 def test_consumer_restarts_without_loss_or_repeats(spark, monkeypatch):
     from stratus.streaming import consumer
     console = _console(monkeypatch)
