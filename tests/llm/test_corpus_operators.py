@@ -368,3 +368,43 @@ def test_short_lines_and_null_ids(spark):
     got = {(r.doc_id, r.line): (r.keep_doc, r.kept) for r in repeated_lines(table).collect()}
     assert got == {(None, 0): (None, True), (1, 0): (None, False), (2, 0): (2, True), (3, 0): (3, True), (4, 0): (4, True),
                    (5, 0): (None, False), (5, 1): (5, True), (5, 2): (5, True)}
+
+
+def test_line_keys_travel_light():
+    """Lines have dozens of keys, so what goes with each decides how much is shuffled."""
+    from stratus.llm import line_dedup
+    rng = random.Random(5)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(rng.randint(1, 40))) for _ in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["\n".join(lines)])], ["doc_id", "text"])
+    table = pa.Table.from_batches(line_dedup._keys(10, 4)([batch]))
+    keys = len(b"".join(table.column("ids").to_pylist())) // 8
+    assert keys > 10 * len(lines)
+    assert sum(len(v) for name in table.column_names[1:] for v in table.column(name).to_pylist()) <= 24 * keys
+
+
+def test_outlines_never_part_similar_lines():
+    from stratus.llm.line_dedup import may_be_alike, outlines
+    rng = random.Random(6)
+    for size in (10, 60, 900, 70_000):
+        line = "".join(rng.choices("abcdefgh ", k=size))
+        other = list(line)
+        for at in rng.sample(range(size), size // 10):
+            other[at] = rng.choice(["", "x", other[at] + "y"])
+        assert may_be_alike(*(outlines([x]) for x in (line, "".join(other))), 0.9).all()
+    others = ["".join(rng.choices("abcdefghijklmnopqrst ", k=40)) for _ in range(400)]
+    assert may_be_alike(outlines(others[:200]), outlines(others[200:]), 0.9).mean() < 0.1
+
+
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    import os
+
+    from stratus.llm.token_files import WordTokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = WordTokenizer(file.read())
+    given, encode = [], codec._encode
+    monkeypatch.setattr(codec, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    texts = [" ".join(f"{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10 % 10]}{'uvwxyzabcd'[k // 100]}" for k in range(1000)),
+             "", " a  b", "\n x \n y", "a\n b", "x.\n\n Y tail ", "\u0120 \u0120a b\u0120"]
+    found = codec.encode(texts)
+    assert len(given) < 100
+    assert [ids.tolist() for ids in found] == [e.ids for e in codec.library.encode_batch(texts, add_special_tokens=False)]
