@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import re
 from array import array
 
 import ahocorasick
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 #: How texts are split before encoding: short endings, words, numbers, other signs, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts kept with their ids, and pairs kept with their answer, in a worker.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Longer parts, in characters, are not kept.
 LONG_PART = 64
 #: Characters whose ids are held at once; a longer text makes a batch of its own.
@@ -47,18 +48,59 @@ def newer_letters() -> str:
     return "".join(c for c in regex.findall(r"[\p{L}\p{N}]", everything) if c not in known)
 
 
+class _Memory(dict):
+    """Answers of a function by argument; starts anew when it is full."""
+
+    def __init__(self, answer, most: int, keep=lambda _: True):
+        super().__init__()
+        self.answer, self.most, self.keep = answer, most, keep
+
+    def __missing__(self, key):
+        found = self.answer(key)
+        if self.keep(key):
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = found
+        return found
+
+
+@functools.lru_cache(4)
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """A pattern for texts of characters up to U+FFFF, its classes written out.
+
+    The standard library finds the parts in half the time, but does not know the classes.
+    """
+    characters = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        runs: list[list[int]] = []
+        for code in map(ord, regex.findall(name, characters)):
+            if runs and runs[-1][1] == code - 1:
+                runs[-1][1] = code
+            else:
+                runs.append([code, code])
+        ranges = "".join(f"\\u{first:04x}-\\u{last:04x}" for first, last in runs)
+        if name == r"\s":
+            pattern = pattern.replace(r"\S", f"[^{ranges}]")
+        outside = re.compile(r"(\[[^\]]*\])")
+        pattern = "".join(piece.replace(name, ranges if piece.startswith("[") else f"[{ranges}]")
+                          for piece in outside.split(pattern))
+    return re.compile(pattern)
+
+
 class ByteCodec:
     """Encoder and decoder for a table of ranks, as in a .tiktoken file."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, newer: str = ""):
         self.ranks, self.split = ranks, regex.compile(pattern)
+        self.plain = _plain_pattern(pattern) if pattern == PATTERN else None
         self.bytes = {i: token for token, i in ranks.items()}
         self.never = max(self.bytes) + 1
         self.table = pa.array([self.bytes.get(i, b"") for i in range(self.never)], pa.large_binary())
         self.newer = dict.fromkeys(map(ord, newer), "!")
         self.beyond = regex.compile("[" + regex.escape(min(newer)) + "-\U0010FFFF]") if newer else regex.compile(r"(?!)")
-        self.part = functools.lru_cache(REMEMBERED)(self._part)
-        self.fits = functools.lru_cache(4 * REMEMBERED)(self._fits)
+        self.parts = _Memory(self._part, REMEMBERED, lambda part: len(part) <= LONG_PART)
+        self.pairs = _Memory(self._fits, 3 * REMEMBERED)
+        self.halves = _Memory(self._halves, len(ranks))
         self.automaton = ahocorasick.Automaton()
         for token, i in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), i))
@@ -67,23 +109,45 @@ class ByteCodec:
         self.shorter = {i: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
                         for token, i in ranks.items()}
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens side by side leads back to these two."""
-        parts = [bytes([b]) for b in self.bytes[left] + self.bytes[right]]
-        never = self.never
+    def _halves(self, token: int) -> tuple[bytes, bytes] | None:
+        """The two tokens whose merge makes a token; none for a byte or one that no merge makes."""
+        parts = [bytes([b]) for b in self.bytes[token]]
         while len(parts) > 2:
-            turns = [self.ranks.get(a + b, never) for a, b in itertools.pairwise(parts)]
+            turns = [self.ranks.get(a + b, self.never) for a, b in itertools.pairwise(parts)]
             k = turns.index(min(turns))
-            if turns[k] == never:
-                return False
+            if turns[k] == self.never:
+                return None
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts[0] == self.bytes[left] and parts[0] + parts[1] not in self.ranks
+        return tuple(parts) if len(parts) == 2 else None
 
-    def _part(self, part: str) -> tuple[int, ...]:
-        """The ids of one part of a text."""
+    def _fits(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the bytes of two tokens side by side leads back to these two.
+
+        It does unless, at some time, what lies left and right of their border merges before
+        both sides have grown on.  Going back in time, the side that was merged last is
+        halved; what merges across the border must not come before that.
+        """
+        left, right = (self.bytes[token] for token in pair)
+        ranks, never, limit = self.ranks, self.never, self.never
+        a, b = pair
+        while True:
+            if ranks.get(left + right, never) < limit:
+                return False
+            before, after = (self.halves[t] if len(x) > 1 else None for t, x in ((a, left), (b, right)))
+            if before is None and after is None:
+                return len(left) == 1 == len(right)
+            if after is None or before is not None and a > b:
+                limit, left = a, before[1]
+                a = ranks[left]
+            else:
+                limit, right = b + 1, after[0]
+                b = ranks[right]
+
+    def _part(self, part: str) -> bytes:
+        """The ids of one part of a text, four bytes each."""
         data = part.encode("utf-8", "replace")
         whole = self.ranks.get(data)
-        return (whole,) if whole is not None else tuple(self._backtrack(data))
+        return array("i", (whole,) if whole is not None else self._backtrack(data)).tobytes()
 
     def _backtrack(self, data: bytes) -> array:
         longest = array("q", bytes(8 * len(data)))
@@ -94,7 +158,7 @@ class ByteCodec:
         while at < len(data):
             while token is not None:
                 end = at + len(self.bytes[token])
-                if not dead[end] and (not out or self.fits(out[-1], token)):
+                if not dead[end] and (not out or self.pairs[out[-1], token]):
                     break
                 token = self.shorter[token]
             if token is None:  # nothing fits here
@@ -108,17 +172,22 @@ class ByteCodec:
                 token = longest[at] if at < len(data) else None
         return out
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text."""
-        shape = text
+    def _split(self, text: str) -> list[str]:
         if self.newer and not text.isascii() and self.beyond.search(text):
             shape = text.translate(self.newer)
-        if shape == text:
-            parts = self.split.findall(text)
-        else:
-            parts = [text[slice(*found.span())] for found in self.split.finditer(shape)]
-        return list(itertools.chain.from_iterable(
-            [self.part(p) if len(p) <= LONG_PART else self._part(p) for p in parts]))
+            if shape != text:
+                return [text[slice(*found.span())] for found in self.split.finditer(shape)]
+        if self.plain and (text.isascii() or len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)):
+            return self.plain.findall(text)
+        return self.split.findall(text)
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a text, four bytes each."""
+        return b"".join(map(self.parts.__getitem__, self._split(text)))
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text."""
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ids stand for."""
@@ -131,10 +200,10 @@ class ByteCodec:
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), tokens.buffers()[2]])
 
 
-def _lists(ids: list[list[int]]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, int(ends[-1]))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """A column of packed ids."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -166,7 +235,7 @@ def encode_bytes(docs: DataFrame, ranks_file: str, pattern: str = PATTERN, id_co
             begin, held, ids = 0, 0, []
             for k, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
-                ids.append(codec.encode(text))
+                ids.append(codec.packed(text))
                 held += len(text)
                 if held >= BATCH_CHARACTERS or k + 1 == batch.num_rows:
                     column = _lists(ids)
