@@ -35,6 +35,8 @@ ESCAPE = 15
 BLOCK_IDS = 1 << 16
 #: Characters that are encoded at once.
 PORTION = 8_000_000
+#: New words that the tokenizer takes as one text.
+JOINED = 1_000
 MARK = b"S8BTOKEN"
 _BLANK_FIRST = re.compile(r" (?=\S)")
 #: Letters, then what follows them: the tokenizer never joins the two.
@@ -105,6 +107,9 @@ class WordTokenizer:
         added = [re.escape(token["content"]) for token in json.loads(definition).get("added_tokens") or ()]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.remembered = remembered
+        vocabulary = self.library.get_vocab()
+        self.blank_first = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.blank_first[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -117,6 +122,19 @@ class WordTokenizer:
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(itertools.chain.from_iterable(e.ids for e in found), np.uint32, int(counts.sum())), counts
 
+    def _encode_after_blanks(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As `_encode` for words that each follow a blank.
+
+        The library takes many words at once as one text, where a token that begins with a
+        blank begins a word.  Words with blanks of their own could not be told apart.
+        """
+        joined = [" " + " ".join(words[k:k + JOINED]) for k in range(0, len(words), JOINED)]
+        ids, _ = self._encode(joined)
+        starts = np.flatnonzero(self.blank_first[ids])
+        if len(starts) != len(words):  # a vocabulary that writes blanks in another way
+            return self._encode([" " + word for word in words])
+        return ids, np.diff(np.append(starts, len(ids)))
+
     def _store(self, ids: np.ndarray, counts: np.ndarray) -> range:
         """Remember ids; returns the places under which `_take` finds them."""
         first = len(self.bounds) - 1
@@ -140,7 +158,10 @@ class WordTokenizer:
             else:
                 new.append(word)
         new += {head for _, head, _ in cut if head not in self.words}.difference(new)
-        self.words.update(zip(new, self._store(*self._encode([" " + word for word in new]))))
+        alone = [word for word in new if " " in word or not word or word[0].isspace()]
+        self.words.update(zip(alone, self._store(*self._encode([" " + word for word in alone]))))
+        new = [word for word in new if word not in self.words]
+        self.words.update(zip(new, self._store(*self._encode_after_blanks(new))))
         rests = list({rest for _, _, rest in cut if rest not in self.rests})
         self.rests.update(zip(rests, self._store(*self._encode(rests))))
         if cut:
