@@ -70,19 +70,22 @@ def _deal(order: int, parts: int, frequency):
                 yield TaskContext.get().partitionId() << 32 | number, batch.slice(at, BLOCK)
                 number += 1
 
+    starts = np.array([-(-(k << 32) // parts) << 32 for k in range(parts)], np.uint64)
+
     def run(batches):
         for name, batch in blocks(batches):
             data, offsets = text_buffer(batch.column(1))
             own = [_events(w, order, frequency.value) for w in by_row(*words(data, offsets, NOT_LETTERS), batch.num_rows)]
             gram, prior = (np.concatenate(x) for x in zip(*own))
             doc = np.repeat(np.arange(len(own), dtype=np.uint16), [len(w) for w, _ in own])
-            sort = np.argsort(gram, kind="stable")
+            del own  # a block has millions of n-grams, so no list is held longer than needed
+            sort = np.argsort(gram)
             gram, prior, doc = gram[sort], prior[sort], doc[sort]
+            del sort
             first = np.ones(len(gram), bool)
             first[1:] = gram[1:] != gram[:-1]
             doc[first] |= _FIRST
-            part = ((gram >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            cuts = np.append(np.searchsorted(gram, starts), len(gram))
             target = np.packbits(batch.column(2).to_numpy(zero_copy_only=False).astype(bool)).tobytes()
             rows = [(gram[i:j][first[i:j]].tobytes(), prior[i:j][first[i:j]].tobytes(), doc[i:j].tobytes()) for i, j in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays(
