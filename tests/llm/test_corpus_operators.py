@@ -395,6 +395,16 @@ def test_outlines_never_part_similar_lines():
     assert may_be_alike(outlines(others[:200]), outlines(others[200:]), 0.9).mean() < 0.1
 
 
+def test_outlines_part_unlike_lines_of_a_hundred_letters():
+    """Unlike lines that pass would join into cells of tens of thousands, compared pair by pair."""
+    from stratus.llm.line_dedup import may_be_alike, outlines
+    rng = random.Random(21)
+    names = ["".join(rng.choices("etaoinsrhldcumfpgw", range(36, 0, -2), k=rng.randint(2, 9))) for _ in range(3000)]
+    lines = [" ".join(rng.choices(names, k=40))[:size] for size in (100, 150) for _ in range(400)]
+    for same in (lines[:400], lines[400:]):
+        assert may_be_alike(outlines(same[:200]), outlines(same[200:]), 0.9).mean() < 0.05
+
+
 def test_new_words_reach_the_tokenizer_together(monkeypatch):
     import os
 
@@ -408,3 +418,14 @@ def test_new_words_reach_the_tokenizer_together(monkeypatch):
     found = codec.encode(texts)
     assert len(given) < 100
     assert [ids.tolist() for ids in found] == [e.ids for e in codec.library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_near_copies_that_share_a_key_get_few_links():
+    """Made-up lines that all meet under one key need about one link each, however many they are."""
+    from stratus.llm import line_dedup
+    lines = [f"the blue lamp stands beside the old wooden gate near the river {k:04d}" for k in range(2000)]
+    marks, sizes = line_dedup.outlines(lines)
+    row = {"part": [0], "keys": [bytes(line_dedup.KEY_BYTES * len(lines))], "marks": [marks.tobytes()],
+           "sizes": [sizes.tobytes()], "ids": [np.arange(len(lines)).tobytes()]}
+    links = line_dedup._meet(0.9)(pa.table(row))
+    assert len(lines) - 1 <= links.num_rows <= 2 * len(lines)
