@@ -99,10 +99,17 @@ def daily_means(readings_df: DataFrame) -> DataFrame:
 
 
 def city_means(daily_means_df: DataFrame) -> DataFrame:
-    """Per city: rounded means of the (already rounded) daily means and the number of days."""
+    """Per city: rounded means of the (already rounded) daily means and the number of days.
+
+    Hundredths are summed as whole numbers, so a mean halfway between two results rounds
+    the same way in whatever order the days arrive.
+    """
+    def mean(column):
+        return F.sum(F.rint(F.col(column) * 100)) / F.nullif(F.count(column) * 100, F.lit(0))
+
     return (daily_means_df.groupBy("city")
-            .agg(round_half_away(F.avg("Avg_temperature")).alias("global_avg_temp"),
-                 round_half_away(F.avg("Avg_Humidity")).alias("global_avg_humidity"),
+            .agg(round_half_away(mean("Avg_temperature")).alias("global_avg_temp"),
+                 round_half_away(mean("Avg_Humidity")).alias("global_avg_humidity"),
                  F.count(F.lit(1)).alias("days_observed")))
 
 

@@ -87,8 +87,8 @@ WEATHER_BATCH_ETL_SQL = _FLAT + "SELECT * FROM city_table"
 DAILY_MEANS_UTC_SQL = _FLAT + "SELECT * FROM daily_means"
 
 CITY_MEANS_SQL = _FLAT + """
-SELECT city, """ + _round2("avg(Avg_temperature)") + """ AS global_avg_temp,
-       """ + _round2("avg(Avg_Humidity)") + """ AS global_avg_humidity, count(*) AS days_observed
+SELECT city, """ + _round2("sum(round(Avg_temperature * 100)) / nullif(count(Avg_temperature) * 100, 0)") + """ AS global_avg_temp,
+       """ + _round2("sum(round(Avg_Humidity * 100)) / nullif(count(Avg_Humidity) * 100, 0)") + """ AS global_avg_humidity, count(*) AS days_observed
 FROM daily_means GROUP BY city
 """
 

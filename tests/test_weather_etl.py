@@ -128,3 +128,17 @@ def test_rows_of_one_partition_value_are_written_by_several_tasks(spark, tmp_pat
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(list((tmp_path / "t" / "month=2025-03").glob("*.parquet"))) > 1
+
+
+def test_city_means_do_not_depend_on_the_order_of_days(spark):
+    """Made-up days whose mean, 22.505, lies halfway between two results."""
+    import random
+
+    from stratus.operators.weather import city_means
+    rng = random.Random(3)
+    days = [22.5 + k / 100 for k in (-731, 731, -412, 413, -255, 255, 118, -118, 907, -906, 64, -64, 333, -333, 21, -21, 580, -573)]
+    days = [round(day, 2) for day in days]
+    assert round(sum(round(day * 100) for day in days)) == 18 * 2250 + 9
+    rows = [(f"c{city}", day, day, 1) for city in range(60) for day in rng.sample(days, len(days))]
+    table = spark.createDataFrame(rows, "city string, Avg_temperature double, Avg_Humidity double, Hourly_count int")
+    assert {(r.global_avg_temp, r.global_avg_humidity) for r in city_means(table.coalesce(1)).collect()} == {(22.51, 22.51)}
