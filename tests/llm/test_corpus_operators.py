@@ -405,6 +405,30 @@ def test_outlines_part_unlike_lines_of_a_hundred_letters():
         assert may_be_alike(outlines(same[:200]), outlines(same[200:]), 0.9).mean() < 0.05
 
 
+def test_few_edits_are_never_fewer_than_there_are():
+    from stratus.llm.line_dedup import few_edits
+    rng, seen = random.Random(23), 0
+    names = ["".join(rng.choices("abcdef", k=rng.randint(1, 9))) for _ in range(60)]
+    for _ in range(1000):
+        line = rng.choices(names, k=rng.randint(1, 40))
+        other = [rng.choice(names) if rng.random() < 0.1 else word for word in line]
+        a, b, most = " ".join(line), " ".join(other), rng.randint(0, 30)
+        if few_edits(a, b, most):
+            seen += a != b
+            assert edits(a, b) <= most
+    assert seen > 300
+
+
+def test_a_round_of_components_shuffles_little(spark, monkeypatch):
+    """Each shuffle writes files for every task, which add up over the rounds."""
+    edges, plans = spark.range(50).selectExpr("id + 1 as a", "id as b"), []
+    checkpoint = type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda self: plans.append(
+        self._jdf.queryExecution().executedPlan().toString()) or checkpoint(self))
+    assert {r.component for r in components(edges).collect()} == {0}
+    assert len(plans) > 2 and max(plan.count("Exchange") for plan in plans) <= 3
+
+
 def test_new_words_reach_the_tokenizer_together(monkeypatch):
     import os
 
